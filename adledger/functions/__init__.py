@@ -10,6 +10,7 @@ from adledger.functions.money import (
     MONEY,
     RATE,
     exact_money,
+    exact_quantity,
     micros_to_units,
     round_half_away,
     round_money,
@@ -20,6 +21,7 @@ __all__ = [
     "MONEY",
     "RATE",
     "exact_money",
+    "exact_quantity",
     "extract_date",
     "micros_to_units",
     "month_start",

@@ -32,6 +32,16 @@ def exact_money(c: Column | str) -> Column:
     return _col(c).cast(MONEY)
 
 
+def exact_quantity(c: Column | str) -> Column:
+    """A double quantity (such as modelled conversions) as a decimal with six places.
+
+    Summing these instead of the doubles makes a rounded total independent of
+    the order in which partitions are added, so a sum that is exactly on a
+    half-cent always rounds away from zero.
+    """
+    return _col(c).cast(MONEY)
+
+
 def round_money(c: Column | str, scale: int = 2) -> Column:
     """Round a decimal amount half away from zero and return it as a double.
 

@@ -24,10 +24,12 @@ def lookup_rate(
     rate_currency: str = "currency",
     rate_value: str = "usd_per_unit",
     default: float = 1.0,
+    matched: str | None = None,
 ) -> DataFrame:
     """Left lookup of a static rate by exact currency code; unmatched rows get ``default``.
 
     The rate card has one row per currency, so the join never multiplies rows.
+    With ``matched``, a boolean column of that name tells whether a rate was found.
     """
     card = F.broadcast(
         rates.select(
@@ -36,6 +38,8 @@ def lookup_rate(
         )
     )
     joined = df.join(card, F.col(currency) == F.col("_rate_currency"), "left")
+    if matched:
+        joined = joined.withColumn(matched, F.col("_rate_currency").isNotNull())
     return joined.withColumn(out, F.coalesce(F.col("_rate_value"), F.lit(default).cast(RATE))).drop(
         "_rate_currency", "_rate_value"
     )
@@ -98,13 +102,13 @@ def fan_out_regions(
     an equi-join with a fan-out bounded by the number of regions, not a cross
     join. Callers aggregate before fanning out to keep the join input small.
     """
-    targets = members.select(F.col(member_region).alias("_target")).where(F.col("_target").isNotNull()).distinct()
+    targets = members.select(F.col(member_region).alias("_route_to")).where(F.col("_route_to").isNotNull()).distinct()
     spark = df.sparkSession
-    routing = targets.select(F.lit(wildcard).alias("_source"), "_target").unionByName(
-        spark.createDataFrame([(r, r) for r in own], "_source string, _target string")
+    routing = targets.select(F.lit(wildcard).alias("_route_from"), "_route_to").unionByName(
+        spark.createDataFrame([(r, r) for r in own], "_route_from string, _route_to string")
     )
-    out = df.join(routing, F.col(region) == F.col("_source"), "inner")
-    return out.withColumn(region, F.col("_target")).drop("_source", "_target")
+    out = df.join(routing, F.col(region) == F.col("_route_from"), "inner")
+    return out.withColumn(region, F.col("_route_to")).drop("_route_from", "_route_to")
 
 
 def find_orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:

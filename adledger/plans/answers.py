@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from adledger.functions.calendar import month_start, week_start
-from adledger.functions.money import MONEY, round_half_away, round_money, safe_divide
+from adledger.functions.money import MONEY, exact_quantity, round_half_away, round_money, safe_divide
 from adledger.operators.joins import fan_out_regions
 
 MEASURED_REGIONS = ("National", "East", "West")
@@ -33,11 +33,11 @@ def _as_double(c: Column | str) -> Column:
 
 
 def _blended_cpa(mart: DataFrame, keys: list[str]) -> DataFrame:
-    sums = mart.groupBy(*keys).agg(_money_sum().alias("_spend"), F.sum("conversions").alias("_conv"))
+    sums = mart.groupBy(*keys).agg(_money_sum().alias("_spend"), F.sum(exact_quantity("conversions")).alias("_conv"))
     return sums.select(
         *keys,
         round_money("_spend").alias("total_spend_usd"),
-        round_half_away("_conv", 2).alias("total_conversions"),
+        round_money("_conv").alias("total_conversions"),
         round_half_away(safe_divide("_spend", "_conv"), 2).alias("blended_cpa_usd"),
     )
 
