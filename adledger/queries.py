@@ -8,10 +8,14 @@ collected. Jobs that write tables are in ``adledger.plans.pipeline`` and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.plans import answers, diagnostics, quality
+from adledger.plans import answers, diagnostics, pipeline, quality
 from adledger.plans.model import Warehouse
+from adledger.session import new_work_dir
+from adledger.streaming import incremental
 
 
 def _w(spark: SparkSession, tables_dir: str) -> Warehouse:
@@ -275,3 +279,65 @@ def feed_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = _w(spark, tables_dir)
     return diagnostics.landing_lag_profile(w.meta_ads_daily, w.google_ads_daily)
+
+
+# --------------------------------------------------------------------------
+# Jobs that write a warehouse. Each run gets a fresh root under the session's
+# checkpoint folder; the feeds and lookups are read from ``tables_dir``.
+# --------------------------------------------------------------------------
+
+
+def load_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the four extracts into raw tables and report the rows written."""
+    return pipeline.load_raw(spark, tables_dir, new_work_dir(spark, "warehouse"))
+
+
+def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw layer, then rebuild the four marts and report the rows written."""
+    root = new_work_dir(spark, "warehouse")
+    pipeline.load_raw(spark, tables_dir, root).collect()
+    return pipeline.build_marts(spark, root, pipeline.new_version(), lookups=tables_dir)
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain daily route (load, build, publish; no checks) on a warehouse seeded with the lookups."""
+    root = new_work_dir(spark, "warehouse")
+    pipeline.seed_lookups(spark, tables_dir, root).collect()
+    return pipeline.daily_refresh(spark, tables_dir, root)
+
+
+def gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gated route; returns the stored check report whether or not the gate let the build through."""
+    root = new_work_dir(spark, "warehouse")
+    pipeline.seed_lookups(spark, tables_dir, root).collect()
+    try:
+        return pipeline.gated_refresh(spark, tables_dir, root)
+    except pipeline.GatedRefreshFailed as failed:
+        return spark.read.parquet(failed.report_path)
+
+
+def full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First deployment; returns the objects created even when the closing checks fail."""
+    root = new_work_dir(spark, "warehouse")
+    try:
+        return pipeline.full_build(spark, tables_dir, tables_dir, root)
+    except pipeline.BuildFailed as failed:
+        return failed.objects
+
+
+def refresh_lookback(spark: SparkSession, tables_dir: str, as_of=incremental.DEFAULT_AS_OF, lookback: int = 3) -> DataFrame:
+    """The fact after daily lookback runs up to ``as_of``.
+
+    A first run rebuilds the history up to three days before ``as_of``; the
+    daily runs of the last three days then refresh their lookback windows.
+    """
+    w = _w(spark, tables_dir)
+    target = new_work_dir(spark, "fct_ad_performance_daily")
+    first_daily = as_of - dt.timedelta(days=2)
+    incremental.refresh_lookback(
+        spark, w.meta_ads_daily, w.google_ads_daily, w.fx_rates, target, first_daily - dt.timedelta(days=1), lookback, True
+    )
+    for offset in range(3):
+        day = first_daily + dt.timedelta(days=offset)
+        incremental.refresh_lookback(spark, w.meta_ads_daily, w.google_ads_daily, w.fx_rates, target, day, lookback)
+    return incremental.read_fact(spark, target)
