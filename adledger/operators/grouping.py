@@ -66,9 +66,13 @@ def first_per_group(
     choice must be deterministic.
     """
     columns = list(columns or df.columns)
-    payload = F.struct(*[F.col(c) for c in columns]).alias("row")
+    carried = [c for c in columns if c not in keys]
+    payload = F.struct(*[F.col(c) for c in carried]).alias("row")
     best = F.min(F.struct(*_sort_fields(df, order), payload)).alias("best")
-    return df.groupBy(*keys).agg(best).select([F.col(f"best.row.{c}").alias(c) for c in columns])
+    # Keys come from the grouping columns themselves, so filters on them can
+    # be pushed below the aggregate.
+    picked = {c: F.col(f"best.row.{c}").alias(c) for c in carried}
+    return df.groupBy(*keys).agg(best).select([picked.get(c, F.col(c)) for c in columns])
 
 
 def sum_to_grain(df: DataFrame, keys: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:

@@ -31,12 +31,24 @@ DEFAULT_AS_OF = dt.date(2026, 7, 3)
 DEFAULT_LOOKBACK = 3
 
 
+MAX_FILES_PER_BATCH = 1000
+
+
 def _append_stream(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, schema: T.StructType, partition_by: str
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    schema: T.StructType,
+    partition_by: str,
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
+    # availableNow splits a large backlog into batches of at most
+    # ``max_files_per_batch`` files, each committed on its own.
     stream = (
         spark.readStream.schema(schema)
         .option("latestFirst", "false")
+        .option("maxFilesPerTrigger", max_files_per_batch)
         .parquet(landing)
         .writeStream.format("parquet")
         .partitionBy(partition_by)
