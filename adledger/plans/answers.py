@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from adledger.functions.calendar import month_start, week_start
 from adledger.functions.money import MONEY, exact_quantity, round_half_away, round_money, safe_divide
 from adledger.operators.joins import fan_out_regions
+from adledger.session import materialize
 
 MEASURED_REGIONS = ("National", "East", "West")
 
@@ -63,14 +64,15 @@ def blended_cpa_by_month(mart: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def campaign_week_spend(mart: DataFrame) -> DataFrame:
-    """Weekly spend per campaign and the number of reporting days it covers.
+def campaign_day_spend(mart: DataFrame) -> DataFrame:
+    """Exact spend per campaign, name, week and reporting day (both platforms together)."""
+    keys = ["campaign_id", "campaign_name", "week_start"]
+    return mart.groupBy(*keys, "date_day").agg(_money_sum().alias("_spend"))
 
-    Rows are first summed to the campaign-day (both platforms together), so the
-    distinct-day count is a plain count at the week level.
-    """
+
+def weekly_from_daily(daily: DataFrame) -> DataFrame:
+    """Weekly spend per campaign and the number of reporting days it covers."""
     keys = ["campaign_id", "campaign_name", "week_start"]
-    daily = mart.groupBy(*keys, "date_day").agg(_money_sum().alias("_spend"))
     weekly = daily.groupBy(*keys).agg(F.sum("_spend").alias("_spend"), F.count("date_day").alias("days"))
     return weekly.select(
         *keys,
@@ -81,16 +83,30 @@ def campaign_week_spend(mart: DataFrame) -> DataFrame:
     )
 
 
+def campaign_week_spend(mart: DataFrame) -> DataFrame:
+    """Weekly spend per campaign and the number of reporting days it covers.
+
+    Rows are first summed to the campaign-day (both platforms together), so the
+    distinct-day count is a plain count at the week level.
+    """
+    return weekly_from_daily(campaign_day_spend(mart))
+
+
+def calendar_days_per_week(daily: DataFrame) -> DataFrame:
+    """Distinct reporting days per week over all campaigns."""
+    days = daily.where(F.col("date_day").isNotNull()).select("week_start", "date_day").distinct()
+    return days.groupBy("week_start").agg(F.count("*").alias("calendar_days"))
+
+
 def complete_weeks_summed(weekly: DataFrame) -> DataFrame:
     """Weeks whose campaign day counts, summed over campaigns, reach seven."""
     per_week = weekly.where(F.col("week_start").isNotNull()).groupBy("week_start").agg(F.sum("days").alias("summed_days"))
     return per_week.where(F.col("summed_days") >= 7).select("week_start")
 
 
-def complete_weeks_calendar(mart: DataFrame) -> DataFrame:
+def complete_weeks_calendar(daily: DataFrame) -> DataFrame:
     """Weeks in which all seven calendar days carry at least one fact row."""
-    days = mart.where(F.col("date_day").isNotNull()).select("week_start", "date_day").distinct()
-    return days.groupBy("week_start").count().where(F.col("count") == 7).select("week_start")
+    return calendar_days_per_week(daily).where(F.col("calendar_days") == 7).select("week_start")
 
 
 def latest_weeks(weeks: DataFrame, n: int = 4) -> DataFrame:
@@ -140,19 +156,19 @@ def q2_top10_wow_spend_growth(mart: DataFrame, weeks: int = 4, k: int = 10) -> D
     A week is complete when its campaign day counts, summed over campaigns,
     reach seven.
     """
-    weekly = campaign_week_spend(mart)
+    weekly = materialize(campaign_week_spend(mart))
     return top_wow_growth(weekly, latest_weeks(complete_weeks_summed(weekly), weeks), k=k)
 
 
 def q2_top10_wow_calendar_weeks(mart: DataFrame, weeks: int = 4, k: int = 10) -> DataFrame:
     """As the top-ten growth answer, but a complete week needs seven distinct reporting days."""
-    weekly = campaign_week_spend(mart)
-    return top_wow_growth(weekly, latest_weeks(complete_weeks_calendar(mart), weeks), k=k)
+    daily = materialize(campaign_day_spend(mart))
+    return top_wow_growth(weekly_from_daily(daily), latest_weeks(complete_weeks_calendar(daily), weeks), k=k)
 
 
 def q2_top10_wow_adjacent_weeks(mart: DataFrame, weeks: int = 4, k: int = 10) -> DataFrame:
     """As the top-ten growth answer, but the previous week must be the calendar week before."""
-    weekly = campaign_week_spend(mart)
+    weekly = materialize(campaign_week_spend(mart))
     return top_wow_growth(weekly, latest_weeks(complete_weeks_summed(weekly), weeks), adjacent_only=True, k=k)
 
 
@@ -176,16 +192,10 @@ def campaign_week_growth(mart: DataFrame) -> DataFrame:
 
 def complete_weeks(mart: DataFrame) -> DataFrame:
     """Each week's completeness under the summed-days rule and the calendar rule, newest first."""
-    weekly = campaign_week_spend(mart).where(F.col("week_start").isNotNull())
+    daily = materialize(campaign_day_spend(mart))
+    weekly = weekly_from_daily(daily).where(F.col("week_start").isNotNull())
     summed = weekly.groupBy("week_start").agg(F.sum("days").alias("summed_days"))
-    calendar = (
-        mart.where(F.col("date_day").isNotNull())
-        .select("week_start", "date_day")
-        .distinct()
-        .groupBy("week_start")
-        .agg(F.count("*").alias("calendar_days"))
-    )
-    weeks = summed.join(calendar, "week_start", "left").fillna(0, ["calendar_days"])
+    weeks = summed.join(calendar_days_per_week(daily), "week_start", "left").fillna(0, ["calendar_days"])
     weeks = weeks.withColumn("complete_summed", F.col("summed_days") >= 7).withColumn(
         "complete_calendar", F.col("calendar_days") == 7
     )
@@ -626,3 +636,72 @@ def channel_type_performance(stg_google: DataFrame) -> DataFrame:
         safe_divide("clicks", "impressions").alias("ctr"),
         safe_divide("_spend", "conversions").alias("cpa_usd"),
     )
+
+
+# --------------------------------------------------------------------------
+# Budget pacing
+# --------------------------------------------------------------------------
+
+PACING_TOLERANCE = 0.1
+
+
+def budget_pacing(fact: DataFrame, dim: DataFrame, as_of=None, tolerance: float = PACING_TOLERANCE) -> DataFrame:
+    """Spend to date against the budget share implied by the elapsed part of each flight.
+
+    For every planning row with a positive budget and a valid flight (start on
+    or before end), as of ``as_of`` (default: the latest reporting day in the
+    fact): ``elapsed_share`` is the part of the flight's days up to and
+    including ``as_of``, ``expected_spend_usd`` the budget times that share,
+    ``spend_to_date_usd`` the spend booked inside the flight up to ``as_of``,
+    and ``pacing_index`` their ratio. A campaign is AHEAD or BEHIND when the
+    index is more than ``tolerance`` away from 1, NOT_STARTED before its
+    first flight day, otherwise ON_PACE. Planning rows repeating an id repeat.
+    """
+    if as_of is None:
+        as_of = fact.agg(F.max("date_day")).first()[0]
+    as_of_day = F.lit(as_of).cast("date")
+    flights = (
+        dim.where(
+            F.col("campaign_id").isNotNull()
+            & (F.col("budget_usd") > 0)
+            & (F.col("campaign_start_date") <= F.col("campaign_end_date"))
+        )
+        .groupBy("campaign_id", "budget_usd", "campaign_start_date", "campaign_end_date")
+        .agg(F.count("*").alias("_copies"))
+    )
+    daily = (
+        fact.where(F.col("campaign_id").isNotNull() & (F.col("date_day") <= as_of_day))
+        .groupBy("campaign_id", "date_day")
+        .agg(_money_sum().alias("_day_spend"))
+    )
+    in_flight = (F.col("date_day") >= F.col("campaign_start_date")) & (F.col("date_day") <= F.col("campaign_end_date"))
+    spent = (
+        flights.join(daily, "campaign_id", "left")
+        .groupBy("campaign_id", "budget_usd", "campaign_start_date", "campaign_end_date", "_copies")
+        .agg(F.coalesce(F.sum(F.when(in_flight, F.col("_day_spend"))), F.lit(0).cast(MONEY)).alias("_spend"))
+    )
+    flight_days = F.date_diff(F.col("campaign_end_date"), F.col("campaign_start_date")) + 1
+    elapsed = F.greatest(F.lit(0), F.least(F.date_diff(as_of_day, F.col("campaign_start_date")) + 1, flight_days))
+    share = elapsed.cast(T.DoubleType()) / flight_days
+    expected = F.col("budget_usd") * share
+    index = F.try_divide(_as_double("_spend"), expected)
+    status = (
+        F.when(elapsed == 0, F.lit("NOT_STARTED"))
+        .when(index > 1 + tolerance, F.lit("AHEAD"))
+        .when(index < 1 - tolerance, F.lit("BEHIND"))
+        .otherwise(F.lit("ON_PACE"))
+    )
+    out = spent.select(
+        "campaign_id",
+        "budget_usd",
+        "campaign_start_date",
+        "campaign_end_date",
+        as_of_day.alias("as_of_day"),
+        share.alias("elapsed_share"),
+        round_money("_spend").alias("spend_to_date_usd"),
+        round_half_away(expected, 2).alias("expected_spend_usd"),
+        index.alias("pacing_index"),
+        status.alias("pacing_status"),
+        F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
+    )
+    return out.drop("_copy")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adledger.plans import answers, diagnostics, pipeline, quality
 from adledger.plans.model import Warehouse
-from adledger.session import new_work_dir
+from adledger.session import materialize, new_work_dir
 from adledger.streaming import incremental
 
 
@@ -211,9 +211,14 @@ def check_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, tables_dir: str, checks: list[str] | None = None) -> DataFrame:
-    """The report of the gate; ``quality.enforce`` on it raises when a check fails."""
+    """The report of the gate; ``quality.enforce`` on it raises when a check fails.
+
+    The fact feeds four checks, so it is computed once and stored in the
+    checkpoint folder rather than rebuilt from the feeds for each.
+    """
     w = _w(spark, tables_dir)
-    return quality.quality_report(w.fct_ad_performance_daily, w.dim_campaign, w.stg_google_ads, checks)
+    fact = materialize(w.fct_ad_performance_daily.select("ad_performance_sk", "date_day", "platform", "campaign_id", "spend_usd"))
+    return quality.quality_report(fact, w.dim_campaign, w.stg_google_ads, checks)
 
 
 def check_row_count_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,3 +346,9 @@ def refresh_lookback(spark: SparkSession, tables_dir: str, as_of=incremental.DEF
         day = first_daily + dt.timedelta(days=offset)
         incremental.refresh_lookback(spark, w.meta_ads_daily, w.google_ads_daily, w.fx_rates, target, day, lookback)
     return incremental.read_fact(spark, target)
+
+
+def budget_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget pacing of every budgeted campaign as of the latest reporting day."""
+    w = _w(spark, tables_dir)
+    return answers.budget_pacing(w.fct_ad_performance_daily, w.dim_campaign)

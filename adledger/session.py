@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins from
 # measured sizes (broadcasting a side only once it is known to be small),
@@ -48,7 +48,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        configured = spark.sparkContext._jsc.sc().getCheckpointDir().getOrElse(None)
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse jobs")
@@ -57,6 +57,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For an intermediate that a plan uses several times (with different
+    columns, so Spark cannot reuse the shuffle): later branches read the
+    stored rows instead of recomputing them from the feeds, and the lineage
+    is cut, so a lost executor does not trigger a recomputation from scratch.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark)}/adledger/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -147,7 +147,8 @@ def test_complete_weeks_sum_day_counts_over_campaigns(spark, campaigns, expected
     weekly = answers.campaign_week_spend(w.mart_campaign_performance)
     weeks = sorted(r["week_start"] for r in answers.latest_weeks(answers.complete_weeks_summed(weekly)).collect())
     assert weeks[0] == expected_first
-    calendar = sorted(r["week_start"] for r in answers.latest_weeks(answers.complete_weeks_calendar(w.mart_campaign_performance)).collect())
+    daily = answers.campaign_day_spend(w.mart_campaign_performance)
+    calendar = sorted(r["week_start"] for r in answers.latest_weeks(answers.complete_weeks_calendar(daily)).collect())
     assert calendar[0] == dt.date(2026, 5, 18)
 
 
