@@ -73,16 +73,3 @@ def first_per_group(
     # be pushed below the aggregate.
     picked = {c: F.col(f"best.row.{c}").alias(c) for c in carried}
     return df.groupBy(*keys).agg(best).select([picked.get(c, F.col(c)) for c in columns])
-
-
-def sum_to_grain(df: DataFrame, keys: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
-    """Sum additive measures to a coarser grain (NULLs ignored, all-NULL gives NULL)."""
-    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-
-
-def count_repeated_groups(df: DataFrame, keys: Sequence[str]) -> Column:
-    """Aggregate expression over per-group counts: groups holding more than one row.
-
-    Use on ``df.groupBy(keys).count()``; kept here so checks share one rule.
-    """
-    return F.count_if(F.col("count") > 1)

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from adledger.functions.calendar import month_start, week_start
 from adledger.functions.money import MONEY, exact_quantity, round_half_away, round_money, safe_divide
 from adledger.operators.joins import fan_out_regions
+from adledger.operators.windows import previous_in_sequence
 from adledger.session import materialize
 
 MEASURED_REGIONS = ("National", "East", "West")
@@ -115,11 +116,11 @@ def latest_weeks(weeks: DataFrame, n: int = 4) -> DataFrame:
 
 
 def _full_weeks_with_previous(weekly: DataFrame) -> DataFrame:
-    full = weekly.where(F.col("full"))
-    by_campaign = Window.partitionBy("campaign_id").orderBy("week_start")
-    return full.withColumn("_prev", F.lag("_spend").over(by_campaign)).withColumn(
-        "_prev_week", F.lag("week_start").over(by_campaign)
-    )
+    """Full campaign-weeks with the spend and start of the campaign's previous full week.
+
+    The window runs over one row per campaign and week.
+    """
+    return previous_in_sequence(weekly.where(F.col("full")), ["campaign_id"], "week_start", "_spend", "_prev", "_prev_week")
 
 
 def top_wow_growth(weekly: DataFrame, weeks: DataFrame, adjacent_only: bool = False, k: int = 10) -> DataFrame:
