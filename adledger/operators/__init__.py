@@ -7,10 +7,34 @@ from adledger.operators.joins import (
     find_orphans,
     lookup_rate,
 )
+from adledger.operators.relational import (
+    cast_rename,
+    classify,
+    enrich_left,
+    fill_measures,
+    flatten_struct,
+    join_on_grain,
+    normalize_code,
+    ratio_of_sums,
+    restrict_to_periods,
+    sum_to_grain,
+    union_sources,
+)
 from adledger.operators.windows import previous_in_sequence, trailing_mean
 
 __all__ = [
     "Order",
+    "cast_rename",
+    "classify",
+    "enrich_left",
+    "fill_measures",
+    "flatten_struct",
+    "join_on_grain",
+    "normalize_code",
+    "ratio_of_sums",
+    "restrict_to_periods",
+    "sum_to_grain",
+    "union_sources",
     "asof_daily_rate",
     "fan_out_regions",
     "find_orphans",

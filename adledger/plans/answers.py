@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from adledger.functions.calendar import month_start, week_start
 from adledger.functions.money import MONEY, exact_quantity, round_half_away, round_money, safe_divide
 from adledger.operators.joins import fan_out_regions
+from adledger.operators.relational import classify, join_on_grain, ratio_of_sums, restrict_to_periods
 from adledger.operators.windows import previous_in_sequence
 from adledger.session import materialize
 
@@ -135,7 +136,7 @@ def top_wow_growth(weekly: DataFrame, weeks: DataFrame, adjacent_only: bool = Fa
     prev = F.col("_prev")
     if adjacent_only:
         prev = F.when(F.date_diff(F.col("week_start"), F.col("_prev_week")) == 7, prev)
-    candidates = full.withColumn("_prev", prev).join(weeks, "week_start", "left_semi").where(F.col("_prev") > 0)
+    candidates = restrict_to_periods(full.withColumn("_prev", prev), weeks, "week_start").where(F.col("_prev") > 0)
     growth = F.lit(100.0) * _as_double(F.col("_spend") - F.col("_prev")) / _as_double("_prev")
     ranked = candidates.withColumn("wow_growth_pct", round_half_away(growth, 1))
     top = ranked.orderBy(
@@ -268,7 +269,7 @@ def region_week_spend_and_visits(mart: DataFrame, visits_fact: DataFrame, dma_re
         .groupBy("region", week_start("date_day").alias("week_start"))
         .agg(F.sum("attributed_visits").alias("weekly_visits"))
     )
-    return spend.join(visits, ["region", "week_start"], "inner")
+    return join_on_grain(spend, visits, ["region", "week_start"])
 
 
 def q3_spend_vs_store_visits(mart: DataFrame, visits_fact: DataFrame, dma_region_map: DataFrame) -> DataFrame:
@@ -339,10 +340,8 @@ def budget_flags(fact: DataFrame, dim: DataFrame) -> DataFrame:
     rows = dim.join(totals, F.col("campaign_id") == F.col("_cid"), "left").drop("_cid")
     total = F.coalesce(F.col("_total"), F.lit(0).cast(MONEY))
     budget = F.col("budget_usd").cast(MONEY)
-    status = (
-        F.when(F.col("budget_usd").isNull(), F.lit("NO_BUDGET_ON_RECORD"))
-        .when(total > budget, F.lit("OVER_BUDGET"))
-        .otherwise(F.lit("WITHIN_BUDGET"))
+    status = classify(
+        [(F.col("budget_usd").isNull(), "NO_BUDGET_ON_RECORD"), (total > budget, "OVER_BUDGET")], "WITHIN_BUDGET"
     )
     return rows.withColumn("_total", total).withColumn("budget_status", status)
 
@@ -499,9 +498,9 @@ def _kpi_columns() -> list[Column]:
         F.col("clicks"),
         F.col("conversions"),
         _as_double("_value").alias("conversion_value_usd"),
-        safe_divide("_spend", "conversions").alias("cpa_usd"),
-        safe_divide("clicks", "impressions").alias("ctr"),
-        safe_divide("_value", "_spend").alias("roas"),
+        ratio_of_sums("_spend", "conversions").alias("cpa_usd"),
+        ratio_of_sums("clicks", "impressions").alias("ctr"),
+        ratio_of_sums("_value", "_spend").alias("roas"),
     ]
 
 

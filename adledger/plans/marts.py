@@ -10,6 +10,7 @@ from adledger.functions.calendar import month_start, week_start
 from adledger.functions.keys import surrogate_key
 from adledger.functions.money import MONEY
 from adledger.operators.grouping import Order, first_per_group
+from adledger.operators.relational import enrich_left, sum_to_grain, union_sources
 
 FACT_GRAIN = ["date_day", "platform", "campaign_id"]
 MEASURES = ["impressions", "clicks", "spend_usd", "conversions", "conversion_value_usd"]
@@ -81,7 +82,7 @@ def dim_campaign(stg_metadata: DataFrame, latest_names: DataFrame) -> DataFrame:
     Metadata drives the dimension: a campaign without ads gets a NULL name, a
     campaign without metadata is absent, and repeated planning rows stay.
     """
-    dim = stg_metadata.join(latest_names, "campaign_id", "left")
+    dim = enrich_left(stg_metadata, latest_names, "campaign_id")
     return dim.withColumn("has_budget", F.col("budget_usd").isNotNull()).select(DIM_CAMPAIGN_COLUMNS)
 
 
@@ -96,14 +97,15 @@ def social_daily(stg_meta: DataFrame) -> DataFrame:
     decimals; conversions as doubles. A map-side partial aggregate collapses
     the rows of very active campaigns before the shuffle.
     """
-    daily = stg_meta.groupBy(*FACT_GRAIN).agg(
-        F.sum("impressions").alias("impressions"),
-        F.sum("clicks").alias("clicks"),
-        F.sum(F.col("spend_usd").cast(MONEY)).cast(T.DoubleType()).alias("spend_usd"),
-        F.sum("conversions").alias("conversions"),
-        F.sum(F.col("conversion_value_usd").cast(MONEY)).cast(T.DoubleType()).alias("conversion_value_usd"),
-    )
-    return daily
+    measures = {
+        "impressions": F.col("impressions"),
+        "clicks": F.col("clicks"),
+        "spend_usd": F.col("spend_usd").cast(MONEY),
+        "conversions": F.col("conversions"),
+        "conversion_value_usd": F.col("conversion_value_usd").cast(MONEY),
+    }
+    daily = sum_to_grain(stg_meta, FACT_GRAIN, measures)
+    return daily.withColumns({c: F.col(c).cast(T.DoubleType()) for c in ("spend_usd", "conversion_value_usd")})
 
 
 def fct_ad_performance_daily(social_staged: DataFrame, stg_google: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def fct_ad_performance_daily(social_staged: DataFrame, stg_google: DataFrame) ->
     """
     social = social_daily(social_staged)
     search = stg_google.select(*FACT_GRAIN, *MEASURES)
-    return _with_key(social.unionByName(search)).select(FCT_AD_PERFORMANCE_DAILY_COLUMNS)
+    return _with_key(union_sources(social, search)).select(FCT_AD_PERFORMANCE_DAILY_COLUMNS)
 
 
 def fct_store_visits_daily(stg_visits: DataFrame, dma_region_map: DataFrame) -> DataFrame:
@@ -123,8 +125,7 @@ def fct_store_visits_daily(stg_visits: DataFrame, dma_region_map: DataFrame) ->
     The crosswalk has one row per code, so the left join keeps the visit grain.
     It grows with the number of markets, so no broadcast is forced.
     """
-    regions = dma_region_map.select(F.col("dma_code").alias("_code"), "region")
-    joined = stg_visits.join(regions, F.col("dma_code") == F.col("_code"), "left")
+    joined = enrich_left(stg_visits, dma_region_map.select("dma_code", "region"), "dma_code")
     return joined.select(FCT_STORE_VISITS_DAILY_COLUMNS)
 
 
@@ -135,7 +136,6 @@ def mart_campaign_performance(fact: DataFrame, dim: DataFrame) -> DataFrame:
     (``has_budget`` included); a campaign id repeated in the dimension repeats
     the fact row. The surrogate key is left out.
     """
-    attributes = dim.withColumnRenamed("campaign_id", "_dim_campaign_id")
-    wide = fact.join(attributes, F.col("campaign_id") == F.col("_dim_campaign_id"), "left")
+    wide = enrich_left(fact, dim, "campaign_id")
     wide = wide.withColumn("month_start", month_start("date_day")).withColumn("week_start", week_start("date_day"))
     return wide.select(MART_CAMPAIGN_PERFORMANCE_COLUMNS)

@@ -255,6 +255,21 @@ def gated_refresh(
     return report
 
 
+def run_pipeline(
+    spark: SparkSession, landing: str, root: str, checks: Sequence[str] | None = None, gate: bool = True
+) -> DataFrame:
+    """The daily job: load, build beside the published marts, check, publish.
+
+    With ``gate`` (the default) the named checks (default: all six) must pass
+    before the new marts are published, and the check report is returned;
+    without it the marts are published unchecked and the (table, rows) report
+    of the load and build is returned.
+    """
+    if gate:
+        return gated_refresh(spark, landing, root, checks)
+    return daily_refresh(spark, landing, root)
+
+
 class BuildFailed(quality.QualityGateError):
     """A first deployment whose checks failed after the build."""
 

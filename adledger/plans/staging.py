@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from adledger.functions.money import exact_money, micros_to_units, round_money
 from adledger.operators.grouping import Order, first_per_group
 from adledger.operators.joins import asof_daily_rate, lookup_rate
+from adledger.operators.relational import fill_measures, flatten_struct, normalize_code
 
 STG_META_ADS_COLUMNS = [
     "date_day",
@@ -52,22 +53,23 @@ def meta_typed(raw: DataFrame) -> DataFrame:
     Objective and currency are upper-cased but not trimmed; a missing currency
     is USD. Only conversions and their value are zero-filled.
     """
-    return raw.select(
+    typed = raw.select(
         F.col("date").alias("date_day"),
         F.lit("meta").alias("platform"),
         F.col("campaign_id"),
         F.col("campaign_name").alias("campaign_name_raw"),
         F.col("adset_id"),
         F.col("ad_id"),
-        F.upper("objective").alias("objective"),
+        normalize_code("objective").alias("objective"),
         F.col("placement"),
         F.col("impressions"),
         F.col("clicks"),
-        F.coalesce(F.upper("currency"), F.lit("USD")).alias("reported_currency"),
+        normalize_code("currency", default="USD").alias("reported_currency"),
         F.col("spend_usd").alias("spend_local"),
-        F.coalesce(F.col("conversions"), F.lit(0.0)).alias("conversions"),
-        F.coalesce(F.col("conversion_value_usd"), F.lit(0.0)).alias("conversion_value_usd"),
+        F.col("conversions"),
+        F.col("conversion_value_usd"),
     )
+    return fill_measures(typed, ["conversions", "conversion_value_usd"])
 
 
 def _converted(df: DataFrame, rate: str) -> DataFrame:
@@ -100,17 +102,31 @@ def convert_currency_daily(raw: DataFrame, fx_rates_daily: DataFrame) -> DataFra
 
 def google_flat(raw: DataFrame) -> DataFrame:
     """Search feed flattened to staging names, with exact unrounded dollar amounts."""
-    return raw.select(
-        F.col("date").alias("date_day"),
+    flat = flatten_struct(
+        raw,
+        {
+            "date_day": "date",
+            "campaign_id": "campaign.id",
+            "campaign_name_raw": "campaign.name",
+            "channel_type": "campaign.advertising_channel_type",
+            "impressions": "metrics.impressions",
+            "clicks": "metrics.clicks",
+            "cost_micros": "metrics.cost_micros",
+            "conversions": "metrics.conversions",
+            "conversions_value_micros": "metrics.conversions_value_micros",
+        },
+    )
+    return flat.select(
+        "date_day",
         F.lit("google").alias("platform"),
-        F.col("campaign.id").alias("campaign_id"),
-        F.col("campaign.name").alias("campaign_name_raw"),
-        F.col("campaign.advertising_channel_type").alias("channel_type"),
-        F.col("metrics.impressions").alias("impressions"),
-        F.col("metrics.clicks").alias("clicks"),
-        micros_to_units("metrics.cost_micros").alias("spend_exact"),
-        F.col("metrics.conversions").alias("conversions"),
-        micros_to_units("metrics.conversions_value_micros").alias("value_exact"),
+        "campaign_id",
+        "campaign_name_raw",
+        "channel_type",
+        "impressions",
+        "clicks",
+        micros_to_units("cost_micros").alias("spend_exact"),
+        "conversions",
+        micros_to_units("conversions_value_micros").alias("value_exact"),
     )
 
 

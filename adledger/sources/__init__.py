@@ -1,6 +1,6 @@
 """Readers for the raw feeds and lookups, and writers for warehouse tables."""
 
-from adledger.sources.readers import flatten_search_feed, load_csv, load_ndjson, read_table
+from adledger.sources.readers import flatten_search_feed, load_csv, load_ndjson, read_table, seed_table
 from adledger.sources.sinks import overwrite_table, publish_view, row_count, write_partitioned
 
 __all__ = [
@@ -11,5 +11,6 @@ __all__ = [
     "publish_view",
     "read_table",
     "row_count",
+    "seed_table",
     "write_partitioned",
 ]

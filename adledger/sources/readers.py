@@ -11,9 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adledger.operators.relational import flatten_struct
 from adledger.schemas import ALL_TABLES
 
 
@@ -53,15 +53,23 @@ def flatten_search_feed(nested: DataFrame) -> DataFrame:
     A NULL struct gives NULL fields; ``id`` and ``name`` become ``campaign_id``
     and ``campaign_name``, other leaves keep their names.
     """
-    return nested.select(
-        F.col("date"),
-        F.col("timestamp_utc"),
-        F.col("campaign.id").alias("campaign_id"),
-        F.col("campaign.name").alias("campaign_name"),
-        F.col("campaign.advertising_channel_type").alias("advertising_channel_type"),
-        F.col("metrics.impressions").alias("impressions"),
-        F.col("metrics.clicks").alias("clicks"),
-        F.col("metrics.cost_micros").alias("cost_micros"),
-        F.col("metrics.conversions").alias("conversions"),
-        F.col("metrics.conversions_value_micros").alias("conversions_value_micros"),
+    return flatten_struct(
+        nested,
+        {
+            "date": "date",
+            "timestamp_utc": "timestamp_utc",
+            "campaign_id": "campaign.id",
+            "campaign_name": "campaign.name",
+            "advertising_channel_type": "campaign.advertising_channel_type",
+            "impressions": "metrics.impressions",
+            "clicks": "metrics.clicks",
+            "cost_micros": "metrics.cost_micros",
+            "conversions": "metrics.conversions",
+            "conversions_value_micros": "metrics.conversions_value_micros",
+        },
     )
+
+
+def seed_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small lookup built from literal rows (a rate card, a crosswalk)."""
+    return spark.createDataFrame(rows, schema)
