@@ -157,11 +157,15 @@ def build_marts(spark: SparkSession, root: str, version: str, lookups: str | Non
 
 
 def publish(spark: SparkSession, root: str, version: str) -> None:
-    """Make ``version`` the published set of marts (one append to the publication log)."""
+    """Make ``version`` the published set of marts (one append to the publication log).
+
+    The session's views are then pointed at the new marts.
+    """
     entry = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "version string, published_at timestamp"
     )
     entry.coalesce(1).write.mode("append").parquet(Layout(root).publication_log)
+    register_views(spark, root)
 
 
 def published_version(spark: SparkSession, root: str) -> str | None:
@@ -183,17 +187,33 @@ def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: spark.read.parquet(layout.marts(version, t)) for t in MART_TABLES}
 
 
-def publish_views(spark: SparkSession, root: str) -> list[str]:
-    """Expose the published marts and the four answers as ``marts_<name>`` views."""
-    m = published_marts(spark, root)
+STAGING_VIEWS = ("stg_meta_ads", "stg_google_ads", "stg_store_visits", "stg_campaign_metadata")
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the layers to SQL users: ``raw_*``, ``staging_*`` and ``marts_*`` views.
+
+    Raw views are SQL over the table folders, so every query lists the
+    current files; staging, mart and answer views are rebuilt here and
+    re-registered on every publication, so they always reflect the latest
+    load and the published marts.
+    """
+    layout = Layout(root)
+    views = []
+    for name in [*RAW_TABLES, "fx_rates", "dma_region_map"]:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW raw_{name} AS SELECT * FROM parquet.`{layout.raw(name)}`")
+        views.append(f"raw_{name}")
     w = raw_warehouse(spark, root)
+    for name in STAGING_VIEWS:
+        views.append(publish_view(getattr(w, name), "staging", name))
+    m = published_marts(spark, root)
     fact, dim, visits, wide = (
         m["fct_ad_performance_daily"],
         m["dim_campaign"],
         m["fct_store_visits_daily"],
         m["mart_campaign_performance"],
     )
-    views = [publish_view(df, "marts", name) for name, df in m.items()]
+    views += [publish_view(df, "marts", name) for name, df in m.items()]
     views.append(publish_view(answers.q1_blended_cpa_by_brand_month(wide), "marts", ANSWERS[0]))
     views.append(publish_view(answers.q2_top10_wow_spend_growth(wide), "marts", ANSWERS[1]))
     views.append(publish_view(answers.q3_spend_vs_store_visits(wide, visits, w.dma_region_map), "marts", ANSWERS[2]))
@@ -288,25 +308,11 @@ def full_build(spark: SparkSession, landing: str, lookups: str, root: str) -> Da
     """
     seeded = seed_lookups(spark, lookups, root).collect()
     loaded = load_raw(spark, landing, root).collect()
-    w = raw_warehouse(spark, root)
-    staged = {
-        "stg_meta_ads": w.stg_meta_ads,
-        "stg_google_ads": w.stg_google_ads,
-        "stg_store_visits": w.stg_store_visits,
-        "stg_campaign_metadata": w.stg_campaign_metadata,
-    }
-    raw_tables = {t: spark.read.parquet(Layout(root).raw(t)) for t in RAW_TABLES}
-    raw_tables.update({"fx_rates": w.fx_rates, "dma_region_map": w.dma_region_map})
-    for name, df in raw_tables.items():
-        publish_view(df, "raw", name)
-    for name, df in staged.items():
-        publish_view(df, "staging", name)
     version = new_version()
     built = build_marts(spark, root, version).collect()
     publish(spark, root, version)
-    publish_views(spark, root)
     rows = [("raw", r["table"], r["rows"]) for r in seeded + loaded]
-    rows += [("staging", name, spark.table(f"staging_{name}").count()) for name in staged]
+    rows += [("staging", name, spark.table(f"staging_{name}").count()) for name in STAGING_VIEWS]
     rows += [("marts", r["table"], r["rows"]) for r in built]
     rows += [("marts", name, spark.table(f"marts_{name}").count()) for name in ANSWERS]
     objects = spark.createDataFrame(rows, "layer string, name string, rows bigint")

@@ -136,3 +136,14 @@ def test_append_new_search_files_keeps_nesting_and_null_metrics(spark, scratch):
 def test_quality_gate_error_lists_failures():
     err = quality.QualityGateError([("check_referential", 3)])
     assert "check_referential (3 violations)" in str(err)
+
+
+def test_views_reflect_the_latest_load_after_each_publication(spark, sf0001, sf001, scratch):
+    pipeline.seed_lookups(spark, sf0001, scratch).collect()
+    pipeline.daily_refresh(spark, sf0001, scratch)
+    small = spark.table("raw_meta_ads_daily").count()
+    assert spark.table("staging_stg_meta_ads").count() == small
+    assert spark.table("marts_q4_budget_overspend_flags").count() == spark.table("marts_dim_campaign").count()
+    pipeline.daily_refresh(spark, sf001, scratch)
+    assert spark.table("raw_meta_ads_daily").count() == read_table(spark, sf001, "meta_ads_daily").count() != small
+    assert spark.table("staging_stg_meta_ads").count() == spark.table("raw_meta_ads_daily").count()
