@@ -25,31 +25,38 @@ class Order:
     nulls_last: bool = True
 
 
-def _descending_value(df: DataFrame, name: str) -> Column:
-    """A column whose ascending order is the descending order of ``name``."""
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _descending_sql(df: DataFrame, name: str) -> str:
+    """SQL for a value whose ascending order is the descending order of ``name``."""
     dtype = df.schema[name].dataType
-    c = F.col(name)
+    c = _quoted(name)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return F.bitwise_not(c)  # -x - 1, never overflows
+        return f"~{c}"  # -x - 1, never overflows
     if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType)):
-        return F.negative(c)
+        return f"-{c}"
     if isinstance(dtype, T.DateType):
-        return F.negative(F.unix_date(c))
+        return f"-unix_date({c})"
     if isinstance(dtype, T.TimestampType):
-        return F.negative(F.unix_micros(c))
+        return f"-unix_micros({c})"
     if isinstance(dtype, T.BooleanType):
-        return F.negative(c.cast("int"))
+        return f"-cast({c} AS INT)"
     raise TypeError(f"descending order is not supported for {name}: {dtype.simpleString()}")
 
 
-def _sort_fields(df: DataFrame, order: Sequence[Order]) -> list[Column]:
+def _order_struct_sql(df: DataFrame, order: Sequence[Order], carried: Sequence[str]) -> str:
+    """``named_struct`` whose ascending order is ``order``, carrying the ``carried`` columns."""
     fields = []
     for i, o in enumerate(order):
-        null_flag = F.col(o.column).isNull() if o.nulls_last else F.col(o.column).isNotNull()
-        value = _descending_value(df, o.column) if o.descending else F.col(o.column)
-        fields.append(null_flag.alias(f"n{i}"))
-        fields.append(value.alias(f"v{i}"))
-    return fields
+        c = _quoted(o.column)
+        null_flag = f"{c} IS NULL" if o.nulls_last else f"{c} IS NOT NULL"
+        value = _descending_sql(df, o.column) if o.descending else c
+        fields += [f"'n{i}'", null_flag, f"'v{i}'", value]
+    payload = ", ".join(f"'{c}', {_quoted(c)}" for c in carried)
+    fields += ["'row'", f"named_struct({payload})"]
+    return f"named_struct({', '.join(fields)})"
 
 
 def first_per_group(
@@ -63,13 +70,13 @@ def first_per_group(
     Grouping treats NULL keys as equal. ``columns`` (default: all) are the
     columns returned; rows that tie on every ``order`` key are interchangeable,
     so callers append their remaining output columns to ``order`` when the
-    choice must be deterministic.
+    choice must be deterministic. The struct is written as one SQL expression,
+    which keeps plan construction cheap for wide rows.
     """
     columns = list(columns or df.columns)
     carried = [c for c in columns if c not in keys]
-    payload = F.struct(*[F.col(c) for c in carried]).alias("row")
-    best = F.min(F.struct(*_sort_fields(df, order), payload)).alias("best")
+    best = F.expr(f"min({_order_struct_sql(df, order, carried)})").alias("best")
     # Keys come from the grouping columns themselves, so filters on them can
     # be pushed below the aggregate.
-    picked = {c: F.col(f"best.row.{c}").alias(c) for c in carried}
-    return df.groupBy(*keys).agg(best).select([picked.get(c, F.col(c)) for c in columns])
+    picked = [_quoted(c) if c in keys else f"best.row.{_quoted(c)} AS {_quoted(c)}" for c in columns]
+    return df.groupBy(*keys).agg(best).selectExpr(*picked)
