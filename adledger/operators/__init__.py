@@ -3,6 +3,7 @@
 from adledger.operators.grouping import Order, first_per_group
 from adledger.operators.joins import (
     asof_daily_rate,
+    broadcast_if_small,
     fan_out_regions,
     find_orphans,
     lookup_rate,
@@ -36,6 +37,7 @@ __all__ = [
     "sum_to_grain",
     "union_sources",
     "asof_daily_rate",
+    "broadcast_if_small",
     "fan_out_regions",
     "find_orphans",
     "first_per_group",
