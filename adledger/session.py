@@ -26,6 +26,23 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, tens of TB per
+# run). Shuffle partitions are an upper bound that adaptive execution
+# coalesces towards the advisory size; scan splits are large so a 100 TB scan
+# is a few hundred thousand tasks rather than a million; skewed shuffle
+# partitions are split once they are five times the median.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "adledger", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session with the recommended settings (for local runs and tests)."""
     builder = SparkSession.builder.master(master).appName(app)
