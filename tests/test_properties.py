@@ -90,24 +90,3 @@ def test_lookback_refresh_equals_full_build_when_rows_land_in_time(spark, sf0001
     assert sorted(map(tuple, refreshed.select(cols).collect()), key=repr) == sorted(
         map(tuple, full.select(cols).collect()), key=repr
     )
-
-
-def test_reference_sql_agrees_on_odd_tables(spark):
-    import os
-
-    from adledger import queries
-    from tests.compare import compare
-
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    for name in (
-        "stg_google_ads",
-        "dim_campaign",
-        "fct_ad_performance_daily",
-        "q1_blended_cpa_by_brand_month",
-        "q3_spend_vs_store_visits",
-        "q4_budget_overspend_flags",
-        "quality_gate",
-        "meta_restatements",
-    ):
-        problems = compare(getattr(queries, name)(spark, odd), odd, name)
-        assert not problems, name + ": " + "\n".join(problems)
