@@ -24,189 +24,232 @@ def _w(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 # staging and marts
 def stg_meta_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Social-platform rows with spend converted to USD at the static planning rates."""
     return _w(spark, tables_dir).stg_meta_ads
 
 
 def stg_google_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search rows, one per campaign and day, with micros converted to dollars."""
     return _w(spark, tables_dir).stg_google_ads
 
 
 def stg_store_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store visits per day and market; the attribution window stays an attribute."""
     return _w(spark, tables_dir).stg_store_visits
 
 
 def stg_campaign_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign planning rows as given; a missing budget stays NULL."""
     return _w(spark, tables_dir).stg_campaign_metadata
 
 
 def convert_currency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Social-platform rows converted at the day's rate instead of the static one."""
     return _w(spark, tables_dir).meta_daily_fx
 
 
 def dim_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every planning row with its campaign's latest name and a budget flag."""
     return _w(spark, tables_dir).dim_campaign
 
 
 def fct_ad_performance_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily ad fact: social rows summed to the grain, search rows appended as staged."""
     return _w(spark, tables_dir).fct_ad_performance_daily
 
 
 def fct_ad_performance_daily_fx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily ad fact with social spend converted at the day's rate instead of the static one."""
     return _w(spark, tables_dir).fct_ad_performance_daily_fx
 
 
 def fct_store_visits_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store visits with the crosswalk region; unmapped or NULL markets keep a NULL region."""
     return _w(spark, tables_dir).fct_store_visits_daily
 
 
 def mart_campaign_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide analyst table: every fact row with campaign attributes and calendar buckets."""
     return _w(spark, tables_dir).mart_campaign_performance
 
 
 # business answers
 def q1_blended_cpa_by_brand_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend, conversions and blended cost per conversion per brand and month."""
     return answers.q1_blended_cpa_by_brand_month(_w(spark, tables_dir).mart_campaign_performance)
 
 
 def q2_top10_wow_spend_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten week-over-week spend growth within the four latest complete weeks."""
     return answers.q2_top10_wow_spend_growth(_w(spark, tables_dir).mart_campaign_performance)
 
 
 def q2_top10_wow_calendar_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As the top-ten growth answer, but a complete week needs seven distinct reporting days."""
     return answers.q2_top10_wow_calendar_weeks(_w(spark, tables_dir).mart_campaign_performance)
 
 
 def q2_top10_wow_adjacent_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As the top-ten growth answer, but the previous week must be the calendar week before."""
     return answers.q2_top10_wow_adjacent_weeks(_w(spark, tables_dir).mart_campaign_performance)
 
 
 def q3_spend_vs_store_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly ad spend against attributed store visits per region, with spend per visit."""
     w = _w(spark, tables_dir)
     return answers.q3_spend_vs_store_visits(w.mart_campaign_performance, w.fct_store_visits_daily, w.dma_region_map)
 
 
 def q4_budget_overspend_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time spend of each planned campaign against its budget."""
     w = _w(spark, tables_dir)
     return answers.q4_budget_overspend_flags(w.fct_ad_performance_daily, w.dim_campaign)
 
 
 def budget_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of campaigns, spend and budget per budget status."""
     w = _w(spark, tables_dir)
     return answers.budget_status_summary(w.fct_ad_performance_daily, w.dim_campaign)
 
 
 def budget_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget burn per budgeted campaign and the first day cumulative spend exceeded the budget."""
     w = _w(spark, tables_dir)
     return answers.budget_burn(w.fct_ad_performance_daily, w.dim_campaign)
 
 
 def spend_outside_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend booked before a campaign's planned start or after its planned end."""
     w = _w(spark, tables_dir)
     return answers.spend_outside_flight(w.fct_ad_performance_daily, w.dim_campaign)
 
 
 def spend_visit_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample Pearson correlation of weekly spend and visits per region."""
     w = _w(spark, tables_dir)
     return answers.spend_visit_correlation(w.mart_campaign_performance, w.fct_store_visits_daily, w.dma_region_map)
 
 
 def region_week_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly spend per measured region; National campaigns count in every region."""
     w = _w(spark, tables_dir)
     return answers.region_week_spend(w.mart_campaign_performance, w.dma_region_map)
 
 
 def region_week_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store visits per region, Monday week and attribution window."""
     w = _w(spark, tables_dir)
     out = answers.region_week_visits_by_window(w.fct_store_visits_daily)
     return out.select("region", "week_start", "attribution_window_days", "visits", "market_days", "markets")
 
 
 def spend_vs_visits_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regional weekly spend against visits split by attribution window."""
     w = _w(spark, tables_dir)
     return answers.spend_vs_visits_by_window(w.mart_campaign_performance, w.fct_store_visits_daily, w.dma_region_map)
 
 
 def blended_cpa_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blended cost per conversion per month over all brands and both platforms."""
     return answers.blended_cpa_by_month(_w(spark, tables_dir).mart_campaign_performance)
 
 
 def campaign_week_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly spend per campaign and the number of reporting days it covers."""
     out = answers.campaign_week_spend(_w(spark, tables_dir).mart_campaign_performance)
     return out.select("campaign_id", "campaign_name", "week_start", "spend_usd", "days", "full")
 
 
 def campaign_week_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week growth for every full campaign-week, with the gap to the previous full week."""
     return answers.campaign_week_growth(_w(spark, tables_dir).mart_campaign_performance)
 
 
 def complete_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's completeness under the summed-days rule and the calendar rule, newest first."""
     return answers.complete_weeks(_w(spark, tables_dir).mart_campaign_performance)
 
 
 # dashboards and KPIs
 def kpis_by_product_line_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPIs per product line and month over the wide table."""
     return answers.kpis_by_product_line_month(_w(spark, tables_dir).mart_campaign_performance)
 
 
 def kpis_by_platform_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPIs per platform and month over the daily fact."""
     return answers.kpis_by_platform_month(_w(spark, tables_dir).fct_ad_performance_daily)
 
 
 def kpis_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time spend, delivery and efficiency ratios per campaign across both platforms."""
     return answers.kpis_by_campaign(_w(spark, tables_dir).fct_ad_performance_daily)
 
 
 def spend_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total spend and active days per campaign over both platforms."""
     return answers.spend_by_campaign(_w(spark, tables_dir).mart_campaign_performance)
 
 
 def spend_by_campaign_platform(spark: SparkSession, tables_dir: str, platform: str | None = None) -> DataFrame:
+    """Spend and active days per campaign and platform, optionally for one platform."""
     return answers.spend_by_campaign_platform(_w(spark, tables_dir).mart_campaign_performance, platform)
 
 
 def daily_spend_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spend, delivery and active campaigns per platform."""
     return answers.daily_spend_by_platform(_w(spark, tables_dir).fct_ad_performance_daily)
 
 
 def platform_share_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly spend per platform and the social platform's share of the total."""
     return answers.platform_share_by_week(_w(spark, tables_dir).fct_ad_performance_daily)
 
 
 def top_campaigns_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` highest-spending campaigns of each month, ties to the lower id."""
     return answers.top_campaigns_by_month(_w(spark, tables_dir).fct_ad_performance_daily)
 
 
 def placement_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery and efficiency of social ads per placement and objective."""
     return answers.placement_performance(_w(spark, tables_dir).stg_meta_ads)
 
 
 def channel_type_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery and efficiency of search campaigns per channel type."""
     return answers.channel_type_performance(_w(spark, tables_dir).stg_google_ads)
 
 
 # data-quality checks
 def check_grain_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily ad fact has one row per day, platform and campaign."""
     return quality.check_grain_unique(_w(spark, tables_dir).fct_ad_performance_daily)
 
 
 def check_key_unique_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The surrogate key is present and unique: a NULL key counts twice."""
     return quality.check_key_unique_not_null(_w(spark, tables_dir).fct_ad_performance_daily)
 
 
 def check_dimension_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension has no repeated (or NULL) campaign id."""
     return quality.check_dimension_key(_w(spark, tables_dir).dim_campaign)
 
 
 def check_referential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact row's campaign exists in the dimension (rows, not campaigns, are counted)."""
     w = _w(spark, tables_dir)
     return quality.check_referential(w.fct_ad_performance_daily, w.dim_campaign)
 
 
 def check_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search staging holds one row per campaign and day."""
     return quality.check_deduplicated(_w(spark, tables_dir).stg_google_ads)
 
 
 def check_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """No daily fact row has negative spend; NULL spend passes."""
     return quality.check_non_negative(_w(spark, tables_dir).fct_ad_performance_daily)
 
 
@@ -222,66 +265,80 @@ def quality_gate(spark: SparkSession, tables_dir: str, checks: list[str] | None
 
 
 def check_row_count_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag reporting days whose fact row count is far from the mean of the preceding days."""
     return quality.check_row_count_anomaly(_w(spark, tables_dir).fct_ad_performance_daily)
 
 
 def metadata_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of planning rows breaking each rule the marts rely on (always seven rows)."""
     return quality.metadata_validation(_w(spark, tables_dir).campaign_metadata)
 
 
 # feed diagnostics
 def orphan_fact_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaigns with ad spend but no planning row, per platform."""
     w = _w(spark, tables_dir)
     return diagnostics.orphan_fact_campaigns(w.fct_ad_performance_daily, w.dim_campaign)
 
 
 def campaigns_without_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned campaigns with no ad row on either platform."""
     w = _w(spark, tables_dir)
     return diagnostics.campaigns_without_ads(w.campaign_metadata, w.meta_ads_daily, w.google_ads_daily)
 
 
 def google_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign-days the search export delivered more than once, and how the copies differ."""
     return diagnostics.google_duplicate_groups(_w(spark, tables_dir).google_ads_daily)
 
 
 def meta_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Social rows delivered more than once with identical values in every column."""
     return diagnostics.meta_exact_duplicates(_w(spark, tables_dir).meta_ads_daily)
 
 
 def meta_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Social grains reported in more than one version, with total and latest spend."""
     return diagnostics.meta_restatements(_w(spark, tables_dir).meta_ads_daily)
 
 
 def currency_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Social spend per raw currency code, and whether the code finds a static rate."""
     w = _w(spark, tables_dir)
     return diagnostics.currency_mix(w.meta_ads_daily, w.fx_rates)
 
 
 def campaign_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name a renamed campaign carried on each platform, and the days it was used."""
     w = _w(spark, tables_dir)
     return diagnostics.campaign_name_history(w.meta_ads_daily, w.stg_google_ads)
 
 
 def latest_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaigns whose most recent day carries several names, and the name the dimension picks."""
     w = _w(spark, tables_dir)
     return diagnostics.latest_name_conflicts(w.meta_ads_daily, w.stg_google_ads)
 
 
 def unmapped_dmas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets in the visits feed that the crosswalk does not know, and the visits they carry."""
     w = _w(spark, tables_dir)
     return diagnostics.unmapped_dmas(w.store_visits, w.dma_region_map)
 
 
 def visit_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market, the reporting days missing between its first and last day and the longest gap."""
     return diagnostics.visit_day_gaps(_w(spark, tables_dir).store_visits)
 
 
 def feed_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row, NULL and distinct-value counts for every column of the four feeds, nested fields included."""
     w = _w(spark, tables_dir)
     return diagnostics.feed_null_profile(w.meta_ads_daily, w.google_ads_daily, w.store_visits, w.campaign_metadata)
 
 
 def landing_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between reporting day and extract, per platform, with the cumulative share of rows."""
     w = _w(spark, tables_dir)
     return diagnostics.landing_lag_profile(w.meta_ads_daily, w.google_ads_daily)
 
