@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.llm import host_quality, language_id, license_scan, piece_codec, sharding, similar_documents, source_mix, token_counts
+from adledger.llm import host_quality, language_id, license_scan, piece_codec, repeated_passages, sharding, similar_documents, source_mix, token_counts
 from adledger.sources.readers import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -53,6 +53,12 @@ def match_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_documents.match_similar(documents(spark, tables_dir))
 
 
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that also start elsewhere."""
+    cut = repeated_passages.cut_repeated(documents(spark, tables_dir))
+    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
+
+
 def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, by a model that never sees one document in five (``held_out``)."""
     docs = documents(spark, tables_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
