@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.llm import host_quality, language_id, license_scan, piece_codec, repeated_passages, sharding, similar_documents, source_mix, token_counts
+from adledger.llm import host_quality, language_id, license_scan, piece_codec, repeated_passages, sharding, similar_documents, source_mix, token_counts, version_sketch
 from adledger.sources.readers import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -33,6 +33,11 @@ def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 8) -> Da
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, that of an edited version, and how alike they are."""
+    return version_sketch.fingerprint_versions(documents(spark, tables_dir))
+
+
 def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's exact token count, and whether it passes a context of 4096 tokens."""
     return token_counts.count_tokens(documents(spark, tables_dir), piece_model(tokenizer_dir))
