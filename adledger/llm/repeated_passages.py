@@ -145,7 +145,8 @@ def find_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: s
     spans = slices.groupBy("fragment").applyInArrow(lambda table: matched_passages(table, length, keep == "none"), "id long, begin long, end long")
     by_text = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
     whole = (F.col("copies") > 1) & (F.lit(keep == "none") | (F.col("id") != F.col("first")))
-    return digests.join(firsts, "digest").select("id", whole.alias("whole")).join(by_text, "id", "left")
+    by_id = digests.join(firsts, "digest").groupBy("id").agg(F.bool_or(whole).alias("whole"))
+    return by_id.join(by_text, "id", "left")
 
 
 def cut_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: str = "doc_id", text: str = "text", fragments: int | None = None) -> DataFrame:
@@ -154,7 +155,7 @@ def cut_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: st
     Works on the UTF-8 bytes of whole texts; a null text counts as empty. Texts
     shorter than ``length`` stay as they are. ``kept_text`` leaves out characters
     of which only a part remains; digest and counts are those of the bytes.
-    ``key`` holds whole numbers, one for each row.
+    ``key`` holds whole numbers; rows that repeat one share its outcome.
     """
     found = find_repeated(docs, length, keep, key, text, fragments).toDF("_id", "_whole", "_spans")
 
