@@ -101,23 +101,34 @@ def set_sizes(docs: DataFrame, size: int, fragments: int) -> DataFrame:
                 out[int(ids[at]) % fragments][-1] = np.array(facts, np.int64).tobytes()
                 yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int32(), *[pa.binary()] * 5))], names=["fragment", "holders", "held", "keys", "common", "facts"])
 
-    def count(table: pa.Table) -> pa.Table:
-        def read(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x), kind)
+    def read(table: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
+        return np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x), kind)
+
+    def facts_of(table: pa.Table) -> np.ndarray:
+        return np.concatenate([np.zeros((5, 0), np.int64), *(np.frombuffer(x, np.int64).reshape(5, -1) for x in table.column("facts").to_pylist() if x)], axis=1)
 
-        keys, holders = read("keys", np.uint32), np.repeat(read("holders", np.int64), read("held", np.int32))
-        entries = np.sort(np.append(keys, read("common", np.uint32)))
+    def count(table: pa.Table) -> pa.Table:
+        keys, holders = read(table, "keys", np.uint32), np.repeat(read(table, "holders"), read(table, "held", np.int32))
+        entries = np.sort(np.append(keys, read(table, "common", np.uint32)))
         again = np.unique(entries[1:][entries[1:] == entries[:-1]])
-        hit = np.isin(keys, again, assume_unique=False, kind="sort") if len(again) else np.zeros(len(keys), bool)
-        ids, shared = np.unique(holders[hit], return_counts=True)
-        facts = np.concatenate([np.zeros((5, 0), np.int64), *(np.frombuffer(x, np.int64).reshape(5, -1) for x in table.column("facts").to_pylist() if x)], axis=1)
-        nothing = pa.nulls(len(ids), pa.int64())
-        columns = [pa.concat_arrays([pa.array(f), other]) for f, other in zip(facts, [pa.array(ids), nothing, nothing, nothing, pa.array(shared.astype(np.int64))])]
-        return pa.table(columns, names=["id", "n", "d1", "d2", "shared"])
+        ids, shared = np.unique(holders[np.isin(keys, again, kind="sort")], return_counts=True)
+        facts = facts_of(table)
+        out = [(g, ids[ids % fragments == g].tobytes(), shared[ids % fragments == g].tobytes(), facts[:, facts[0] % fragments == g].tobytes()) for g in range(fragments)]
+        return pa.table([pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int32(), *[pa.binary()] * 3))], names=["part", "ids", "shared", "facts"])
+
+    def total(table: pa.Table) -> pa.Table:
+        facts = facts_of(table)
+        facts = facts[:, np.lexsort((facts[3], facts[2], facts[1], facts[0]))]
+        last = np.append(facts[0, 1:] != facts[0, :-1], True)[: facts.shape[1]]
+        ids = facts[0, last]
+        shared = np.zeros(len(ids), np.int64)
+        for holders, n in ((facts[0], facts[4]), (read(table, "ids"), read(table, "shared"))):
+            np.add.at(shared, np.searchsorted(ids, holders), n)
+        return pa.table([*facts[:4, last], shared], names=["id", "n", "d1", "d2", "shared"])
 
     dealt = docs.mapInArrow(deal, "fragment int, holders binary, held binary, keys binary, common binary, facts binary")
-    counted = dealt.groupBy("fragment").applyInArrow(count, "id long, n long, d1 long, d2 long, shared long")
-    return counted.groupBy("id").agg(F.max("n").alias("n"), F.max("d1").alias("d1"), F.max("d2").alias("d2"), F.sum("shared").alias("shared"))
+    counted = dealt.groupBy("fragment").applyInArrow(count, "part int, ids binary, shared binary, facts binary")
+    return counted.groupBy("part").applyInArrow(total, "id long, n long, d1 long, d2 long, shared long")
 
 
 def shingle_rows(docs: DataFrame, size: int) -> DataFrame:
