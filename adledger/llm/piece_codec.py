@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from adledger.llm.text_arrays import cuts, mix
 from adledger.llm.token_counts import KEPT_PARTS, WORD_MARK, split_safely
 
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 3 << 20
 #: Cells of a block's lattice, few enough for a processor's cache.
 BLOCK_CELLS = 1 << 19
 #: Longer parts without a space are rare; their many steps are left to the library.

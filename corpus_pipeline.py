@@ -46,7 +46,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of every document."""
-    return piece_codec.encode_documents(docs, queries.piece_model())
+    pieces = piece_codec.encode_pieces(F.col("text"), queries.piece_model())
+    return docs.select("doc_id", pieces.alias("pieces")).withColumn("n_pieces", F.size("pieces"))
 
 
 STAGES = [
