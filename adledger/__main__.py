@@ -10,11 +10,14 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from adledger import queries
 from adledger.plans import pipeline
+from adledger.sources.readers import read_table
+from adledger.streaming import incremental
 
 
 def _query_names() -> list[str]:
@@ -35,10 +38,12 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     q.add_argument("--out", help="write the result as Parquet to this folder instead of printing")
     j = sub.add_parser("job", help="run a warehouse job")
-    j.add_argument("name", choices=["load_raw", "seed_lookups", "daily_refresh", "gated_refresh", "full_build"])
+    j.add_argument("name", choices=["load_raw", "seed_lookups", "daily_refresh", "gated_refresh", "full_build", "incremental_daily_refresh"])
     j.add_argument("--landing", required=True, help="folder of the landed feeds")
     j.add_argument("--lookups", help="folder of the rate card and crosswalk (default: the landing folder)")
     j.add_argument("--root", required=True, help="warehouse root folder")
+    j.add_argument("--text", action="store_true", help="the feeds are CSV files, the search feed newline-delimited JSON")
+    j.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="day of an incremental refresh")
     j.add_argument("--master", default=None)
     q.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -61,17 +66,23 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     lookups = args.lookups or args.landing
+    formats = pipeline.TEXT_FORMATS if args.text else None
     try:
         if args.name == "load_raw":
-            report = pipeline.load_raw(spark, args.landing, args.root)
+            report = pipeline.load_raw(spark, args.landing, args.root, formats=formats)
         elif args.name == "seed_lookups":
             report = pipeline.seed_lookups(spark, lookups, args.root)
         elif args.name == "daily_refresh":
-            report = pipeline.daily_refresh(spark, args.landing, args.root)
+            report = pipeline.daily_refresh(spark, args.landing, args.root, formats=formats)
         elif args.name == "gated_refresh":
-            report = pipeline.gated_refresh(spark, args.landing, args.root)
+            report = pipeline.gated_refresh(spark, args.landing, args.root, formats=formats)
+        elif args.name == "incremental_daily_refresh":
+            report = incremental.incremental_daily_refresh(
+                spark, f"{args.landing}/meta_ads_daily", f"{args.landing}/google_ads_daily",
+                read_table(spark, lookups, "campaign_metadata"), read_table(spark, lookups, "fx_rates"), args.root, args.as_of,
+            )
         else:
-            report = pipeline.full_build(spark, args.landing, lookups, args.root)
+            report = pipeline.full_build(spark, args.landing, lookups, args.root, formats)
     except pipeline.quality.QualityGateError as failure:
         print(f"FAILED: {failure}", file=sys.stderr)
         return 1

@@ -66,6 +66,20 @@ def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_col(numerator).cast(T.DoubleType()), _col(denominator).cast(T.DoubleType()))
 
 
+def round_ratio(numerator: Column | str, denominator: Column | str, scale: int) -> Column:
+    """The ratio of two amounts, exactly rounded half away from zero to ``scale`` places.
+
+    Both are taken in millionths, as whole numbers, so that 2.01 / 2 is a tie and
+    gives 1.01. A zero or NULL denominator gives NULL.
+    """
+    whole = T.DecimalType(38, 0)
+    n, d = ((F.abs(_col(c).cast(MONEY)) * 1_000_000).cast(T.DecimalType(24, 0)) for c in (numerator, denominator))
+    twice, over = (n * (2 * 10**scale) + d).cast(whole), F.nullif((d * 2).cast(whole), F.lit(0).cast(whole))
+    units = ((twice - twice % over) / over).cast(T.DoubleType())
+    sign = F.signum(_col(numerator).cast(T.DoubleType())) * F.signum(_col(denominator).cast(T.DoubleType()))
+    return sign * units / float(10**scale) + F.lit(0.0)
+
+
 def micros_to_units(c: Column | str) -> Column:
     """Millionths of a unit as an exact decimal number of units."""
     return _col(c).cast(T.DecimalType(20, 0)) * F.lit(_ONE_MILLIONTH)

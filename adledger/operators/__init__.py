@@ -3,13 +3,11 @@
 from adledger.operators.grouping import Order, first_per_group
 from adledger.operators.joins import (
     asof_daily_rate,
-    broadcast_if_small,
     fan_out_regions,
     find_orphans,
     lookup_rate,
 )
 from adledger.operators.relational import (
-    cast_rename,
     classify,
     enrich_left,
     fill_measures,
@@ -25,7 +23,6 @@ from adledger.operators.windows import previous_in_sequence, trailing_mean
 
 __all__ = [
     "Order",
-    "cast_rename",
     "classify",
     "enrich_left",
     "fill_measures",
@@ -37,7 +34,6 @@ __all__ = [
     "sum_to_grain",
     "union_sources",
     "asof_daily_rate",
-    "broadcast_if_small",
     "fan_out_regions",
     "find_orphans",
     "first_per_group",

@@ -1,12 +1,8 @@
 """Join operators: rate lookups, the regional fan-out and orphan detection.
 
-Only lookups whose size is checked are broadcast explicitly: the static rate
-card and the daily rate calendar, which grow with currencies and days, not
-with ad volume, pass through ``broadcast_if_small`` (a bounded row count, with
-a shuffle join beyond it). Joins against tables that grow with the data (the
-campaign dimension, the market crosswalk) carry no hint: adaptive execution
-measures the shuffled side at run time and switches to a broadcast join only
-when it is small.
+No join carries a hint: Spark broadcasts a side whose size is under its byte
+threshold, as the rate tables are, and adaptive execution measures the others
+at run time and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -18,22 +14,6 @@ from pyspark.sql.window import Window
 from adledger.functions.money import RATE
 
 
-# Largest lookup broadcast to every task; beyond it joins shuffle instead.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever
-    the table's size; a larger table is returned unmarked and joined with a
-    shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def lookup_rate(
     df: DataFrame,
     rates: DataFrame,
@@ -49,12 +29,7 @@ def lookup_rate(
     The rate card has one row per currency, so the join never multiplies rows.
     With ``matched``, a boolean column of that name tells whether a rate was found.
     """
-    card = broadcast_if_small(
-        rates.select(
-            F.col(rate_currency).alias("_rate_currency"),
-            F.col(rate_value).cast(RATE).alias("_rate_value"),
-        )
-    )
+    card = rates.select(F.col(rate_currency).alias("_rate_currency"), F.col(rate_value).cast(RATE).alias("_rate_value"))
     joined = df.join(card, F.col(currency) == F.col("_rate_currency"), "left")
     if matched:
         joined = joined.withColumn(matched, F.col("_rate_currency").isNotNull())
@@ -85,17 +60,9 @@ def asof_daily_rate(
     ).dropDuplicates(["_c", "_d"])
     by_currency = Window.partitionBy("_c").orderBy("_d")
     spans = rates.withColumn("_next", F.lead("_d").over(by_currency))
-    dense = broadcast_if_small(
-        spans.where(F.col("_next").isNotNull())
-        .select(
-            "_c",
-            "_r",
-            F.explode(F.sequence(F.col("_d"), F.date_sub(F.col("_next"), 1))).alias("_day"),
-        )
-    )
-    last = broadcast_if_small(
-        spans.where(F.col("_next").isNull()).select(F.col("_c").alias("_lc"), F.col("_d").alias("_ld"), F.col("_r").alias("_lr"))
-    )
+    days = F.explode(F.sequence(F.col("_d"), F.date_sub(F.col("_next"), 1))).alias("_day")
+    dense = spans.where(F.col("_next").isNotNull()).select("_c", "_r", days)
+    last = spans.where(F.col("_next").isNull()).select(F.col("_c").alias("_lc"), F.col("_d").alias("_ld"), F.col("_r").alias("_lr"))
     joined = df.join(dense, (F.col(currency) == F.col("_c")) & (F.col(day) == F.col("_day")), "left").join(
         last, (F.col(currency) == F.col("_lc")) & (F.col(day) >= F.col("_ld")), "left"
     )

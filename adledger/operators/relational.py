@@ -24,19 +24,6 @@ def flatten_struct(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     return df.select([F.col(path).alias(name) for name, path in paths.items()])
 
 
-def cast_rename(df: DataFrame, spec: Mapping[str, tuple[str, T.DataType | str | None]]) -> DataFrame:
-    """Select, rename and cast to a target schema: ``{output: (input, type or None)}``.
-
-    Casts are plain casts: under ANSI mode a value that does not fit raises
-    instead of becoming NULL.
-    """
-    cols = []
-    for name, (source, dtype) in spec.items():
-        col = F.col(source)
-        cols.append((col.cast(dtype) if dtype is not None else col).alias(name))
-    return df.select(cols)
-
-
 def normalize_code(c: Column | str, default: str | None = None) -> Column:
     """Upper-case a code without trimming; NULL becomes ``default`` when one is given."""
     upper = F.upper(F.col(c) if isinstance(c, str) else c)

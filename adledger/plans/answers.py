@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from adledger.functions.calendar import month_start, week_start
-from adledger.functions.money import MONEY, exact_quantity, round_half_away, round_money, safe_divide
+from adledger.functions.money import MONEY, exact_quantity, round_half_away, round_ratio, round_money, safe_divide
 from adledger.operators.joins import fan_out_regions
 from adledger.operators.relational import classify, join_on_grain, ratio_of_sums, restrict_to_periods
 from adledger.operators.windows import previous_in_sequence
@@ -41,7 +41,7 @@ def _blended_cpa(mart: DataFrame, keys: list[str]) -> DataFrame:
         *keys,
         round_money("_spend").alias("total_spend_usd"),
         round_money("_conv").alias("total_conversions"),
-        round_half_away(safe_divide("_spend", "_conv"), 2).alias("blended_cpa_usd"),
+        round_ratio("_spend", "_conv", 2).alias("blended_cpa_usd"),
     )
 
 
@@ -284,7 +284,7 @@ def q3_spend_vs_store_visits(mart: DataFrame, visits_fact: DataFrame, dma_region
         "week_start",
         round_money("_spend").alias("weekly_spend_usd"),
         "weekly_visits",
-        round_half_away(safe_divide("_spend", "weekly_visits"), 2).alias("spend_per_visit_usd"),
+        round_ratio("_spend", "weekly_visits", 2).alias("spend_per_visit_usd"),
     ).orderBy("region", "week_start")
 
 
@@ -296,7 +296,8 @@ def spend_visit_correlation(mart: DataFrame, visits_fact: DataFrame, dma_region_
     deviation gives NULL rather than an error).
     """
     rows = region_week_spend_and_visits(mart, visits_fact, dma_region_map).where(F.col("weekly_visits").isNotNull())
-    x, y = _as_double("_spend"), F.col("weekly_visits").cast(T.DoubleType())
+    x = _as_double("_spend")
+    y = F.when(x.isNotNull(), F.col("weekly_visits").cast(T.DoubleType()))  # both series hold the same weeks
     r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
     return rows.groupBy("region").agg(F.count("*").alias("weeks"), r.alias("pearson_r"))
 
@@ -316,7 +317,7 @@ def spend_vs_visits_by_window(mart: DataFrame, visits_fact: DataFrame, dma_regio
         "attribution_window_days",
         round_money("_spend").alias("weekly_spend_usd"),
         "weekly_visits",
-        round_half_away(safe_divide("_spend", "weekly_visits"), 2).alias("spend_per_visit_usd"),
+        round_ratio("_spend", "weekly_visits", 2).alias("spend_per_visit_usd"),
     )
 
 
@@ -369,7 +370,7 @@ def q4_budget_overspend_flags(fact: DataFrame, dim: DataFrame) -> DataFrame:
         "budget_usd",
         round_money("_total").alias("total_spend_usd"),
         round_money(F.col("_total") - budget).alias("spend_over_budget_usd"),
-        round_half_away(safe_divide(F.col("_total") * F.lit(100), F.col("budget_usd")), 1).alias("pct_of_budget"),
+        round_ratio(F.col("_total") * F.lit(100), F.col("budget_usd"), 1).alias("pct_of_budget"),
         "budget_status",
     )
     return out.orderBy(_status_order(), F.col("spend_over_budget_usd").desc_nulls_last(), F.col("campaign_id").asc_nulls_last())
@@ -705,3 +706,23 @@ def budget_pacing(fact: DataFrame, dim: DataFrame, as_of=None, tolerance: float
         F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
     )
     return out.drop("_copy")
+
+
+def visits_by_window_normalized(visits_fact: DataFrame, shares: DataFrame, window_days: int = 28) -> DataFrame:
+    """Weekly visits per region as they would be in one attribution window.
+
+    A market's visits are scaled by its share for ``window_days`` over its share
+    for the row's own window. Rows without a window or with a missing or zero
+    share can't be scaled and are counted apart.
+    """
+    known = shares.where(F.col("visit_share") != 0).dropDuplicates(["dma_code", "attribution_window_days"])
+    own = known.withColumnRenamed("visit_share", "_own")
+    target = known.where(F.col("attribution_window_days") == window_days).select("dma_code", F.col("visit_share").alias("_target"))
+    rows = visits_fact.where(F.col("region").isNotNull()).join(own, ["dma_code", "attribution_window_days"], "left").join(target, "dma_code", "left")
+    visits = F.coalesce("attributed_visits", F.lit(0))
+    scaled = F.when(F.col("attribution_window_days") == window_days, visits.cast("double")).otherwise(visits * F.col("_target") / F.col("_own"))
+    return rows.groupBy("region", week_start("date_day").alias("week_start")).agg(
+        F.sum(visits).alias("reported_visits"),
+        F.coalesce(F.sum(scaled), F.lit(0.0)).alias("normalized_visits"),
+        F.coalesce(F.sum(F.when(scaled.isNull(), visits)), F.lit(0)).alias("unscaled_visits"),
+    )

@@ -158,38 +158,22 @@ def visit_day_gaps(raw_visits: DataFrame) -> DataFrame:
     return out.select("dma_code", "first_day", "last_day", "days_present", missing.alias("missing_days"), "longest_gap")
 
 
-def _as_text(df: DataFrame, path: str):
-    """An injective text rendering of a column's values (NULL stays NULL).
-
-    Structs render as JSON; floating values are normalised first so that -0.0
-    and 0.0 count as one value, as they do in Spark's own grouping.
-    """
-    dtype = df.select(F.col(path)).schema[0].dataType
-    col = F.col(path)
-    if isinstance(dtype, T.StructType):
-        return F.when(col.isNotNull(), F.to_json(F.struct(col.alias("v"))))
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return (col + F.lit(0.0)).cast("string")
-    return col.cast("string")
-
-
 def _profile(df: DataFrame, table: str, columns: list[tuple[str, str]]) -> DataFrame:
     """Row, NULL and distinct counts of each (label, column path).
 
-    One single-column projection per column, stacked and grouped by column:
-    each branch reads only its own column, and the distinct count is combined
-    map-side per (column, value) before the shuffle.
+    Each column is read on its own and reduced to a count for each value,
+    map-side first; the three figures follow from these counts.
     """
-    stacked = None
+    profiles = None
     for label, path in columns:
-        part = df.select(F.lit(label).alias("column"), _as_text(df, path).alias("value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    counts = stacked.groupBy("column").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.countDistinct("value").alias("distinct_values"),
-    )
-    return counts.select(F.lit(table).alias("table"), "column", "rows", "nulls", "distinct_values")
+        values = df.groupBy(F.col(path).alias("value")).agg(F.count("*").alias("n"))
+        figures = values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+        ).select(F.lit(table).alias("table"), F.lit(label).alias("column"), "rows", "nulls", "distinct_values")
+        profiles = figures if profiles is None else profiles.unionByName(figures)
+    return profiles
 
 
 def feed_null_profile(raw_meta: DataFrame, raw_google: DataFrame, raw_visits: DataFrame, raw_metadata: DataFrame) -> DataFrame:

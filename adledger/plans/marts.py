@@ -60,13 +60,14 @@ def latest_campaign_names(*name_pools: DataFrame) -> DataFrame:
     """Each campaign's most recent name over all pools of (campaign_id, date_day, campaign_name_raw).
 
     The latest reporting day wins (NULL days lose); on that day the smallest
-    name in byte order wins, NULL last. One aggregate over the pooled rows,
-    combined map-side, so a very active campaign costs no more than a small one.
+    name in byte order wins, NULL last. The ad rows are first reduced to the
+    latest day of each name, map-side, and only these few rows are ordered.
     """
     pool = name_pools[0]
     for other in name_pools[1:]:
         pool = pool.unionByName(other)
     pool = pool.where(F.col("campaign_id").isNotNull())
+    pool = pool.groupBy("campaign_id", "campaign_name_raw").agg(F.max("date_day").alias("date_day"))
     order = [Order("date_day", descending=True), Order("campaign_name_raw")]
     latest = first_per_group(pool, ["campaign_id"], order, ["campaign_id", "campaign_name_raw"])
     return latest.withColumnRenamed("campaign_name_raw", "campaign_name")
@@ -139,3 +140,10 @@ def mart_campaign_performance(fact: DataFrame, dim: DataFrame) -> DataFrame:
     wide = enrich_left(fact, dim, "campaign_id")
     wide = wide.withColumn("month_start", month_start("date_day")).withColumn("week_start", week_start("date_day"))
     return wide.select(MART_CAMPAIGN_PERFORMANCE_COLUMNS)
+
+
+def fact_with_all_versions(latest_fact: DataFrame, fact: DataFrame) -> DataFrame:
+    """``latest_fact`` with the spend that ``fact`` has for the same day, platform and campaign."""
+    total = fact.select(*(F.col(c).alias(f"_{c}") for c in FACT_GRAIN), F.col("spend_usd").alias("all_versions_spend_usd"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FACT_GRAIN]
+    return latest_fact.join(total, same).select(*FCT_AD_PERFORMANCE_DAILY_COLUMNS, "all_versions_spend_usd")

@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.plans import answers, quality
-from adledger.plans.marts import FACT_GRAIN, mart_campaign_performance
+from adledger.plans.marts import FACT_GRAIN, MART_CAMPAIGN_PERFORMANCE_COLUMNS, mart_campaign_performance
 from adledger.plans.model import Warehouse
 from adledger.schemas import FEEDS, LOOKUPS
-from adledger.sources.readers import flatten_search_feed, load_csv, load_ndjson, read_table
+from adledger.sources.readers import flatten_search_feed, load_csv, load_ndjson, load_parquet, path_exists, read_table
+from adledger.session import materialize
 from adledger.sources.sinks import overwrite_table, publish_view, write_partitioned
 
 RAW_TABLES = ["meta_ads_daily", "google_ads_daily_nested", "google_ads_daily", "store_visits", "campaign_metadata"]
@@ -39,6 +40,9 @@ ANSWERS = [
     "q4_budget_overspend_flags",
 ]
 
+#: Formats in which the platforms deliver the feeds.
+TEXT_FORMATS = {"meta_ads_daily": "csv", "store_visits": "csv", "campaign_metadata": "csv", "google_ads_daily": "json"}
+
 REPORT_SCHEMA = "table string, rows bigint"
 
 
@@ -84,7 +88,7 @@ def read_feed(spark: SparkSession, landing: str, name: str, fmt: str = "parquet"
     """One landed feed with its declared schema; CSV and JSON are parsed strictly."""
     schema = FEEDS[name]
     if fmt == "parquet":
-        return read_table(spark, landing, name, schema)
+        return load_parquet(spark, landing, name, schema)
     if fmt == "csv":
         return load_csv(spark, f"{landing}/{name}.csv", schema)
     if fmt == "json":
@@ -106,6 +110,7 @@ def load_raw(spark: SparkSession, landing: str, root: str, formats: dict[str, st
     nested = read_feed(spark, landing, "google_ads_daily", formats.get("google_ads_daily", "parquet"))
     overwrite_table(nested, layout.raw("google_ads_daily_nested"))
     overwrite_table(flatten_search_feed(spark.read.parquet(layout.raw("google_ads_daily_nested"))), layout.raw("google_ads_daily"))
+    register_source_views(spark, root)
     return _report(spark, [(t, _count(spark, layout.raw(t))) for t in RAW_TABLES])
 
 
@@ -171,10 +176,9 @@ def publish(spark: SparkSession, root: str, version: str) -> None:
 def published_version(spark: SparkSession, root: str) -> str | None:
     """The latest published version, or None before the first publication."""
     log = Layout(root).publication_log
-    try:
-        latest = spark.read.parquet(log).orderBy(F.col("published_at").desc(), F.col("version").desc()).first()
-    except Exception:  # no publication yet
+    if not path_exists(spark, log):
         return None
+    latest = spark.read.parquet(log).orderBy(F.col("published_at").desc(), F.col("version").desc()).first()
     return latest["version"] if latest else None
 
 
@@ -183,6 +187,11 @@ def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     version = published_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no published marts under {root}")
+    return stored_marts(spark, root, version)
+
+
+def stored_marts(spark: SparkSession, root: str, version: str) -> dict[str, DataFrame]:
+    """The marts of one build by name, published or not."""
     layout = Layout(root)
     return {t: spark.read.parquet(layout.marts(version, t)) for t in MART_TABLES}
 
@@ -190,37 +199,43 @@ def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 STAGING_VIEWS = ("stg_meta_ads", "stg_google_ads", "stg_store_visits", "stg_campaign_metadata")
 
 
-def register_views(spark: SparkSession, root: str) -> list[str]:
-    """Expose the layers to SQL users: ``raw_*``, ``staging_*`` and ``marts_*`` views.
+def register_source_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the loaded layers to SQL users: ``raw_*`` and, with the lookups there, ``staging_*`` views.
 
-    Raw views are SQL over the table folders, so every query lists the
-    current files; staging, mart and answer views are rebuilt here and
-    re-registered on every publication, so they always reflect the latest
-    load and the published marts.
+    Every load calls this, since it replaces the files behind the views.
     """
-    layout = Layout(root)
+    layout, lookups = Layout(root), ["fx_rates", "dma_region_map"]
+    seeded = all(path_exists(spark, layout.raw(name)) for name in lookups)
     views = []
-    for name in [*RAW_TABLES, "fx_rates", "dma_region_map"]:
+    for name in [*RAW_TABLES, *(lookups if seeded else [])]:
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW raw_{name} AS SELECT * FROM parquet.`{layout.raw(name)}`")
         views.append(f"raw_{name}")
-    w = raw_warehouse(spark, root)
-    for name in STAGING_VIEWS:
-        views.append(publish_view(getattr(w, name), "staging", name))
-    m = published_marts(spark, root)
-    fact, dim, visits, wide = (
-        m["fct_ad_performance_daily"],
-        m["dim_campaign"],
-        m["fct_store_visits_daily"],
-        m["mart_campaign_performance"],
-    )
-    views += [publish_view(df, "marts", name) for name, df in m.items()]
-    views.append(publish_view(answers.q1_blended_cpa_by_brand_month(wide), "marts", ANSWERS[0]))
-    views.append(publish_view(answers.q2_top10_wow_spend_growth(wide), "marts", ANSWERS[1]))
-    views.append(publish_view(answers.q3_spend_vs_store_visits(wide, visits, w.dma_region_map), "marts", ANSWERS[2]))
-    views.append(publish_view(answers.q4_budget_overspend_flags(fact, dim), "marts", ANSWERS[3]))
+    if seeded:
+        w = raw_warehouse(spark, root)
+        views += [publish_view(getattr(w, name), "staging", name) for name in STAGING_VIEWS]
     return views
 
 
+def business_answers(spark: SparkSession, root: str, marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four answers over a set of marts, by name."""
+    wide = marts["mart_campaign_performance"]
+    regions = raw_warehouse(spark, root).dma_region_map
+    frames = [
+        answers.q1_blended_cpa_by_brand_month(wide),
+        answers.q2_top10_wow_spend_growth(wide),
+        answers.q3_spend_vs_store_visits(wide, marts["fct_store_visits_daily"], regions),
+        answers.q4_budget_overspend_flags(marts["fct_ad_performance_daily"], marts["dim_campaign"]),
+    ]
+    return dict(zip(ANSWERS, frames))
+
+
+def register_views(spark: SparkSession, root: str, version: str | None = None) -> list[str]:
+    """Expose all layers to SQL users; ``marts_*`` views show ``version``, by default the published one."""
+    marts = stored_marts(spark, root, version) if version else published_marts(spark, root)
+    frames = marts | business_answers(spark, root, marts)
+    return register_source_views(spark, root) + [publish_view(df, "marts", name) for name, df in frames.items()]
+
+
 def check_marts(spark: SparkSession, root: str, version: str, checks: Sequence[str] | None = None) -> DataFrame:
     """Run the data-quality checks on the marts of ``version`` and store the report."""
     layout = Layout(root)
@@ -237,9 +252,9 @@ def check_marts(spark: SparkSession, root: str, version: str, checks: Sequence[s
 # --------------------------------------------------------------------------
 
 
-def daily_refresh(spark: SparkSession, landing: str, root: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, landing: str, root: str, formats: dict[str, str] | None = None) -> DataFrame:
     """Plain daily route: load the raw extracts, rebuild and publish the marts; no checks."""
-    loaded = load_raw(spark, landing, root).collect()
+    loaded = load_raw(spark, landing, root, formats).collect()
     version = new_version()
     built = build_marts(spark, root, version).collect()
     publish(spark, root, version)
@@ -256,14 +271,14 @@ class GatedRefreshFailed(quality.QualityGateError):
 
 
 def gated_refresh(
-    spark: SparkSession, landing: str, root: str, checks: Sequence[str] | None = None
+    spark: SparkSession, landing: str, root: str, checks: Sequence[str] | None = None, formats: dict[str, str] | None = None
 ) -> DataFrame:
     """Load, build beside the published marts, check, and publish only if every check passes.
 
     Returns the stored check report. Raises ``GatedRefreshFailed`` (after the
     report is stored) when a check fails; the published marts are untouched.
     """
-    load_raw(spark, landing, root).collect()
+    load_raw(spark, landing, root, formats).collect()
     version = new_version()
     build_marts(spark, root, version).collect()
     report = check_marts(spark, root, version, checks)
@@ -276,7 +291,8 @@ def gated_refresh(
 
 
 def run_pipeline(
-    spark: SparkSession, landing: str, root: str, checks: Sequence[str] | None = None, gate: bool = True
+    spark: SparkSession, landing: str, root: str, checks: Sequence[str] | None = None, gate: bool = True,
+    formats: dict[str, str] | None = None,
 ) -> DataFrame:
     """The daily job: load, build beside the published marts, check, publish.
 
@@ -286,8 +302,8 @@ def run_pipeline(
     of the load and build is returned.
     """
     if gate:
-        return gated_refresh(spark, landing, root, checks)
-    return daily_refresh(spark, landing, root)
+        return gated_refresh(spark, landing, root, checks, formats)
+    return daily_refresh(spark, landing, root, formats)
 
 
 class BuildFailed(quality.QualityGateError):
@@ -299,27 +315,43 @@ class BuildFailed(quality.QualityGateError):
         self.report = report
 
 
-def full_build(spark: SparkSession, landing: str, lookups: str, root: str) -> DataFrame:
+def full_build(spark: SparkSession, landing: str, lookups: str, root: str, formats: dict[str, str] | None = None) -> DataFrame:
     """First deployment: layers, lookups, raw load, staging views, marts, answers, checks.
 
-    Returns one row per object created, (layer, name, rows). The checks run
-    after the build; when one fails ``BuildFailed`` is raised carrying that
-    report and the check results.
+    Returns one row per object created, (layer, name, rows). The marts are
+    published only if every check passes; otherwise ``BuildFailed`` is raised with
+    that report and the check results, and marts published before stay. Where none
+    were, the views show the new build, so that its faults can be looked into.
     """
     seeded = seed_lookups(spark, lookups, root).collect()
-    loaded = load_raw(spark, landing, root).collect()
+    loaded = load_raw(spark, landing, root, formats).collect()
     version = new_version()
     built = build_marts(spark, root, version).collect()
-    publish(spark, root, version)
+    found = business_answers(spark, root, stored_marts(spark, root, version))
     rows = [("raw", r["table"], r["rows"]) for r in seeded + loaded]
     rows += [("staging", name, spark.table(f"staging_{name}").count()) for name in STAGING_VIEWS]
     rows += [("marts", r["table"], r["rows"]) for r in built]
-    rows += [("marts", name, spark.table(f"marts_{name}").count()) for name in ANSWERS]
+    rows += [("marts", name, answer.count()) for name, answer in found.items()]
     objects = spark.createDataFrame(rows, "layer string, name string, rows bigint")
     report = check_marts(spark, root, version)
     try:
         quality.enforce(report)
     except quality.QualityGateError as failure:
+        if published_version(spark, root) is None:
+            register_views(spark, root, version)
         raise BuildFailed(failure.failed, objects, report) from None
+    publish(spark, root, version)
     return objects
 
+
+def run_quality_gate(spark: SparkSession, tables: str, report_path: str, checks: Sequence[str] | None = None) -> DataFrame:
+    """Check the marts computed from ``tables``, store the report, and raise ``QualityGateError`` if a check failed.
+
+    The fact feeds four checks, so it is computed once and stored.
+    """
+    w = Warehouse(spark, tables)
+    fact = materialize(w.fct_ad_performance_daily.select("ad_performance_sk", "date_day", "platform", "campaign_id", "spend_usd"))
+    overwrite_table(quality.quality_report(fact, w.dim_campaign, w.stg_google_ads, checks).coalesce(1), report_path)
+    report = spark.read.parquet(report_path)
+    quality.enforce(report)
+    return report

@@ -6,10 +6,11 @@ exports are reduced to one row per campaign and day) and is never stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adledger.functions.calendar import extract_date
 from adledger.functions.money import exact_money, micros_to_units, round_money
 from adledger.operators.grouping import Order, first_per_group
 from adledger.operators.joins import asof_daily_rate, lookup_rate
@@ -178,3 +179,15 @@ def stg_campaign_metadata(raw: DataFrame) -> DataFrame:
         "campaign_end_date",
         "budget_usd",
     )
+
+
+def latest_versions(raw_meta: DataFrame) -> DataFrame:
+    """Social rows of the latest extract day of each grain; identical rows of that day count once.
+
+    A grain is a day, campaign, ad set, ad, objective (in any case) and placement.
+    Both steps work on rows dealt by grain, so the feed is shuffled once.
+    """
+    grain = ["date", "campaign_id", "adset_id", "ad_id", "_objective", "placement"]
+    versions = raw_meta.withColumn("_objective", F.upper("objective")).withColumn("_extracted", extract_date("timestamp_pst"))
+    latest = versions.withColumn("_latest", F.max("_extracted").over(Window.partitionBy(*grain)))
+    return latest.where(F.col("_extracted") == F.col("_latest")).distinct().select(raw_meta.columns)

@@ -1,8 +1,8 @@
 """Runnable queries: one function per warehouse model, answer and report.
 
 Each takes a Spark session and the folder holding the raw feeds and lookups
-(one Parquet table per name) and returns a lazy DataFrame; nothing is
-collected. Jobs that write tables are in ``adledger.plans.pipeline`` and
+(one Parquet table per name) and returns a DataFrame. Most are lazy; the
+growth answers, the gate and budget pacing run jobs while they are built. Jobs that write tables are in ``adledger.plans.pipeline`` and
 ``adledger.streaming``.
 """
 
@@ -12,9 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.plans import answers, diagnostics, pipeline, quality
+from adledger.plans import answers, diagnostics, marts, pipeline, quality, staging
 from adledger.plans.model import Warehouse
-from adledger.session import materialize, new_work_dir
+from adledger.session import new_work_dir
+from adledger.sources.readers import read_table
 from adledger.streaming import incremental
 
 
@@ -63,6 +64,19 @@ def fct_ad_performance_daily_fx(spark: SparkSession, tables_dir: str) -> DataFra
     return _w(spark, tables_dir).fct_ad_performance_daily_fx
 
 
+def meta_latest_version_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily ad fact from only the latest restatement of each social grain, beside the spend of all versions."""
+    w = _w(spark, tables_dir)
+    latest = staging.stg_meta_ads(staging.latest_versions(w.meta_ads_daily), w.fx_rates)
+    return marts.fact_with_all_versions(marts.fct_ad_performance_daily(latest, w.stg_google_ads), w.fct_ad_performance_daily)
+
+
+def visits_by_window_normalized(spark: SparkSession, tables_dir: str, window_days: int = 28) -> DataFrame:
+    """Weekly store visits per region with every market rescaled to one attribution window."""
+    shares = read_table(spark, tables_dir, "visit_window_shares")
+    return answers.visits_by_window_normalized(_w(spark, tables_dir).fct_store_visits_daily, shares, window_days)
+
+
 def fct_store_visits_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store visits with the crosswalk region; unmapped or NULL markets keep a NULL region."""
     return _w(spark, tables_dir).fct_store_visits_daily
@@ -254,14 +268,12 @@ def check_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, tables_dir: str, checks: list[str] | None = None) -> DataFrame:
-    """The report of the gate; ``quality.enforce`` on it raises when a check fails.
-
-    The fact feeds four checks, so it is computed once and stored in the
-    checkpoint folder rather than rebuilt from the feeds for each.
-    """
-    w = _w(spark, tables_dir)
-    fact = materialize(w.fct_ad_performance_daily.select("ad_performance_sk", "date_day", "platform", "campaign_id", "spend_usd"))
-    return quality.quality_report(fact, w.dim_campaign, w.stg_google_ads, checks)
+    """The stored report of the gate job, whether or not the job failed on it."""
+    path = f"{new_work_dir(spark, 'quality-gate')}/report"
+    try:
+        return pipeline.run_quality_gate(spark, tables_dir, path, checks)
+    except quality.QualityGateError:
+        return spark.read.parquet(path)
 
 
 def check_row_count_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:

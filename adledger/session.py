@@ -64,14 +64,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse jobs")
-        configured = tempfile.mkdtemp(prefix="adledger-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    in_use = spark.sparkContext.getCheckpointDir()
+    if not in_use:
+        if not configured:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse jobs")
+            configured = tempfile.mkdtemp(prefix="adledger-")
+        spark.sparkContext.setCheckpointDir(configured)
+    return (configured or in_use).rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -8,43 +8,71 @@ load instead of becoming NULL.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.operators.relational import flatten_struct
 from adledger.schemas import ALL_TABLES
 
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that Spark would read it from."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet`` or ``name/``."""
     single = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(single):
-        return single
-    return f"{root.rstrip('/')}/{name}"
+    return single if path_exists(spark, single) else f"{root.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read Parquet table ``name`` under ``root`` with its declared schema."""
     schema = schema or ALL_TABLES.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(spark, root, name))
+
+
+def load_parquet(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """``read_table`` for a load: a declared column that the files lack is an error, as it would read as NULL."""
+    missing = set(schema.fieldNames()) - set(spark.read.parquet(table_path(spark, root, name)).columns)
+    if missing:
+        raise ValueError(f"{name} lacks the declared columns {sorted(missing)}")
+    return read_table(spark, root, name, schema)
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV with one header row, bound to ``schema`` by position, strict parsing."""
-    return spark.read.schema(schema).csv(path, header=True, mode="FAILFAST", escape='"')
+    """CSV with one header row naming the columns of ``schema`` in order, strict parsing.
 
+    An empty field is NULL, a quoted empty one is empty text. Quoted fields may
+    hold commas, doubled quotes and line breaks.
+    """
+    return spark.read.schema(schema).csv(
+        path, header=True, enforceSchema=False, mode="FAILFAST", multiLine=True, escape='"', nullValue="\0", timestampFormat=TIMESTAMPS
+    )
 
-def load_ndjson(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Newline-delimited JSON, with ``schema`` when given, strict parsing."""
-    reader = spark.read.option("mode", "FAILFAST")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+
+def _numbers_as_text(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _numbers_as_text(f.dataType)) for f in kind])
+    return T.StringType() if isinstance(kind, T.LongType) else kind
+
+
+def load_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Newline-delimited JSON, strict parsing; whole numbers may stand in quotes.
+
+    A top-level column that no object has is an error.
+    """
+    read = spark.read.schema(_numbers_as_text(schema)).json(path, mode="FAILFAST", timestampFormat=TIMESTAMPS)
+    filled = read.agg(F.count("*").alias("rows"), *(F.count(c).alias(f"n_{c}") for c in schema.fieldNames())).first()
+    missing = [c for c in schema.fieldNames() if filled["rows"] and not filled[f"n_{c}"]]
+    if missing:
+        raise ValueError(f"{path} lacks the declared columns {missing}")
+    return read.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def flatten_search_feed(nested: DataFrame) -> DataFrame:
@@ -68,8 +96,3 @@ def flatten_search_feed(nested: DataFrame) -> DataFrame:
             "conversions_value_micros": "metrics.conversions_value_micros",
         },
     )
-
-
-def seed_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A small lookup built from literal rows (a rate card, a crosswalk)."""
-    return spark.createDataFrame(rows, schema)

@@ -25,6 +25,7 @@ from adledger.functions.calendar import extract_date
 from adledger.plans import marts, staging
 from adledger.plans.marts import FACT_GRAIN, FCT_AD_PERFORMANCE_DAILY_COLUMNS
 from adledger.schemas import GOOGLE_ADS_DAILY, META_ADS_DAILY
+from adledger.sources.readers import path_exists
 from adledger.sources.sinks import overwrite_table, write_partitioned
 
 DEFAULT_AS_OF = dt.date(2026, 7, 3)
@@ -89,10 +90,9 @@ def _landed_window(raw: DataFrame, ts: str, first_day, as_of: dt.date, lookback:
 
 def _fact_days(spark: SparkSession, target: str, first_day, as_of: dt.date) -> set[dt.date]:
     """Days of the window that the fact table at ``target`` currently holds (bounded by the window)."""
-    try:
-        existing = spark.read.parquet(target).select("date_day").distinct()
-    except Exception:  # the table does not exist yet
+    if not path_exists(spark, target):
         return set()
+    existing = spark.read.parquet(target).select("date_day").distinct()
     existing = existing.where(F.col("date_day") < F.lit(as_of))
     if first_day is not None:
         existing = existing.where(F.col("date_day") >= F.lit(first_day))

@@ -98,15 +98,3 @@ def test_scalar_functions(spark):
     assert out[0]["q"] is None and out[1]["q"] == -0.625
     assert out[1]["r"] == -2.5 and out[0]["w"] == dt.date(2026, 6, 8)
     assert out[1]["k"] is None and len(out[0]["k"]) == 32
-
-
-def test_broadcast_if_small_checks_the_size(spark):
-    from adledger.operators.joins import broadcast_if_small
-
-    small = spark.range(10)
-    big = spark.range(50)
-    fact = spark.range(1000).withColumnRenamed("id", "k")
-    hinted = fact.join(broadcast_if_small(small, max_rows=20), fact.k == small.id)
-    plain = fact.join(broadcast_if_small(big, max_rows=20), fact.k == big.id)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
