@@ -45,7 +45,7 @@ def codewords(n: int, seed: int = 11) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``weights``: log-odds by trigram bucket and code position; ``codes``: a codeword for each language."""
+    """``weights``: log-odds by code position and trigram bucket; ``codes``: a codeword for each language."""
 
     languages: list[str]
     codes: np.ndarray
@@ -55,9 +55,10 @@ class LanguageModel:
     def decide(self, texts: Texts) -> dict[str, np.ndarray]:
         """Index of the best language of every text, its share of the odds, and its lead over the next."""
         buckets, first = trigrams(texts)
-        sums = np.zeros((len(buckets) + 1, self.weights.shape[1]))
-        np.cumsum(self.weights[buckets], axis=0, out=sums[1:])
-        margins = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
+        margins, sums = np.zeros((len(texts), len(self.weights))), np.zeros(len(buckets) + 1)
+        for position, odds in enumerate(self.weights):
+            np.cumsum(odds[buckets], out=sums[1:])
+            margins[:, position] = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)
         losses = np.stack([np.logaddexp(0, -self.sharpness * margins * code).sum(axis=1) for code in self.codes], axis=1)
         odds = np.exp(losses.min(axis=1, keepdims=True) - losses)
         odds /= odds.sum(axis=1, keepdims=True)
@@ -92,13 +93,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     counts = rows.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
     if not languages:
-        return LanguageModel([], np.ones((0, 0)), np.zeros((BUCKETS, 0)))
+        return LanguageModel([], np.ones((0, 0)), np.zeros((0, BUCKETS)))
     table = np.full((len(languages), BUCKETS), 0.5)
     table[np.searchsorted(languages, counts["lang"]), counts["bucket"]] += counts["n"]
     table /= table.sum(axis=1, keepdims=True)
     codes = codewords(len(languages))
     weights = [np.log(table[code > 0].mean(axis=0) / table[code < 0].mean(axis=0)) for code in codes.T]
-    return LanguageModel(languages, codes, np.array(weights).reshape(-1, BUCKETS).T)
+    return LanguageModel(languages, codes, np.array(weights).reshape(-1, BUCKETS))
 
 
 def identify(model: LanguageModel, text: Column) -> Column:

@@ -15,10 +15,16 @@ from adledger.session import new_work_dir
 #: Bytes of about fifty words: a passage this long that repeats is boilerplate or a copy.
 PASSAGE_BYTES = 256
 MIN_LEAD = 0.2
+#: Texts run to kilobytes, so Python workers get fewer of them at once than Spark's default.
+ROWS_PER_BATCH = 1000
 
 
 def drop_unclear_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents with one clear language; it also fills a missing ``lang``."""
+    """Keep documents with one clear language; it also fills a missing ``lang``.
+
+    As the first stage it sets the session's Arrow batch size for all of them.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     found = docs.withColumn("_found", language_id.identify(language_id.learn_languages(docs), F.col("text")))
     clear = found.where((F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.lead") >= MIN_LEAD))
     return clear.withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
