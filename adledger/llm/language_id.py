@@ -110,14 +110,14 @@ def identify(model: LanguageModel, text: Column) -> Column:
     names = F.array(*map(F.lit, model.languages))
     known = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
-    def pick(value: Column, other: str | float) -> Column:
-        return F.when(known, value).otherwise(F.lit(other))
-
-    return F.struct(
-        pick(F.get(names, found["best"].cast("int")), UNDETERMINED).alias("lang"),
-        pick(found["score"], 0.0).alias("score"),
-        pick(found["lead"], 0.0).alias("lead"),
-    )
+    def verdict(row: Column) -> Column:
+        return F.struct(
+            F.when(known, F.get(names, row["best"].cast("int"))).otherwise(F.lit(UNDETERMINED)).alias("lang"),
+            F.when(known, row["score"]).otherwise(F.lit(0.0)).alias("score"),
+            F.when(known, row["lead"]).otherwise(F.lit(0.0)).alias("lead"),
+        )
+
+    return F.get(F.transform(F.array(found), verdict), F.lit(0))  # one reference, so that the function runs once
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.2, key: str = "doc_id", text: str = "text") -> DataFrame:

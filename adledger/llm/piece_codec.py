@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adledger.llm.text_arrays import cuts, mix
+from adledger.llm.text_arrays import cuts, give_back_memory, mix
 from adledger.llm.token_counts import KEPT_PARTS, WORD_MARK, split_safely
 
 CHUNK_BYTES = 2 << 20
@@ -218,8 +218,10 @@ def encode_pieces(text: Column, model_path: str) -> Column:
                 ids, counts = codec.encode([t or "" for t in column.slice(at, n).to_pylist()])
                 out.append(pa.ListArray.from_arrays(np.cumsum([0, *counts]).astype(np.int32), ids.astype(np.int32)))
             yield pa.concat_arrays(out)
+        del codec
+        give_back_memory()
 
-    return encode(text)
+    return encode.asNondeterministic()(text)
 
 
 def decode_pieces(pieces: Column, model_path: str) -> Column:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.llm.text_arrays import Texts, cuts, flatten, mix, powers, substring_hashes
+from adledger.llm.text_arrays import Texts, cuts, flatten, give_back_memory, mix, powers, substring_hashes
 from adledger.session import materialize
 
 KEEP = ("none", "first")
@@ -84,6 +84,7 @@ def repeated_keys(texts: DataFrame, length: int, fragments: int) -> DataFrame:
                 columns = [c[order].astype(np.int64) for c in (ids[at + text], start - part.starts[text], runs["n"], runs["times"])] + [key[order].view(np.int64)]
                 packed = [[c[ends[f] : ends[f + 1]].astype(kind).tobytes() for f in range(fragments)] for c, kind in zip(columns, KINDS.values())]
                 yield pa.record_batch([pa.array(np.arange(fragments, dtype=np.int32)), *(pa.array(p, pa.binary()) for p in packed)], names=["fragment", *KINDS])
+        give_back_memory()
 
     def again(table: pa.Table) -> pa.Table:
         columns = {name: np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in KINDS.items()}
@@ -177,6 +178,7 @@ def cut_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: st
             names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
             kinds = [pa.int64()] * 3 + [pa.string()] * 2
             yield pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(list(zip(*out)) or [[]] * 5, kinds)], names=names)
+        give_back_memory()
 
     joined = docs.join(found, docs[key] == found["_id"], "left")
-    return joined.withColumn("cut", remove(F.col(text), F.col("_whole"), F.col("_spans"))).drop("_id", "_whole", "_spans")
+    return joined.withColumn("cut", remove.asNondeterministic()(F.col(text), F.col("_whole"), F.col("_spans"))).drop("_id", "_whole", "_spans")

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm.components import connected_components
-from adledger.llm.text_arrays import Texts, cuts, flatten, mix, word_grams, words
+from adledger.llm.text_arrays import Texts, cuts, flatten, give_back_memory, mix, word_grams, words
 from adledger.session import materialize
 
 MINIMA = 6
@@ -100,6 +100,7 @@ def set_sizes(docs: DataFrame, size: int, fragments: int) -> DataFrame:
                     out.append([f, ids[at + holders].astype(np.int64).tobytes(), held.astype(np.int32).tobytes(), keys[0].tobytes(), keys[1].tobytes(), None])
                 out[int(ids[at]) % fragments][-1] = np.array(facts, np.int64).tobytes()
                 yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int32(), *[pa.binary()] * 5))], names=["fragment", "holders", "held", "keys", "common", "facts"])
+        give_back_memory()
 
     def read(table: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
         return np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x), kind)

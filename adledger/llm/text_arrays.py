@@ -9,6 +9,7 @@ modulo 2**64 over randomised byte values: with running sums ``C`` of
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -96,16 +97,28 @@ def cuts(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]
         at = to
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; Python workers live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_function(compute: Callable[[Texts], dict[str, np.ndarray]], returns: str):
-    """A column function from texts to a struct: ``compute`` gives one array a field for each chunk of texts."""
+    """A column function from texts to a struct: ``compute`` gives one array a field for each chunk of texts.
+
+    It counts as non-deterministic, so that Spark never runs it again for a filter on its result.
+    """
 
     @F.arrow_udf(returns)
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             parts = [compute(flatten(column.slice(*cut))) for cut in cuts(column)] or [compute(flatten(column))]
             yield pa.StructArray.from_arrays([np.concatenate([p[name] for p in parts]) for name in parts[0]], names=list(parts[0]))
+        give_back_memory()
 
-    return run
+    return run.asNondeterministic()
 
 
 @dataclass
