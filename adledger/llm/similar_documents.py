@@ -176,21 +176,10 @@ def open_pairs(sets: DataFrame, fragments: DataFrame, percent: int) -> DataFrame
     these, at positions that leave enough shingles behind.
     """
 
-    def across(table: pa.Table) -> pa.Table:
-        parts = table.column("part").combine_chunks()
-        grams, sizes = parts.flatten().to_numpy(), np.diff(parts.offsets.to_numpy())
-        groups = np.repeat(table.column("group").to_numpy(), sizes)
-        distinct, inverse, df = np.unique(grams, return_inverse=True, return_counts=True)
-        low, high = np.full(len(distinct), np.iinfo(np.int64).max), np.full(len(distinct), np.iinfo(np.int64).min)
-        np.minimum.at(low, inverse, groups)
-        np.maximum.at(high, inverse, groups)
-        open_ = (low < high)[inverse]
-        ends = np.concatenate([[0], np.cumsum(open_)])[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32)
-        return pa.table([table.column("id"), pa.ListArray.from_arrays(ends, df[inverse][open_]), pa.ListArray.from_arrays(ends, grams[open_])], names=["id", "df", "gram"])
-
-    labelled = fragments.join(sets.select("id", "group"), "id").select("id", "group", "fragment", "part")
-    shared = labelled.groupBy("fragment").applyInArrow(across, "id long, df array<long>, gram array<long>")
-    ordered = shared.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("df", "gram")))).alias("open"))
+    held = fragments.join(sets.select("id", "group"), "id").select("id", "group", F.explode("part").alias("gram"))
+    spread = held.groupBy("gram").agg(F.count("*").alias("df"), F.min("group").alias("low"), F.max("group").alias("high"))
+    across = materialize(spread.where("low < high").select("gram", "df"))
+    ordered = held.join(across, "gram").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("open"))
     least = F.ceil(F.col("n") * percent / 100)
     rows = ordered.join(sets, "id").withColumn("m", F.size("open")).where(F.col("m") >= least)
     prefix = materialize(rows.select("id", "group", "n", "m", "parity", F.posexplode(F.slice("open", F.lit(1), (F.col("m") - least + 1).cast("int")))).select("id", "group", "n", "m", "parity", F.col("pos"), F.col("col.gram").alias("gram")))
