@@ -57,7 +57,9 @@ def meta_restatements(raw_meta: DataFrame) -> DataFrame:
     The fact sums every version (``spend_total``); ``spend_latest`` is the
     spend of the newest extract, ties to the larger spend.
     """
-    distinct_rows = raw_meta.groupBy(*raw_meta.columns).agg(F.count("*").alias("_n"))
+    # one shuffle by grain serves both aggregates
+    by_grain = raw_meta.repartition(*META_GRAIN)
+    distinct_rows = by_grain.groupBy(*raw_meta.columns).agg(F.count("*").alias("_n"))
     latest = F.max(F.struct("timestamp_pst", "spend_usd"))
     grains = distinct_rows.groupBy(*META_GRAIN).agg(
         F.count("*").alias("versions"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adledger.plans import answers, diagnostics, marts, pipeline, quality, staging
 from adledger.plans.model import Warehouse
@@ -420,4 +421,5 @@ def refresh_lookback(spark: SparkSession, tables_dir: str, as_of=incremental.DEF
 def budget_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Budget pacing of every budgeted campaign as of the latest reporting day."""
     w = _w(spark, tables_dir)
-    return answers.budget_pacing(w.fct_ad_performance_daily, w.dim_campaign)
+    days = w.meta_ads_daily.select("date").unionByName(w.google_ads_daily.select("date"))
+    return answers.budget_pacing(w.fct_ad_performance_daily, w.dim_campaign, days.agg(F.max("date")).first()[0])

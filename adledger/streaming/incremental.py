@@ -9,8 +9,9 @@
 * ``refresh_lookback`` recomputes the daily ad fact for the last few reporting
   days from the rows landed so far, replacing those day partitions, to absorb
   late rows and restatements.
-* ``incremental_daily_refresh`` chains both and rebuilds the dimension and the
-  wide table.
+* ``incremental_daily_refresh`` chains both, rebuilds the dimension, and brings
+  the wide table up to date: only the refreshed days, or all of it when the
+  dimension changed.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from adledger.functions.calendar import extract_date
 from adledger.plans import marts, staging
 from adledger.plans.marts import FACT_GRAIN, FCT_AD_PERFORMANCE_DAILY_COLUMNS
 from adledger.schemas import GOOGLE_ADS_DAILY, META_ADS_DAILY
+from adledger.session import materialize
 from adledger.sources.readers import path_exists
 from adledger.sources.sinks import overwrite_table, write_partitioned
 
@@ -99,6 +101,13 @@ def _fact_days(spark: SparkSession, target: str, first_day, as_of: dt.date) -> s
     return {r["date_day"] for r in existing.collect()}
 
 
+def _clear_days(spark: SparkSession, target: str, days: set[dt.date], schema: T.StructType) -> None:
+    """Leave the given day partitions of ``target`` without rows; ``schema`` is that of a partition's files."""
+    empty = spark.createDataFrame([], schema)
+    for day in sorted(days):
+        empty.write.mode("overwrite").parquet(f"{target}/date_day={day.isoformat()}")
+
+
 def refresh_lookback(
     spark: SparkSession,
     raw_meta: DataFrame,
@@ -127,9 +136,7 @@ def refresh_lookback(
     write_partitioned(fact, target, "date_day", FACT_GRAIN[1:], dynamic=True)
     landed_days = meta.select(F.col("date").alias("date_day")).unionByName(google.select(F.col("date").alias("date_day")))
     after_rows = {r["date_day"] for r in landed_days.distinct().collect()}
-    empty = spark.createDataFrame([], fact.drop("date_day").schema)
-    for day in sorted(before - after_rows):
-        empty.write.mode("overwrite").parquet(f"{target}/date_day={day.isoformat()}")
+    _clear_days(spark, target, before - after_rows, fact.drop("date_day").schema)
     return read_fact(spark, target)
 
 
@@ -138,6 +145,19 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(FCT_AD_PERFORMANCE_DAILY_COLUMNS)
 
 
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    return a.columns == b.columns and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def _finished(spark: SparkSession, state: str) -> bool:
+    """Whether the last run recorded at ``state`` reached its end."""
+    return path_exists(spark, state) and bool(spark.read.schema("finished boolean").parquet(state).agg(F.bool_and("finished")).first()[0])
+
+
+def _record(spark: SparkSession, state: str, finished: bool) -> None:
+    overwrite_table(spark.createDataFrame([(finished,)], "finished boolean"), state)
+
+
 def incremental_daily_refresh(
     spark: SparkSession,
     meta_landing: str,
@@ -149,12 +169,17 @@ def incremental_daily_refresh(
     lookback: int = DEFAULT_LOOKBACK,
     full_history: bool = False,
 ) -> DataFrame:
-    """Append landed ad files, refresh the lookback days of the fact, rebuild dimension and wide table.
+    """Append landed ad files, refresh the lookback days of the fact, then dimension and wide table.
 
-    The dimension is rebuilt from every landed ad row, and the wide table from
-    the whole fact, so a rename also changes older wide rows. Returns
-    (table, rows) for the five tables it maintains.
+    The dimension is rebuilt from every landed ad row. If it changed, by a rename
+    for example, the whole wide table is rebuilt, so that older rows change too;
+    otherwise only its lookback days are replaced. After a run that stopped
+    half-way the whole table is rebuilt as well. Returns (table, rows) for the
+    five tables it maintains.
     """
+    state = f"{root}/_checkpoints/last_refresh"
+    complete = _finished(spark, state)
+    _record(spark, state, False)
     meta = append_new_files(spark, meta_landing, f"{root}/raw/meta_ads_daily", f"{root}/_checkpoints/meta_ads_daily")
     google = append_new_search_files(
         spark, google_landing, f"{root}/raw/google_ads_daily_nested", f"{root}/_checkpoints/google_ads_daily"
@@ -164,12 +189,19 @@ def incremental_daily_refresh(
     latest = marts.latest_campaign_names(
         marts.name_pool(staging.meta_typed(meta)), marts.name_pool(staging.stg_google_ads(google))
     )
-    dim = marts.dim_campaign(staging.stg_campaign_metadata(campaign_metadata), latest)
-    dim_path = f"{root}/marts/dim_campaign"
-    overwrite_table(dim, dim_path)
-    wide_path = f"{root}/marts/mart_campaign_performance"
-    wide = marts.mart_campaign_performance(read_fact(spark, fact_path), spark.read.parquet(dim_path))
-    write_partitioned(wide, wide_path, "date_day", FACT_GRAIN[1:])
+    dim = materialize(marts.dim_campaign(staging.stg_campaign_metadata(campaign_metadata), latest))
+    dim_path, wide_path = f"{root}/marts/dim_campaign", f"{root}/marts/mart_campaign_performance"
+    wide = marts.mart_campaign_performance(read_fact(spark, fact_path), dim)
+    if complete and not full_history and _same_rows(dim, spark.read.parquet(dim_path)):
+        first_day = as_of - dt.timedelta(days=lookback)
+        emptied = _fact_days(spark, wide_path, first_day, as_of) - _fact_days(spark, fact_path, first_day, as_of)
+        recent = wide.where((F.col("date_day") >= F.lit(first_day)) & (F.col("date_day") < F.lit(as_of)))
+        write_partitioned(recent, wide_path, "date_day", FACT_GRAIN[1:], dynamic=True)
+        _clear_days(spark, wide_path, emptied, wide.drop("date_day").schema)
+    else:
+        write_partitioned(wide, wide_path, "date_day", FACT_GRAIN[1:])
+        overwrite_table(dim, dim_path)
+    _record(spark, state, True)
     counts = [
         ("meta_ads_daily", meta.count()),
         ("google_ads_daily", google.count()),
