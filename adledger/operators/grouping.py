@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,3 +80,14 @@ def first_per_group(
     # be pushed below the aggregate.
     picked = [_quoted(c) if c in keys else f"best.row.{_quoted(c)} AS {_quoted(c)}" for c in columns]
     return df.groupBy(*keys).agg(best).selectExpr(*picked)
+
+
+def first_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[Order], along: str, columns: Sequence[str]) -> DataFrame:
+    """For each group and each value of ``along`` in it, the first row under ``order`` up to that value.
+
+    Gives ``keys``, ``along`` and ``columns``. Rows are first reduced to one for each
+    value of ``along``, map-side, so the running choice sees few rows a group.
+    """
+    steps = df.groupBy(*keys, along).agg(F.expr(f"min({_order_struct_sql(df, order, columns)})").alias("_best"))
+    best = steps.withColumn("_best", F.min("_best").over(Window.partitionBy(*keys).orderBy(along)))
+    return best.select(*keys, along, *(F.col("_best")["row"][c].alias(c) for c in columns))

@@ -6,6 +6,8 @@ exports are reduced to one row per campaign and day) and is never stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +71,7 @@ def meta_typed(raw: DataFrame) -> DataFrame:
         F.col("spend_usd").alias("spend_local"),
         F.col("conversions"),
         F.col("conversion_value_usd"),
+        extract_date("timestamp_pst").alias("landed_day"),
     )
     return fill_measures(typed, ["conversions", "conversion_value_usd"])
 
@@ -78,7 +81,7 @@ def _converted(df: DataFrame, rate: str) -> DataFrame:
     return df.withColumn("spend_usd", round_money(exact_money("spend_local") * F.col(rate)))
 
 
-def stg_meta_ads(raw: DataFrame, fx_rates: DataFrame) -> DataFrame:
+def stg_meta_ads(raw: DataFrame, fx_rates: DataFrame, columns: Sequence[str] = STG_META_ADS_COLUMNS) -> DataFrame:
     """Social-platform rows with spend converted to USD at the static planning rates.
 
     The rate is matched on the exact upper-cased code, so a code with a
@@ -86,7 +89,7 @@ def stg_meta_ads(raw: DataFrame, fx_rates: DataFrame) -> DataFrame:
     restatements are kept: this is the feed's grain.
     """
     typed = lookup_rate(meta_typed(raw), fx_rates, "reported_currency", out="_rate")
-    return _converted(typed, "_rate").select(STG_META_ADS_COLUMNS)
+    return _converted(typed, "_rate").select(*columns)
 
 
 def convert_currency_daily(raw: DataFrame, fx_rates_daily: DataFrame) -> DataFrame:
@@ -107,6 +110,7 @@ def google_flat(raw: DataFrame) -> DataFrame:
         raw,
         {
             "date_day": "date",
+            "extracted_at": "timestamp_utc",
             "campaign_id": "campaign.id",
             "campaign_name_raw": "campaign.name",
             "channel_type": "campaign.advertising_channel_type",
@@ -128,10 +132,29 @@ def google_flat(raw: DataFrame) -> DataFrame:
         micros_to_units("cost_micros").alias("spend_exact"),
         "conversions",
         micros_to_units("conversions_value_micros").alias("value_exact"),
+        extract_date("extracted_at").alias("landed_day"),
     )
 
 
-def stg_google_ads(raw: DataFrame) -> DataFrame:
+#: Which copy of a repeated campaign-day is kept.
+SEARCH_COPY_ORDER = [
+    Order("impressions", descending=True),
+    Order("spend_exact", descending=True),
+    Order("campaign_name_raw"),
+    Order("channel_type"),
+    Order("clicks"),
+    Order("conversions"),
+    Order("conversion_value_usd"),
+]
+
+
+def search_copies(raw: DataFrame) -> DataFrame:
+    """All search rows as delivered, repeats included, with amounts also rounded to cents."""
+    rounded = {"spend_usd": round_money("spend_exact"), "conversion_value_usd": round_money("value_exact")}
+    return google_flat(raw).withColumns(rounded)
+
+
+def stg_google_ads(raw: DataFrame, columns: Sequence[str] = STG_GOOGLE_ADS_COLUMNS) -> DataFrame:
     """Search rows, one per campaign and day, with micros converted to dollars.
 
     The export repeats some campaign-days. The kept copy has the most
@@ -140,21 +163,7 @@ def stg_google_ads(raw: DataFrame) -> DataFrame:
     file order. Amounts are rounded to cents after the choice; NULL
     conversions stay NULL.
     """
-    flat = (
-        google_flat(raw)
-        .withColumn("spend_usd", round_money("spend_exact"))
-        .withColumn("conversion_value_usd", round_money("value_exact"))
-    )
-    order = [
-        Order("impressions", descending=True),
-        Order("spend_exact", descending=True),
-        Order("campaign_name_raw"),
-        Order("channel_type"),
-        Order("clicks"),
-        Order("conversions"),
-        Order("conversion_value_usd"),
-    ]
-    return first_per_group(flat, ["campaign_id", "date_day"], order, STG_GOOGLE_ADS_COLUMNS)
+    return first_per_group(search_copies(raw), ["campaign_id", "date_day"], SEARCH_COPY_ORDER, columns)
 
 
 def stg_store_visits(raw: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.plans import answers, diagnostics, marts, pipeline, quality, staging
+from adledger.plans import answers, diagnostics, marts, pipeline, quality, spend_trail, staging
 from adledger.plans.model import Warehouse
-from adledger.session import new_work_dir
+from adledger.session import materialize, new_work_dir
 from adledger.sources.readers import read_table
 from adledger.streaming import incremental
 
@@ -356,6 +356,20 @@ def landing_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.landing_lag_profile(w.meta_ads_daily, w.google_ads_daily)
 
 
+def spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered spend against the wide table's, per month and platform, with each difference explained."""
+    w = _w(spark, tables_dir)
+    fact = materialize(w.fct_ad_performance_daily)
+    wide = marts.mart_campaign_performance(fact, w.dim_campaign)
+    return spend_trail.spend_reconciliation(w.meta_ads_daily, w.google_ads_daily, fact, wide, w.stg_campaign_metadata)
+
+
+def published_spend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published days whose spend a later daily refresh changed, with totals before and after."""
+    w = _w(spark, tables_dir)
+    return spend_trail.published_spend_changes(w.meta_ads_daily, w.google_ads_daily, w.fx_rates)
+
+
 # --------------------------------------------------------------------------
 # Jobs that write a warehouse. Each run gets a fresh root under the session's
 # checkpoint folder; the feeds and lookups are read from ``tables_dir``.
