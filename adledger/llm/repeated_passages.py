@@ -100,10 +100,16 @@ def matched_passages(slices: pa.Table, length: int, later_too: bool) -> pa.Table
     """``id``, ``begin`` and ``end`` of the bytes covered by passages with an earlier match, or also a later one.
 
     ``slices`` has ``id``, ``start`` and ``piece``: the bytes of one or more
-    passages that follow each other.
+    passages that follow each other. A slice that comes twice is that of a repeated
+    row and counts once, so that no text matches itself.
     """
-    order = np.lexsort((slices.column("start").to_numpy(), slices.column("id").to_numpy()))
-    slices = slices.take(pa.array(order))
+
+    def in_order(table: pa.Table) -> pa.Table:
+        return table.take(pa.array(np.lexsort((table.column("start").to_numpy(), table.column("id").to_numpy()))))
+
+    slices = in_order(slices.select(["id", "start", "piece"]))
+    if np.any((np.diff(slices.column("id").to_numpy()) == 0) & (np.diff(slices.column("start").to_numpy()) == 0)):
+        slices = in_order(slices.group_by(["id", "start", "piece"], use_threads=False).aggregate([]))
     pieces = flatten(slices.column("piece"))
     n = np.diff(pieces.starts) - length  # passages in each slice
     owner = np.repeat(np.arange(len(n)), n)
@@ -139,7 +145,7 @@ def find_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: s
     firsts = materialize(firsts)
     runs = materialize(repeated_keys(texts, length, fragments).join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
     again = runs.groupBy("key").agg(F.sum("times").alias("times")).where("times > 1").select("key")
-    wanted = runs.join(again, "key").groupBy("id").agg(F.collect_list(F.struct("start", "n", "key")).alias("runs"))
+    wanted = runs.join(again, "key").groupBy("id").agg(F.collect_set(F.struct("start", "n", "key")).alias("runs"))
     body = F.encode("text", "utf-8")
     cut = texts.join(wanted, "id").select("id", body.alias("body"), F.inline("runs"))
     slices = cut.select("id", "start", F.pmod("key", F.lit(fragments)).alias("fragment"), F.substring("body", F.col("start") + 1, F.col("n") + length - 1).alias("piece"))

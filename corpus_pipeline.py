@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.llm import language_id, piece_codec, queries, repeated_passages, similar_documents, source_mix
-from adledger.session import new_work_dir
+from adledger.session import materialize, new_work_dir
 
 #: Bytes of about fifty words: a passage this long that repeats is boilerplate or a copy.
 PASSAGE_BYTES = 256
@@ -19,6 +19,22 @@ MIN_LEAD = 0.2
 ROWS_PER_BATCH = 1000
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Every different document once, with a unique whole number ``_key``.
+
+    The key is ``doc_id``. Rows that share an id or have none get a hash of id and
+    text instead, and of those equal in both one stays.
+    """
+    ids = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows"))
+    unclear = materialize(ids.where("_rows > 1 OR _id IS NULL"))
+    if unclear.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    marked = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    clear = marked.where("_rows IS NULL").select(*docs.columns, F.col("doc_id").alias("_key"))
+    hashed = marked.where("_rows IS NOT NULL").select(*docs.columns, F.xxhash64("doc_id", "text").alias("_key"))
+    return clear.union(hashed.dropDuplicates(["_key"]))
+
+
 def drop_unclear_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents with one clear language; it also fills a missing ``lang``.
 
@@ -31,14 +47,15 @@ def drop_unclear_languages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every component of near copies."""
-    others = similar_documents.match_similar(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of every component of near copies, and one row of each document."""
+    keyed = with_keys(docs)
+    others = similar_documents.match_similar(keyed, key="_key").where("component_id <> _key").select("_key")
+    return keyed.join(others, "_key", "left_anti").select(docs.columns)
 
 
 def drop_later_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut long passages that occurred before; documents of which nothing is left go."""
-    cut = repeated_passages.cut_repeated(docs, PASSAGE_BYTES, keep="first")
+    cut = repeated_passages.cut_repeated(with_keys(docs), PASSAGE_BYTES, keep="first", key="_key")
     left = cut.where((F.col("cut.n_removed") == 0) | (F.trim("cut.kept_text") != ""))
     text = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(F.col("cut.kept_text"))
     return left.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)

@@ -92,6 +92,13 @@ def test_repeated_passages_with_odd_rows(odd_documents, no_documents):
     assert repeated_passages.cut_repeated(no_documents).collect() == []
 
 
+def test_a_repeated_row_does_not_match_itself(spark):
+    text = " ".join(f"word{i}" for i in range(90))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "other " + text[:300])], "doc_id long, text string")
+    removed = Counter((r.doc_id, r.cut.n_removed) for r in repeated_passages.cut_repeated(docs, 100, keep="first").collect())
+    assert removed == {(1, 0): 2, (2, 300): 1}
+
+
 def test_versions_differ_by_the_paragraphs_recovered(spark):
     pick = random.Random(9)
     pairs = []
