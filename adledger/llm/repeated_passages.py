@@ -1,6 +1,6 @@
 """Remove long passages that occur more than once, byte by byte.
 
-A passage of ``length`` bytes is repeated if it also starts somewhere else, in
+A passage of ``length`` bytes or words is repeated if it also starts somewhere else, in
 the same text or another. Sorting all suffixes of a corpus would find these;
 here only the suffixes that can have a match are sorted, in parts:
 
@@ -27,47 +27,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.llm.text_arrays import Texts, cuts, flatten, give_back_memory, mix, powers, substring_hashes
+from adledger.llm.text_arrays import Texts, cuts, flatten, give_back_memory, mix, powers, substring_hashes, words
 from adledger.session import materialize
 
 KEEP = ("none", "first")
+UNITS = ("bytes", "words")
+WORDS = r"[^\x20\x09-\x0D]+"
 #: Columns of a run of passages as they travel.
-KINDS = {"id": np.int64, "start": np.int32, "n": np.int32, "times": np.int8, "key": np.int64}
+KINDS = {"id": np.int64, "start": np.int32, "size": np.int32, "times": np.int8, "key": np.int64}
 
 
-def passage_keys(texts: Texts, length: int) -> dict[str, np.ndarray]:
-    """``start``, number of passages ``n`` and ``key`` of each run of passages with the same key, within single texts.
+def passage_keys(texts: Texts, length: int, unit: str = "bytes") -> dict[str, np.ndarray]:
+    """``start``, ``size`` in bytes and ``key`` of each run of passages with the same key, within single texts.
 
     ``times`` is 2 if the key's substring occurs again within the run, whose
     passages may then match each other, else 1.
     """
     part = length // 2
-    width, data = length - part + 1, texts.data
-    if len(data) < length:
-        return {"start": np.zeros(0, np.int64), "n": np.zeros(0, np.int64), "key": np.zeros(0, np.uint64), "times": np.zeros(0, np.int64)}
+    width = length - part + 1
+    if unit == "words":
+        found = words(texts)
+        begin, end, first, last = found.start, found.end, found.first[:-1], found.first[1:]
+    else:
+        begin = np.arange(len(texts.data))
+        end, first, last = begin + 1, texts.starts[:-1], texts.starts[1:] - 1
+    if len(begin) < length:
+        return {"start": np.zeros(0, np.int64), "size": np.zeros(0, np.int64), "key": np.zeros(0, np.uint64), "times": np.zeros(0, np.int64)}
     sums = texts.sums()
-    least = hashes = mix((sums[part:] - sums[:-part]) * powers(pow(0x9E3779B97F4A7C15, -1, 1 << 64), len(sums) - part))
+    if unit == "words":
+        hashes = substring_hashes(sums, begin[: len(begin) - part + 1], end[part - 1 :])
+    else:
+        hashes = mix((sums[part:] - sums[:-part]) * powers(pow(0x9E3779B97F4A7C15, -1, 1 << 64), len(sums) - part))
+    least = hashes
     reach = 1
     while reach * 2 <= width:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     if reach < width:
         least = np.minimum(least[: len(least) - (width - reach)], least[width - reach :])
-    inside = np.zeros(len(data) + 1, np.int8)
-    long = np.flatnonzero(np.diff(texts.starts) > length)
-    inside[texts.starts[long]] += 1
-    inside[texts.starts[long + 1] - length] -= 1
+    inside = np.zeros(len(begin) + 1, np.int8)
+    long = np.flatnonzero(last - first >= length)
+    inside[first[long]] += 1
+    inside[last[long] - length + 1] -= 1
     starts = np.flatnonzero(np.cumsum(inside[: len(least)]))
     keys = least[starts]
     new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (np.diff(starts) > 1))[: len(keys)])
     starts, n, keys = starts[new], np.diff(np.append(new, len(keys))), keys[new]
     reach = n + width - 1  # substrings in the passages of a run
-    first = np.cumsum(reach) - reach
-    equal = hashes[np.arange(reach.sum()) + np.repeat(starts - first, reach)] == np.repeat(keys, reach)
-    return {"start": starts, "n": n, "key": keys, "times": np.minimum(np.add.reduceat(equal, first, dtype=np.int64), 2) if len(n) else n}
+    at = np.cumsum(reach) - reach
+    equal = hashes[np.arange(reach.sum()) + np.repeat(starts - at, reach)] == np.repeat(keys, reach)
+    times = np.minimum(np.add.reduceat(equal, at, dtype=np.int64), 2) if len(n) else n
+    return {"start": begin[starts], "size": end[starts + n + length - 2] - begin[starts], "key": keys, "times": times}
 
 
-def repeated_keys(texts: DataFrame, length: int, fragments: int) -> DataFrame:
+def repeated_keys(texts: DataFrame, length: int, fragments: int, unit: str) -> DataFrame:
     """``id`` and the columns of ``passage_keys`` for the runs of passages whose key occurs again."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,13 +88,13 @@ def repeated_keys(texts: DataFrame, length: int, fragments: int) -> DataFrame:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for at, rows in cuts(batch.column(1)):
                 part = flatten(batch.column(1).slice(at, rows))
-                runs = passage_keys(part, length)
+                runs = passage_keys(part, length, unit)
                 start, key = runs["start"], runs["key"]
                 text = np.searchsorted(part.starts, start, side="right") - 1
                 fragment = (key % np.uint64(fragments)).astype(np.int64)
                 order = np.argsort(fragment, kind="stable")
                 ends = np.searchsorted(fragment[order], np.arange(fragments + 1))
-                columns = [c[order].astype(np.int64) for c in (ids[at + text], start - part.starts[text], runs["n"], runs["times"])] + [key[order].view(np.int64)]
+                columns = [c[order].astype(np.int64) for c in (ids[at + text], start - part.starts[text], runs["size"], runs["times"])] + [key[order].view(np.int64)]
                 packed = [[c[ends[f] : ends[f + 1]].astype(kind).tobytes() for f in range(fragments)] for c, kind in zip(columns, KINDS.values())]
                 yield pa.record_batch([pa.array(np.arange(fragments, dtype=np.int32)), *(pa.array(p, pa.binary()) for p in packed)], names=["fragment", *KINDS])
         give_back_memory()
@@ -92,11 +105,11 @@ def repeated_keys(texts: DataFrame, length: int, fragments: int) -> DataFrame:
         wanted = (np.bincount(inverse, weights=columns["times"]) > 1)[inverse]
         return pa.table({name: column[wanted] for name, column in columns.items()})
 
-    packed = texts.mapInArrow(deal, "fragment int, id binary, start binary, n binary, times binary, key binary")
-    return packed.groupBy("fragment").applyInArrow(again, "id long, start int, n int, times byte, key long")
+    packed = texts.mapInArrow(deal, "fragment int, id binary, start binary, size binary, times binary, key binary")
+    return packed.groupBy("fragment").applyInArrow(again, "id long, start int, size int, times byte, key long")
 
 
-def matched_passages(slices: pa.Table, length: int, later_too: bool) -> pa.Table:
+def matched_passages(slices: pa.Table, length: int, later_too: bool, unit: str = "bytes") -> pa.Table:
     """``id``, ``begin`` and ``end`` of the bytes covered by passages with an earlier match, or also a later one.
 
     ``slices`` has ``id``, ``start`` and ``piece``: the bytes of one or more
@@ -111,10 +124,16 @@ def matched_passages(slices: pa.Table, length: int, later_too: bool) -> pa.Table
     if np.any((np.diff(slices.column("id").to_numpy()) == 0) & (np.diff(slices.column("start").to_numpy()) == 0)):
         slices = in_order(slices.group_by(["id", "start", "piece"], use_threads=False).aggregate([]))
     pieces = flatten(slices.column("piece"))
-    n = np.diff(pieces.starts) - length  # passages in each slice
+    if unit == "words":
+        found = words(pieces)
+        n = np.diff(found.first) - length + 1  # passages in each slice
+        first = found.first[:-1]
+    else:
+        n, first = np.diff(pieces.starts) - length, pieces.starts[:-1]
     owner = np.repeat(np.arange(len(n)), n)
-    start = np.arange(len(owner)) + (pieces.starts[:-1] - np.cumsum(n) + n)[owner]
-    hashes = substring_hashes(pieces.sums(), start, start + length)
+    start = np.arange(len(owner)) + (first - np.cumsum(n) + n)[owner]
+    start, end = (found.start[start], found.end[start + length - 1]) if unit == "words" else (start, start + length)
+    hashes = substring_hashes(pieces.sums(), start, end)
     # suffix order up to ``length`` bytes; equal passages follow each other by text position
     suffixes = np.argsort(hashes, kind="stable")
     same = hashes[suffixes[1:]] == hashes[suffixes[:-1]]
@@ -125,46 +144,50 @@ def matched_passages(slices: pa.Table, length: int, later_too: bool) -> pa.Table
     hit = np.flatnonzero(matched)
     new = np.append(True, (np.diff(hit) > 1) | (owner[hit[1:]] != owner[hit[:-1]]))[: len(hit)]
     first, last = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1] if len(hit) else hit
-    begin = slices.column("start").to_numpy()[owner[first]] + start[first] - pieces.starts[owner[first]]
-    return pa.table({"id": slices.column("id").take(pa.array(owner[first])), "begin": begin.astype(np.int64), "end": (begin + last - first + length).astype(np.int64)})
+    shift = slices.column("start").to_numpy()[owner[first]] - pieces.starts[owner[first]]
+    return pa.table({"id": slices.column("id").take(pa.array(owner[first])), "begin": (start[first] + shift).astype(np.int64), "end": (end[last] + shift).astype(np.int64)})
 
 
-def find_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: str = "doc_id", text: str = "text", fragments: int | None = None) -> DataFrame:
+def find_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: str = "doc_id", text: str = "text", fragments: int | None = None, unit: str = "bytes") -> DataFrame:
     """``id``, ``whole`` and ``spans`` (sorted, apart from each other) of the repeated bytes of every row.
 
     ``keep="none"`` marks every passage that also starts elsewhere;
     ``keep="first"`` spares the occurrence that comes first by ``key`` and place.
-    ``whole`` marks texts to remove from end to end.
+    ``whole`` marks texts to remove from end to end. ``length`` counts bytes, or
+    words between white space if ``unit`` is "words".
     """
-    if keep not in KEEP:
-        raise ValueError(f"keep is one of {KEEP}")
+    if keep not in KEEP or unit not in UNITS:
+        raise ValueError(f"keep is one of {KEEP}, unit one of {UNITS}")
     fragments = fragments or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where(F.octet_length("text") >= length)
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where(F.octet_length("text") >= (length if unit == "bytes" else 2 * length - 1))
+    if unit == "words":
+        texts = texts.where(F.regexp_count("text", F.lit(WORDS)) >= length)
     digests = materialize(texts.select("id", F.md5("text").alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     firsts = materialize(firsts)
-    runs = materialize(repeated_keys(texts, length, fragments).join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
+    runs = materialize(repeated_keys(texts, length, fragments, unit).join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
     again = runs.groupBy("key").agg(F.sum("times").alias("times")).where("times > 1").select("key")
-    wanted = runs.join(again, "key").groupBy("id").agg(F.collect_set(F.struct("start", "n", "key")).alias("runs"))
+    wanted = runs.join(again, "key").groupBy("id").agg(F.collect_set(F.struct("start", "size", "key")).alias("runs"))
     body = F.encode("text", "utf-8")
     cut = texts.join(wanted, "id").select("id", body.alias("body"), F.inline("runs"))
-    slices = cut.select("id", "start", F.pmod("key", F.lit(fragments)).alias("fragment"), F.substring("body", F.col("start") + 1, F.col("n") + length - 1).alias("piece"))
-    spans = slices.groupBy("fragment").applyInArrow(lambda table: matched_passages(table, length, keep == "none"), "id long, begin long, end long")
+    slices = cut.select("id", "start", F.pmod("key", F.lit(fragments)).alias("fragment"), F.substring("body", F.col("start") + 1, F.col("size")).alias("piece"))
+    spans = slices.groupBy("fragment").applyInArrow(lambda table: matched_passages(table, length, keep == "none", unit), "id long, begin long, end long")
     by_text = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
     whole = (F.col("copies") > 1) & (F.lit(keep == "none") | (F.col("id") != F.col("first")))
     by_id = digests.join(firsts, "digest").groupBy("id").agg(F.bool_or(whole).alias("whole"))
     return by_id.join(by_text, "id", "left")
 
 
-def cut_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: str = "doc_id", text: str = "text", fragments: int | None = None) -> DataFrame:
+def cut_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: str = "doc_id", text: str = "text", fragments: int | None = None, unit: str = "bytes") -> DataFrame:
     """``docs`` with a column ``cut``: ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept_text``.
 
-    Works on the UTF-8 bytes of whole texts; a null text counts as empty. Texts
-    shorter than ``length`` stay as they are. ``kept_text`` leaves out characters
+    Works on the UTF-8 bytes of whole texts; a null text counts as empty. Passages
+    have ``length`` bytes, or so many words if ``unit`` is "words"; shorter texts
+    stay as they are. ``kept_text`` leaves out characters
     of which only a part remains; digest and counts are those of the bytes.
     ``key`` holds whole numbers; rows that repeat one share its outcome.
     """
-    found = find_repeated(docs, length, keep, key, text, fragments).toDF("_id", "_whole", "_spans")
+    found = find_repeated(docs, length, keep, key, text, fragments, unit).toDF("_id", "_whole", "_spans")
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
     def remove(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from adledger.llm import language_id, piece_codec, queries, repeated_passages, similar_documents, source_mix
 from adledger.session import materialize, new_work_dir
 
-#: Bytes of about fifty words: a passage this long that repeats is boilerplate or a copy.
-PASSAGE_BYTES = 256
+#: A passage of more than fifty words that repeats is boilerplate or a copy.
+PASSAGE_WORDS = 51
 MIN_LEAD = 0.2
 #: Texts run to kilobytes, so Python workers get fewer of them at once than Spark's default.
 ROWS_PER_BATCH = 1000
@@ -55,7 +55,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_later_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut long passages that occurred before; documents of which nothing is left go."""
-    cut = repeated_passages.cut_repeated(with_keys(docs), PASSAGE_BYTES, keep="first", key="_key")
+    cut = repeated_passages.cut_repeated(with_keys(docs), PASSAGE_WORDS, keep="first", key="_key", unit="words")
     left = cut.where((F.col("cut.n_removed") == 0) | (F.trim("cut.kept_text") != ""))
     text = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(F.col("cut.kept_text"))
     return left.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)

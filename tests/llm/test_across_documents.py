@@ -92,6 +92,27 @@ def test_repeated_passages_with_odd_rows(odd_documents, no_documents):
     assert repeated_passages.cut_repeated(no_documents).collect() == []
 
 
+@pytest.mark.parametrize("keep", repeated_passages.KEEP)
+def test_repeated_words_equal_a_search_of_all_windows(spark, keep):
+    docs, length = _corpus(spark).unionAll(spark.createDataFrame([(600, " a b" * 40), (601, "ab " * 9), (602, "ab " * 9)], "doc_id long, text string")), 12
+    texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    places, whole = defaultdict(list), set()
+    for i in sorted(texts):
+        found = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", texts[i])]
+        for (a, _), (_, b) in zip(found, found[length - 1 :]):
+            places[texts[i][a:b]].append((i, a, b))
+        if len(found) >= length and any(texts[i] == t for j, t in texts.items() if j < i or keep == "none" and j != i):
+            whole.add(i)
+    covered = defaultdict(set, {i: set(range(len(texts[i]))) for i in whole})
+    for found in places.values():
+        for i, a, b in found[1:] if keep == "first" else found if len(found) > 1 else []:
+            covered[i].update(range(a, b))
+    for r in repeated_passages.cut_repeated(docs, length, keep, unit="words").select("doc_id", "cut.*").collect():
+        kept = bytes(b for k, b in enumerate(texts[r.doc_id]) if k not in covered[r.doc_id])
+        assert (r.n_removed, r.kept_sha256) == (len(covered[r.doc_id]), hashlib.sha256(kept).hexdigest())
+    assert covered[600] and not covered[602]
+
+
 def test_a_repeated_row_does_not_match_itself(spark):
     text = " ".join(f"word{i}" for i in range(90))
     docs = spark.createDataFrame([(1, text), (1, text), (2, "other " + text[:300])], "doc_id long, text string")

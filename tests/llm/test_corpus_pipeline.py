@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on rows that repeat an id or have none."""
+"""Stages of the corpus pipeline on rows with unclear ids and on passages of short words."""
 
 import pytest
 
@@ -19,3 +19,10 @@ def test_every_different_text_stays_once(spark, unclear_ids):
     for kept in (one, corpus_pipeline.drop_later_passages(spark, one, ""), corpus_pipeline.drop_later_passages(spark, unclear_ids, "")):
         rows = [(r.doc_id, r.text) for r in kept.collect()]
         assert len(rows) == 4 and set(rows) == expected
+
+
+def test_short_words_count_as_much_as_long_ones(spark):
+    short, long = " ".join("abcdefghijklmnopqrstuvwxyz"[i % 26] + str(i % 7) for i in range(51)), " ".join(f"longerword{i}" for i in range(50))
+    docs = spark.createDataFrame([(i, f"start{i} {short} middle{i} {long} end{i}", "en", "s", 0) for i in range(2)], "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_later_passages(spark, docs, "").collect()}
+    assert short in left[0] and left[1] == f"start1  middle1 {long} end1"
