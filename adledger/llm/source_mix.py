@@ -3,15 +3,17 @@
 Documents are counted by exact length. Every source is taken whole as often as
 its budget allows; the rest of the budget is a subset-sum problem over the
 length counts: an even share of each length first, then whole documents from
-long to short, and at last a bounded knapsack over what is left, held as the
-bits of one integer. Which documents of a length are taken follows from a
+long to short, and at last a bounded knapsack over what is left, with the step
+that first reached each sum. Which documents of a length are taken follows from a
 seeded hash.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,10 @@ from adledger.llm.group_numbers import number_rows
 from adledger.session import materialize
 
 WORDS = r"[^\x20\x09-\x0D]+"
-#: The knapsack fills at most this many words, more than any usual document holds.
+#: Room left to the knapsack: at least so many words,
 KNAPSACK_WORDS = 1 << 15
+#: or 64 of the longest document up to this size, and at any rate four of them.
+KNAPSACK_MOST = 1 << 23
 
 
 def budgets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
@@ -43,42 +47,63 @@ def budgets(sizes: Sequence[int], weights: Sequence[float], total: float, most:
 
 def knapsack(counts: dict[int, int], budget: int) -> dict[int, int]:
     """How many of each length (at most its count) give the largest sum within ``budget``."""
-    within, reach, steps = (1 << (budget + 1)) - 1, 1, []
+    unit = math.gcd(*counts) or 1
+    budget //= unit
+    reached, by, steps = np.zeros(budget + 1, bool), np.zeros(budget + 1, np.int32), []
+    reached[0] = True
     for length, count in sorted(counts.items(), reverse=True):
-        count, part = min(count, budget // length), 1
-        while count > 0:  # parts of 1, 2, 4, ... copies make up every number of copies
+        count, part = min(count, budget * unit // length), 1
+        while count > 0 and not reached[budget]:  # parts of 1, 2, 4, ... copies make up every number of copies
             part = min(part, count)
-            steps.append((length, part, reach))
-            reach |= (reach << (length * part)) & within
+            words = length // unit * part
+            fresh = np.flatnonzero(reached[: budget + 1 - words] > reached[words:]) + words
+            reached[fresh], by[fresh] = True, len(steps)
+            steps.append((length, part))
             count, part = count - part, part * 2
-        if reach >> budget & 1:
-            break
-    at, taken = reach.bit_length() - 1, {}
-    for length, part, before in reversed(steps):
-        if not before >> at & 1:
-            at -= length * part
-            taken[length] = taken.get(length, 0) + part
+    at, taken = int(np.flatnonzero(reached)[-1]), {}
+    while at:  # the rest of a sum was reached by earlier steps
+        length, part = steps[by[at]]
+        taken[length] = taken.get(length, 0) + part
+        at -= length // unit * part
     return taken
 
 
-def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
-    """How many documents of each length to take so that their words come close to ``budget`` from below."""
-    total = sum(length * n for length, n in counts.items())
-    budget = min(budget, total)
-    taken = {length: n * budget // total for length, n in counts.items()} if total else {}
+def _fill(counts: dict[int, int], taken: dict[int, int], budget: int, room: int) -> dict[int, int]:
+    """Add to ``taken`` from long to short until about ``room`` words are left, and fill these exactly if possible."""
+    taken = dict(taken)
     left = budget - sum(length * n for length, n in taken.items())
     for length in sorted(taken, reverse=True):
-        if left <= KNAPSACK_WORDS:
+        if left <= room:
             break
-        more = min(counts[length] - taken[length], (left - KNAPSACK_WORDS) // length)
+        more = min(counts[length] - taken[length], (left - room) // length) if length else 0
         taken[length] += more
         left -= more * length
     spare = {length: counts[length] - n for length, n in taken.items() if 0 < length <= left and counts[length] > n}
-    for length, more in knapsack(spare, min(left, KNAPSACK_WORDS)).items():
+    for length, more in knapsack(spare, left).items():
         taken[length] += more
     return taken
 
 
+def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
+    """How many documents of each length to take so that their words come close to ``budget`` from below.
+
+    If an even share of each length leaves a gap, as with few or very long
+    documents, the share is taken of what exceeds the knapsack's room only.
+    """
+    total = sum(length * n for length, n in counts.items())
+    if not total:
+        return dict.fromkeys(counts, 0)
+    budget = min(budget, total)
+    room = max(KNAPSACK_WORDS, min(64 * max(counts), KNAPSACK_MOST), 4 * max(counts))
+    best: dict[int, int] = {}
+    for shared in (budget, max(0, budget - room)):
+        taken = _fill(counts, {length: n * shared // total for length, n in counts.items()}, budget, room)
+        best = max(best, taken, key=lambda t: sum(length * n for length, n in t.items()))
+        if sum(length * n for length, n in best.items()) == budget:
+            break
+    return best
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 7, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """``key``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` of every row.
 

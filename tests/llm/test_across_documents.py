@@ -186,6 +186,16 @@ def test_knapsack_finds_the_best_sum():
         assert sum(length * n for length, n in taken.items()) == max(s for s in sums if s <= budget)
 
 
+def test_few_long_documents_fill_their_budget():
+    def words(counts, budget):
+        return sum(length * n for length, n in source_mix.fit_budget(counts, budget).items())
+
+    books = {49_000: 1, 50_000: 1, 51_000: 1}
+    assert [words(books, b) for b in (48_999, 75_000, 99_500, 150_000)] == [0, 51_000, 99_000, 150_000]
+    assert words({1_000_000: 3, 40_000: 2, 7: 1}, 1_080_010) == 1_080_007
+    assert words({60_000 + 7 * i: 2 for i in range(400)}, 20_000_000) > 19_999_990
+
+
 def test_mix_reaches_its_targets(spark, odd_documents, no_documents):
     docs = _corpus(spark, 400).selectExpr("doc_id", "text", "CASE WHEN doc_id % 2 = 0 THEN 'big' WHEN doc_id % 5 < 3 THEN concat('s', doc_id % 5) END source")
     rows = source_mix.mix_sources(docs).collect()
