@@ -62,9 +62,14 @@ def drop_later_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources have their target shares."""
-    copies = source_mix.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Repeat or leave out documents so that the sources have their target shares.
+
+    Whole rows go through the mix, so that each gets its own copies, also if rows
+    share an id or have none.
+    """
+    rows = docs.select(F.struct(docs.columns).alias("doc"), "text", "source")
+    mixed = source_mix.mix_sources(rows, key="doc").where("copies > 0")
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on rows with unclear ids and on passages of short words."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -21,6 +23,13 @@ def test_every_different_text_stays_once(spark, unclear_ids):
         assert len(rows) == 4 and set(rows) == expected
 
 
+def test_every_row_gets_its_own_copies(spark, unclear_ids):
+    docs = unclear_ids.unionAll(spark.createDataFrame([(9, "x " * 700, "en", "t", 0)], unclear_ids.schema))
+    copies = Counter((r.doc_id, r.source) for r in corpus_pipeline.mix_to_weights(spark, docs, "").collect())
+    # source s has 480 words of the 1180 and is taken twice
+    assert copies == {(1, "s"): 4, (2, "s"): 4, (None, "s"): 4, (9, "t"): 1}
+
+
 def test_short_words_count_as_much_as_long_ones(spark):
     short, long = " ".join("abcdefghijklmnopqrstuvwxyz"[i % 26] + str(i % 7) for i in range(51)), " ".join(f"longerword{i}" for i in range(50))
     docs = spark.createDataFrame([(i, f"start{i} {short} middle{i} {long} end{i}", "en", "s", 0) for i in range(2)], "doc_id long, text string, lang string, source string, n_chars long")
