@@ -1,7 +1,7 @@
 """Fingerprint documents so that the paragraphs in which two versions differ can be read off.
 
 A text's fingerprint is an invertible Bloom lookup table over the digests of its
-paragraphs (lines with a character in them): every digest is added to one cell
+paragraphs (sentences, lines, and parts of long ones): every digest is added to one cell
 in each of three parts of the table, and a cell holds a count and two XOR sums.
 Subtracting the cells of two versions cancels all common paragraphs. Cells left
 with a single digest give it away; taking it out of its other cells frees more
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from adledger.session import materialize
 
+LONG_PARAGRAPH = 24
+CUT_EVERY = 8
 PARTS = 3
 FINGERPRINT_CELLS = 12
 FIRST_CELLS = 48
@@ -29,9 +31,23 @@ SWEEPS = 4
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the non-empty lines of a text; none for null."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line != "")
-    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    """Distinct 64-bit digests of the paragraphs of a text; none for null.
+
+    A paragraph is a sentence or a line. From its word ``LONG_PARAGRAPH`` on it
+    also ends after every word whose hash is a multiple of ``CUT_EVERY``, so that
+    versions of a long one are cut at the same words.
+    """
+
+    def cut(word: Column, at: Column) -> Column:
+        ends = (at >= LONG_PARAGRAPH) & (F.xxhash64(word) % CUT_EVERY == 0)
+        return F.when(ends, F.concat(word, F.lit("\n"))).otherwise(word)
+
+    def parts(line: Column) -> Column:
+        return F.split(F.array_join(F.transform(F.split(line, " "), cut), " "), "\n ?")
+
+    lines = F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?]) +")
+    pieces = F.filter(F.flatten(F.transform(lines, parts)), lambda piece: piece != "")
+    return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
 
 
 def _cell(digest: Column, part: int, cells: int) -> Column:

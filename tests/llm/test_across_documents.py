@@ -148,6 +148,15 @@ def test_edited_versions_and_their_likeness(spark):
     assert found[1].fingerprint == found[90_000].fingerprint
 
 
+def test_versions_of_a_single_long_line_are_alike(spark):
+    pick = random.Random(4)
+    plain = [" ".join(f"w{pick.randrange(10**6)}" for _ in range(300)) for _ in range(4)]
+    sentences = [". ".join(" ".join(f"w{pick.randrange(10**6)}" for _ in range(6)) for _ in range(8)) for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(plain + sentences)), "doc_id long, text string")
+    for r in version_sketch.fingerprint_versions(docs).collect():
+        assert r.near_edited > 0.3 and r.near_next == 0
+
+
 def test_versions_with_odd_rows(odd_documents, no_documents):
     assert version_sketch.fingerprint_versions(odd_documents).count() == odd_documents.count()
     assert version_sketch.fingerprint_versions(odd_documents.limit(1)).first().near_next == 1.0
