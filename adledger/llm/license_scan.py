@@ -1,14 +1,15 @@
 """Find license notices in documents.
 
-The word trigrams of the license templates are winnowed (of every few in a row
-the one with the least hash stays) into an inverted index. A document's
-trigrams are looked up in it; hits on about the same diagonal make a candidate,
+An inverted index holds the word trigrams of the license templates, and word
+pairs of those so short that a missing word can break every trigram. A
+document's word grams are looked up in it; hits on about the same diagonal make a candidate,
 which a banded alignment of words confirms, giving the matched share of the
 template and the span in the document.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -39,20 +40,25 @@ def _folded(texts: Texts) -> Texts:
     return Texts(_WORD_BYTES[texts.data], texts.starts)
 
 
-def template_index(templates: dict[str, str], window: int = 4) -> tuple[list[np.ndarray], dict[int, list[tuple[int, int]]]]:
-    """The word hashes of each template, and where each winnowed trigram stands: hash to (template, word)."""
+def gram_size(n_words: int, min_coverage: float) -> int:
+    """Words in a row, at most ``GRAM``, that stay whole wherever a template misses as many words as it may."""
+    missing = n_words - math.ceil(min_coverage * n_words)
+    return max(1, min(GRAM, math.ceil((n_words - missing) / (missing + 1))))
+
+
+def template_index(templates: dict[str, str], min_coverage: float) -> tuple[list[np.ndarray], dict[int, dict[int, list[tuple[int, int]]]]]:
+    """The word hashes of each template, and by size where each word gram stands: hash to (template, word)."""
     found = words(_folded(flatten(pa.array(list(templates.values()), pa.string()))))
     sequences = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
     if any(len(s) < GRAM for s in sequences):
         raise ValueError(f"a template needs at least {GRAM} words")
-    grams, at = word_grams(found, GRAM)
-    index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for t, (a, b) in enumerate(zip(found.first[:-1], found.first[1:])):
-        own = np.flatnonzero((at >= a) & (at < b))
-        windows = [own[i : i + window] for i in range(max(1, len(own) - window + 1))]
-        for i in sorted({w[np.argmin(grams[w])] for w in windows}):
-            index[int(grams[i])].append((t, int(at[i] - a)))
-    return sequences, index
+    index: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+    for size in {gram_size(len(s), min_coverage) for s in sequences}:
+        grams, at = word_grams(found, size)
+        for gram, word, t in zip(grams.tolist(), at.tolist(), (np.searchsorted(found.first, at, side="right") - 1).tolist()):
+            if gram_size(len(sequences[t]), min_coverage) == size:
+                index[size][gram].append((t, word - int(found.first[t])))
+    return sequences, {size: dict(places) for size, places in index.items()}
 
 
 def align(template: np.ndarray, words_: np.ndarray, begin: int, band: int) -> tuple[int, int, int]:
@@ -87,18 +93,19 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = NOTICES, min_cove
     texts give no row; repeated rows give a row each time.
     """
     names = list(templates)
-    sequences, index = template_index(templates)
-    known = np.array(sorted(index), np.uint64)
+    sequences, index = template_index(templates, min_coverage)
+    known = {size: np.array(sorted(grams), np.uint64) for size, grams in index.items()}
 
     def matches(texts: Texts) -> Iterator[tuple[int, str, float, int, int]]:
         found = words(_folded(texts))
-        grams, at = word_grams(found, GRAM)
-        hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams)
-        owner = np.searchsorted(found.first, at[hits], side="right") - 1
         places: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for hit, d in zip(hits, owner):
-            for t, offset in index[int(grams[hit])]:
-                places[int(d)][t].append(int(at[hit]) - offset)
+        for size, own in known.items():
+            grams, at = word_grams(found, size)
+            hits = np.flatnonzero(own[np.minimum(np.searchsorted(own, grams), len(own) - 1)] == grams)
+            owner = np.searchsorted(found.first, at[hits], side="right") - 1
+            for hit, d in zip(hits, owner):
+                for t, offset in index[size][int(grams[hit])]:
+                    places[int(d)][t].append(int(at[hit]) - offset)
         for d, by_template in places.items():
             own = found.hashes[found.first[d] : found.first[d + 1]]
             candidates = []

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -80,8 +81,6 @@ def test_codewords_differ_in_several_places():
 
 
 def _metrics(text):
-    import re
-
     text = text or ""
     found = re.findall(r"[^\x20\x09-\x0D]+", text)
     grams = [tuple(found[i : i + 3]) for i in range(len(found) - 2)]
@@ -119,3 +118,13 @@ def test_licenses_are_found_with_small_changes(spark, odd_documents, no_document
     hit = found[1, "apache-2.0"]
     assert text[hit.start : hit.end] == "Licensed under the *Apache* License, Version 2.0" and hit.coverage == 1.0
     assert license_scan.scan_licenses(odd_documents).collect() == license_scan.scan_licenses(no_documents).collect() == []
+
+
+def test_licenses_are_found_with_any_word_changed(spark):
+    changed = []
+    for name, notice in license_scan.NOTICES.items():
+        own = re.findall("[A-Za-z0-9]+", notice)
+        changed += [(name, " ".join([*own[:i], "changed", *own[i + 1 :]])) for i in range(len(own)) if len(own) - 1 >= 0.8 * len(own)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate([*changed, ("mit", "Released under an MIT License")])], "doc_id long, text string")
+    found = {r.doc_id: r.coverage for r in license_scan.scan_licenses(docs).collect()}
+    assert len(found) == len(changed) + 1 and min(found.values()) >= 0.8
