@@ -1,17 +1,16 @@
 """Remove long passages that occur more than once, byte by byte.
 
 A passage of ``length`` bytes or words is repeated if it also starts somewhere else, in
-the same text or another. Sorting all suffixes of a corpus would find these;
-here only the suffixes that can have a match are sorted, in parts:
+the same text or another. Only equality at the full length matters, so passages are
+compared by hashes of windows, without a suffix array or match lengths:
 
 1. Of the substrings of half that length inside a passage, the one with the
    least hash is its key. Equal passages have equal keys, and neighbouring
    passages mostly share theirs, so a text has one key for about a hundred bytes.
 2. Keys that occur once are dropped. For the others the text around them goes to
    the task that has the key.
-3. There the passages are put in suffix order up to ``length`` bytes. In this
-   order the previous and the next smaller text position next to a passage give
-   its longest earlier and later matches; a match counts if it is ``length`` long.
+3. There the 64-bit hashes of whole passages are sorted, equal ones by place in
+   the texts. Neighbours with the same hash match.
 
 Texts equal from end to end are matched by their digest beforehand, so that
 thousands of copies are searched once.
@@ -134,13 +133,13 @@ def matched_passages(slices: pa.Table, length: int, later_too: bool, unit: str =
     start = np.arange(len(owner)) + (first - np.cumsum(n) + n)[owner]
     start, end = (found.start[start], found.end[start + length - 1]) if unit == "words" else (start, start + length)
     hashes = substring_hashes(pieces.sums(), start, end)
-    # suffix order up to ``length`` bytes; equal passages follow each other by text position
-    suffixes = np.argsort(hashes, kind="stable")
-    same = hashes[suffixes[1:]] == hashes[suffixes[:-1]]
+    # equal passages follow each other by text position
+    ranked = np.argsort(hashes, kind="stable")
+    same = hashes[ranked[1:]] == hashes[ranked[:-1]]
     matched = np.zeros(len(owner), bool)
-    matched[suffixes[1:][same]] = True
+    matched[ranked[1:][same]] = True
     if later_too:
-        matched[suffixes[:-1][same]] = True
+        matched[ranked[:-1][same]] = True
     hit = np.flatnonzero(matched)
     new = np.append(True, (np.diff(hit) > 1) | (owner[hit[1:]] != owner[hit[:-1]]))[: len(hit)]
     first, last = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1] if len(hit) else hit
