@@ -11,11 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.llm import host_quality, language_id, license_scan, piece_codec, repeated_passages, sharding, similar_documents, source_mix, token_counts, version_sketch
+from adledger.llm import host_quality, language_id, license_scan, piece_codec, repeated_passages, sharding, similar_documents, source_audit, source_mix, token_counts, url_filter, version_sketch
 from adledger.sources.readers import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
+#: Host, path and verdict of the hosts and sections that are let in or kept out.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table of documents: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``."""
@@ -80,3 +89,14 @@ def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_document_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality counts and the verdict on it and its source."""
     return host_quality.judge_hosts(documents(spark, tables_dir))
+
+
+def filter_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path, the listed rule that covers it and the verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def audit_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_audit.audit_sources(documents(spark, tables_dir))
