@@ -188,7 +188,9 @@ def mine_hard_negatives(
     n, dims, largest = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0)), F.coalesce(F.max(norm), F.lit(0.0))).first()
     if largest > LARGEST_SCORE:
         raise ValueError(f"scores up to {largest:.0f} are too large; lower the scale")
-    dims, parts = max(dims, 1), max(-(-n // rows_per_part), 1)
+    # enough parts for all cores, but none of a few rows only, as each meets all anchors
+    busy = min(vectors.sparkSession.sparkContext.defaultParallelism, n // ROWS_AT_ONCE)
+    dims, parts = max(dims, 1), max(-(-n // rows_per_part), busy, 1)
     primes = choose_primes(dims, int(largest) + 1)
     rows = rows.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(dims) - F.size("vector"))))
 

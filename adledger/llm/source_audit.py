@@ -139,17 +139,16 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top_terms: int = 10) -> D
     The result has a row for each two sources of a language, so the number of
     sources has to stay in the thousands.
     """
-    texts = materialize(collapse_copies(docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))))
-    counted = texts.select("lang", "text", "copies").mapInArrow(_count_terms, "lang string, source string, term string, docs long, count long")
+    docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
+    counted = collapse_copies(docs).select("lang", "text", "copies").mapInArrow(_count_terms, "lang string, source string, term string, docs long, count long")
     cells = counted.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
-    in_lang = Window.partitionBy("lang", "term")
-    cells = cells.withColumns({"_docs": F.sum("docs").over(in_lang), "lang_count": F.sum("count").over(in_lang), "_first": F.row_number().over(in_lang.orderBy("source")) == 1})
-    kept = materialize(cells.where(F.col("_docs") >= min_docs).select("lang", "source", "term", "count", "lang_count", "_first"))
+    terms = cells.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("lang_count"), F.collect_list(F.struct("source", "count")).alias("cells"))
+    terms = materialize(terms.where(F.col("docs") >= min_docs).drop("docs"))
+    kept = terms.select("lang", "term", "lang_count", F.inline("cells"))
 
-    roster = texts.select("lang", F.explode("copies.source").alias("source")).distinct()
-    of_lang = kept.groupBy("lang").agg(F.count_if("_first").alias("lang_terms"), F.sum("count").alias("lang_total"))
+    of_lang = terms.groupBy("lang").agg(F.count("*").alias("lang_terms"), F.sum("lang_count").alias("lang_total"))
     of_source = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    sources = roster.join(of_source, ["lang", "source"], "left").join(of_lang, "lang", "left").fillna(0, ["total", "lang_terms", "lang_total"])
+    sources = docs.select("lang", "source").distinct().join(of_source, ["lang", "source"], "left").join(of_lang, "lang", "left").fillna(0, ["total", "lang_terms", "lang_total"])
     n_sources = F.count("*").over(Window.partitionBy("lang"))
     sources = materialize(sources.withColumn("blocks", (F.ceil(F.col("lang_terms") * n_sources / BLOCK_CELLS) + 1).cast("int")))
 
