@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adledger.llm.blocked_bloom import build_filter
 from adledger.llm.text_arrays import LOWER, cuts, flatten, give_back_memory
 from adledger.session import materialize
 
@@ -75,14 +76,20 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def collapse_copies(docs: DataFrame) -> DataFrame:
     """Each different text of a ``lang`` once, with ``copies``: how many documents of each source have it.
 
-    Texts are told apart by their SHA-256, and each is shuffled once, after the
-    copies that one task reads are already collapsed. A list of copies is never
-    longer than the number of sources.
+    Texts are told apart by their SHA-256. Only those that may occur twice, by a
+    Bloom filter of all repeated ones, are shuffled; the others stay where they are
+    read. A list of copies is never longer than the number of sources.
     """
-    keyed = docs.select("lang", "source", "text", F.sha2("text", 256).alias("_digest"))
-    by_source = keyed.groupBy("lang", "_digest", "source").agg(F.count("*").alias("n"))
-    copies = by_source.groupBy("lang", "_digest").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
-    return keyed.select("lang", "_digest", "text").dropDuplicates(["lang", "_digest"]).join(copies, ["lang", "_digest"])
+    keyed = docs.select("lang", "source", "text", F.concat_ws(" ", F.sha2("text", 256), "lang").alias("_same"))
+    by_source = keyed.groupBy("_same", "source").agg(F.count("*").alias("n"))
+    copies = by_source.groupBy("_same").agg(F.collect_list(F.struct("source", "n")).alias("copies"), F.sum("n").alias("_n"))
+    repeated = materialize(copies.where("_n > 1").drop("_n"))
+    maybe = build_filter(repeated, "_same", repeated.count()).may_have(F.col("_same"))
+    marked = keyed.withColumn("_maybe", maybe)
+    own = F.array(F.struct("source", F.lit(1).cast("long").alias("n")))
+    alone = marked.where("NOT _maybe").select("lang", "text", own.alias("copies"))
+    once = marked.where("_maybe").dropDuplicates(["_same"]).join(repeated, "_same", "left")
+    return alone.unionByName(once.select("lang", "text", F.coalesce("copies", own).alias("copies")))
 
 
 def share(count: Column | str, total: Column | str, terms: Column | str) -> Column:
@@ -140,7 +147,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top_terms: int = 10) -> D
     sources has to stay in the thousands.
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counted = collapse_copies(docs).select("lang", "text", "copies").mapInArrow(_count_terms, "lang string, source string, term string, docs long, count long")
+    counted = collapse_copies(docs).mapInArrow(_count_terms, "lang string, source string, term string, docs long, count long")
     cells = counted.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
     terms = cells.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("lang_count"), F.collect_list(F.struct("source", "count")).alias("cells"))
     terms = materialize(terms.where(F.col("docs") >= min_docs).drop("docs"))

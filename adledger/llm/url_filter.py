@@ -10,55 +10,20 @@ possible hit are shuffled. An exact hash join then removes the false positives.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adledger.llm.text_arrays import Texts, cuts, flatten, substring_hashes, text_function
+from adledger.llm.blocked_bloom import BlockedBloom, build_filter
+from adledger.llm.text_arrays import Texts, cuts, flatten, substring_hashes
 from adledger.session import materialize
 
-#: A block is one 32-byte run of eight words, and a key sets one bit in each word.
-WORDS = 8
-MAX_BLOCKS = 1 << 20
-KEYS_PER_BLOCK = 16
 #: Copies of each confirmed rule, over which the pages of a common one are dealt.
 COPIES = 32
 
 
-@dataclass
-class BlockedBloom:
-    """Bits of all keys; a key touches one row of ``words`` only."""
-
-    words: np.ndarray
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        block = self.words[(hashes >> np.uint64(40)) % np.uint64(len(self.words))]
-        bits = (hashes[:, None] >> np.arange(0, 5 * WORDS, 5, dtype=np.uint64)) & np.uint64(31)
-        return ((block >> bits) & np.uint64(1)).all(axis=1)
-
-
-def _hash_text(texts: Texts) -> dict[str, np.ndarray]:
-    return {"hash": substring_hashes(texts.sums(), texts.starts[:-1], texts.starts[1:] - 1).view(np.int64)}
-
-
-def build_filter(keys: DataFrame, key: str, n_keys: int, max_blocks: int = MAX_BLOCKS) -> BlockedBloom:
-    """The filter of a column of texts, built by the workers and read as one array.
-
-    It takes 16 bits a key but never more than ``max_blocks`` blocks (32 MB). A
-    longer list makes it less selective, not wrong.
-    """
-    blocks = max(1, min(max_blocks, n_keys // KEYS_PER_BLOCK))
-    hashed = keys.select(text_function(_hash_text, "hash long")(F.col(key))["hash"].alias("hash"))
-    words = [F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(hash, {5 * i}) & 31 AS int)))").alias(f"w{i}") for i in range(WORDS)]
-    found = hashed.groupBy(F.expr(f"shiftrightunsigned(hash, 40) % {blocks}").alias("block")).agg(*words).toArrow()
-    out = np.zeros((blocks, WORDS), np.uint64)
-    out[found["block"].to_numpy()] = np.column_stack([found[f"w{i}"].to_numpy() for i in range(WORDS)]).view(np.uint64)
-    return BlockedBloom(out)
-
-
 def _pieces(texts: Texts, bloom: BlockedBloom, path_lengths: list[int]) -> pa.Array:
     """For each address, the pieces that the filter may hold: from the start of a label of the host to a listed path length."""
     data, ends, sums = texts.data, texts.starts[1:] - 1, texts.sums()

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from adledger.llm import hard_negatives, source_audit, url_filter
+from adledger.llm import blocked_bloom, hard_negatives, source_audit, url_filter
 
 
 def plain_verdict(url, rules, otherwise="allow"):
@@ -41,10 +41,9 @@ def test_url_rules_decide_as_a_plain_search_does(spark):
 def test_the_filter_holds_all_its_keys_and_few_others(spark):
     keys = spark.range(20_000).select(F.concat(F.lit("key "), "id").alias("key"))
     others = spark.range(20_000).select(F.concat(F.lit("other "), "id").alias("key"))
-    hashes = [np.array([r[0] for r in df.select(url_filter.text_function(url_filter._hash_text, "hash long")("key")["hash"]).collect()], np.int64).view(np.uint64) for df in (keys, others)]
-    bloom = url_filter.build_filter(keys, "key", 20_000)
-    assert bloom.may_hold(hashes[0]).all()
-    assert bloom.may_hold(hashes[1]).mean() < 0.02
+    bloom = blocked_bloom.build_filter(keys, "key", 20_000)
+    assert keys.select(bloom.may_have(F.col("key")).alias("hit")).where("hit").count() == 20_000
+    assert others.select(bloom.may_have(F.col("key")).alias("hit")).where("hit").count() < 400
 
 
 def plain_audit(docs, min_docs, top):
