@@ -137,8 +137,8 @@ def top_wow_growth(weekly: DataFrame, weeks: DataFrame, adjacent_only: bool = Fa
     if adjacent_only:
         prev = F.when(F.date_diff(F.col("week_start"), F.col("_prev_week")) == 7, prev)
     candidates = restrict_to_periods(full.withColumn("_prev", prev), weeks, "week_start").where(F.col("_prev") > 0)
-    growth = F.lit(100.0) * _as_double(F.col("_spend") - F.col("_prev")) / _as_double("_prev")
-    ranked = candidates.withColumn("wow_growth_pct", round_half_away(growth, 1))
+    growth = round_ratio((F.col("_spend") - F.col("_prev")) * 100, F.col("_prev"), 1)
+    ranked = candidates.withColumn("wow_growth_pct", growth)
     top = ranked.orderBy(
         F.col("wow_growth_pct").desc(), F.col("campaign_id").asc_nulls_last(), F.col("week_start").asc()
     ).limit(k)

@@ -2,7 +2,8 @@
 
 Folder layout under a warehouse root::
 
-    raw/<table>                  raw feeds, replaced by each load; lookups copied once
+    raw/<table>                  raw feeds, one snapshot a load, all tables switched together
+    raw/fx_rates, raw/dma_region_map   lookups, created once and then edited by planners
     marts/<version>/<table>      one complete set of marts per build, never modified
     marts/_published             append-only log of published versions
     runs/<version>/quality_report  the check report of a gated build
@@ -24,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.plans import answers, quality
+from adledger.plans.lookups import SEEDS, seed_table
 from adledger.plans.marts import FACT_GRAIN, MART_CAMPAIGN_PERFORMANCE_COLUMNS, mart_campaign_performance
 from adledger.plans.model import Warehouse
 from adledger.schemas import FEEDS, LOOKUPS
 from adledger.sources.readers import flatten_search_feed, load_csv, load_ndjson, load_parquet, path_exists, read_table
 from adledger.session import materialize
+from adledger.sources.snapshots import SnapshotStore
 from adledger.sources.sinks import overwrite_table, publish_view, write_partitioned
 
 RAW_TABLES = ["meta_ads_daily", "google_ads_daily_nested", "google_ads_daily", "store_visits", "campaign_metadata"]
@@ -52,7 +55,7 @@ class Layout:
 
     root: str
 
-    def raw(self, name: str) -> str:
+    def lookup(self, name: str) -> str:
         return f"{self.root}/raw/{name}"
 
     def marts(self, version: str, name: str) -> str:
@@ -96,43 +99,57 @@ def read_feed(spark: SparkSession, landing: str, name: str, fmt: str = "parquet"
     raise ValueError(f"unsupported feed format: {fmt}")
 
 
-def load_raw(spark: SparkSession, landing: str, root: str, formats: dict[str, str] | None = None) -> DataFrame:
-    """Reload the four extracts into raw tables, flattening the nested search feed.
+def raw_store(spark: SparkSession, root: str) -> SnapshotStore:
+    """The raw tables, which a load replaces all at once; earlier loads stay readable by number."""
+    return SnapshotStore(spark, f"{root}/raw")
 
-    Each raw table is replaced, so a rerun leaves the same state; the lookups
-    are not touched. The flattened search table is derived from the stored
+
+def load_raw(spark: SparkSession, landing: str, root: str, formats: dict[str, str] | None = None, build: str | None = None) -> DataFrame:
+    """Load the four extracts into raw tables, flattening the nested search feed.
+
+    Readers see the new tables only when all five are written. A delivery that
+    doesn't fit its schema stops the load and leaves every table as it was. The
+    lookups are not touched. The flattened search table is derived from the stored
     nested one. Returns (table, rows) counted from the written tables.
     """
-    layout = Layout(root)
-    formats = formats or {}
-    for name in ("meta_ads_daily", "store_visits", "campaign_metadata"):
-        overwrite_table(read_feed(spark, landing, name, formats.get(name, "parquet")), layout.raw(name))
-    nested = read_feed(spark, landing, "google_ads_daily", formats.get("google_ads_daily", "parquet"))
-    overwrite_table(nested, layout.raw("google_ads_daily_nested"))
-    overwrite_table(flatten_search_feed(spark.read.parquet(layout.raw("google_ads_daily_nested"))), layout.raw("google_ads_daily"))
+    store, build, formats = raw_store(spark, root), build or new_version(), formats or {}
+    staged = {}
+    for feed in FEEDS:
+        name = "google_ads_daily_nested" if feed == "google_ads_daily" else feed
+        staged[name] = store.stage(read_feed(spark, landing, feed, formats.get(feed, "parquet")), name, build)
+    nested = spark.read.schema(FEEDS["google_ads_daily"]).parquet(f"{store.root}/google_ads_daily_nested/build={build}")
+    staged["google_ads_daily"] = store.stage(flatten_search_feed(nested), "google_ads_daily", build)
+    store.publish(staged)
     register_source_views(spark, root)
-    return _report(spark, [(t, _count(spark, layout.raw(t))) for t in RAW_TABLES])
+    return _report(spark, [(t, store.read(t).count()) for t in RAW_TABLES])
 
 
-def seed_lookups(spark: SparkSession, lookups: str, root: str) -> DataFrame:
-    """Copy the rate card and the market crosswalk into the raw layer."""
+def restore_raw(spark: SparkSession, root: str, number: int) -> None:
+    """Go back to the raw tables of an earlier load, by its publication number."""
+    raw_store(spark, root).restore(number)
+    register_source_views(spark, root)
+
+
+def seed_lookups(spark: SparkSession, lookups: str | None, root: str) -> DataFrame:
+    """Create the rate card and the market crosswalk where the warehouse has none.
+
+    They are copied from the folder ``lookups``, or without one start with the
+    built-in rows. An existing lookup stays as it is. Returns (table, rows).
+    """
     layout = Layout(root)
-    for name in ("fx_rates", "dma_region_map"):
-        overwrite_table(read_table(spark, lookups, name, LOOKUPS[name]), layout.raw(name))
-    return _report(spark, [(t, _count(spark, layout.raw(t))) for t in ("fx_rates", "dma_region_map")])
+    for name in SEEDS:
+        if not path_exists(spark, layout.lookup(name)):
+            first = read_table(spark, lookups, name, LOOKUPS[name]) if lookups else seed_table(spark, name)
+            overwrite_table(first, layout.lookup(name))
+    return _report(spark, [(t, _count(spark, layout.lookup(t))) for t in SEEDS])
 
 
 def raw_warehouse(spark: SparkSession, root: str, lookups: str | None = None) -> Warehouse:
     """The model over the raw layer; lookups come from ``lookups`` or the raw layer."""
-    layout = Layout(root)
-    tables = {
-        "meta_ads_daily": spark.read.parquet(layout.raw("meta_ads_daily")),
-        "google_ads_daily": spark.read.parquet(layout.raw("google_ads_daily_nested")),
-        "store_visits": spark.read.parquet(layout.raw("store_visits")),
-        "campaign_metadata": spark.read.parquet(layout.raw("campaign_metadata")),
-    }
-    for name in ("fx_rates", "dma_region_map"):
-        tables[name] = read_table(spark, lookups, name) if lookups else spark.read.parquet(layout.raw(name))
+    store = raw_store(spark, root)
+    tables = {feed: store.read("google_ads_daily_nested" if feed == "google_ads_daily" else feed) for feed in FEEDS}
+    for name in SEEDS:
+        tables[name] = read_table(spark, lookups, name) if lookups else spark.read.schema(LOOKUPS[name]).parquet(Layout(root).lookup(name))
     return Warehouse(spark, root, tables)
 
 
@@ -149,14 +166,17 @@ def build_marts(spark: SparkSession, root: str, version: str, lookups: str | Non
     Facts and the wide table are partitioned by day and sorted by their grain
     inside each day. Staging is not stored.
     """
-    layout = Layout(root)
     w = raw_warehouse(spark, root, lookups)
-    overwrite_table(w.dim_campaign, layout.marts(version, "dim_campaign"))
-    write_partitioned(w.fct_ad_performance_daily, layout.marts(version, "fct_ad_performance_daily"), "date_day", FACT_GRAIN[1:])
-    write_partitioned(w.fct_store_visits_daily, layout.marts(version, "fct_store_visits_daily"), "date_day", ["dma_code"])
-    fact = spark.read.parquet(layout.marts(version, "fct_ad_performance_daily"))
-    dim = spark.read.parquet(layout.marts(version, "dim_campaign"))
-    wide = mart_campaign_performance(fact, dim)
+    return _write_marts(spark, root, version, w.dim_campaign, w.fct_ad_performance_daily, w.fct_store_visits_daily)
+
+
+def _write_marts(spark: SparkSession, root: str, version: str, dim: DataFrame, fact: DataFrame, visits: DataFrame) -> DataFrame:
+    layout = Layout(root)
+    overwrite_table(dim, layout.marts(version, "dim_campaign"))
+    write_partitioned(fact, layout.marts(version, "fct_ad_performance_daily"), "date_day", FACT_GRAIN[1:])
+    write_partitioned(visits, layout.marts(version, "fct_store_visits_daily"), "date_day", ["dma_code"])
+    stored = spark.read.parquet(layout.marts(version, "fct_ad_performance_daily"))
+    wide = mart_campaign_performance(stored, spark.read.parquet(layout.marts(version, "dim_campaign")))
     write_partitioned(wide, layout.marts(version, "mart_campaign_performance"), "date_day", FACT_GRAIN[1:])
     return _report(spark, [(t, _count(spark, layout.marts(version, t))) for t in MART_TABLES])
 
@@ -204,14 +224,12 @@ def register_source_views(spark: SparkSession, root: str) -> list[str]:
 
     Every load calls this, since it replaces the files behind the views.
     """
-    layout, lookups = Layout(root), ["fx_rates", "dma_region_map"]
-    seeded = all(path_exists(spark, layout.raw(name)) for name in lookups)
-    views = []
-    for name in [*RAW_TABLES, *(lookups if seeded else [])]:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW raw_{name} AS SELECT * FROM parquet.`{layout.raw(name)}`")
-        views.append(f"raw_{name}")
+    layout, store = Layout(root), raw_store(spark, root)
+    views = [publish_view(store.read(name), "raw", name) for name in RAW_TABLES]
+    seeded = all(path_exists(spark, layout.lookup(name)) for name in SEEDS)
     if seeded:
         w = raw_warehouse(spark, root)
+        views += [publish_view(w.table(name), "raw", name) for name in SEEDS]
         views += [publish_view(getattr(w, name), "staging", name) for name in STAGING_VIEWS]
     return views
 
@@ -253,7 +271,11 @@ def check_marts(spark: SparkSession, root: str, version: str, checks: Sequence[s
 
 
 def daily_refresh(spark: SparkSession, landing: str, root: str, formats: dict[str, str] | None = None) -> DataFrame:
-    """Plain daily route: load the raw extracts, rebuild and publish the marts; no checks."""
+    """Plain daily route: load the raw extracts, rebuild and publish the marts; no checks.
+
+    A first run creates missing lookups from the built-in rows.
+    """
+    seed_lookups(spark, None, root)
     loaded = load_raw(spark, landing, root, formats).collect()
     version = new_version()
     built = build_marts(spark, root, version).collect()
@@ -278,6 +300,7 @@ def gated_refresh(
     Returns the stored check report. Raises ``GatedRefreshFailed`` (after the
     report is stored) when a check fails; the published marts are untouched.
     """
+    seed_lookups(spark, None, root)
     load_raw(spark, landing, root, formats).collect()
     version = new_version()
     build_marts(spark, root, version).collect()
@@ -315,7 +338,7 @@ class BuildFailed(quality.QualityGateError):
         self.report = report
 
 
-def full_build(spark: SparkSession, landing: str, lookups: str, root: str, formats: dict[str, str] | None = None) -> DataFrame:
+def full_build(spark: SparkSession, landing: str, lookups: str | None, root: str, formats: dict[str, str] | None = None) -> DataFrame:
     """First deployment: layers, lookups, raw load, staging views, marts, answers, checks.
 
     Returns one row per object created, (layer, name, rows). The marts are

@@ -12,7 +12,7 @@ WITH weekly AS (
 )
 SELECT campaign_id, campaign_name, week_start,
        CAST(round(prev, 2) AS DOUBLE) AS prev_week_spend_usd, CAST(round(s, 2) AS DOUBLE) AS this_week_spend_usd,
-       (sign((100.0 * CAST(s - prev AS DOUBLE) / CAST(prev AS DOUBLE))) * floor(abs((100.0 * CAST(s - prev AS DOUBLE) / CAST(prev AS DOUBLE))) * 10.0 + 0.5) / 10.0 + 0.0) AS wow_growth_pct
+       sign(s - prev) * CAST((abs(CAST((s - prev) * 1000000 AS HUGEINT)) * 2000 + CAST(prev * 1000000 AS HUGEINT)) // (2 * CAST(prev * 1000000 AS HUGEINT)) AS DOUBLE) / 10.0 + 0.0 AS wow_growth_pct
 FROM cands WHERE prev > 0
 ORDER BY wow_growth_pct DESC, campaign_id ASC NULLS LAST, week_start ASC
 LIMIT 10

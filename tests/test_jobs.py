@@ -21,7 +21,7 @@ def test_load_raw_replaces_tables_and_rerun_leaves_same_state(spark, sf0001, scr
     first = _rows(pipeline.load_raw(spark, sf0001, scratch), "table", "rows")
     second = _rows(pipeline.load_raw(spark, sf0001, scratch), "table", "rows")
     assert first == second
-    flat = spark.read.parquet(pipeline.Layout(scratch).raw("google_ads_daily"))
+    flat = pipeline.raw_store(spark, scratch).read("google_ads_daily")
     assert flat.columns == [
         "date", "timestamp_utc", "campaign_id", "campaign_name", "advertising_channel_type",
         "impressions", "clicks", "cost_micros", "conversions", "conversions_value_micros",
