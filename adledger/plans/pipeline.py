@@ -17,21 +17,20 @@ Every job returns a small (table, rows) report counted from what it wrote.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.plans import answers, quality
+from adledger.plans import answers, quality, quarantine
 from adledger.plans.lookups import SEEDS, seed_table
-from adledger.plans.marts import FACT_GRAIN, MART_CAMPAIGN_PERFORMANCE_COLUMNS, mart_campaign_performance
+from adledger.plans.marts import FACT_GRAIN, dim_campaign, mart_campaign_performance
 from adledger.plans.model import Warehouse
 from adledger.schemas import FEEDS, LOOKUPS
 from adledger.sources.readers import flatten_search_feed, load_csv, load_ndjson, load_parquet, path_exists, read_table
 from adledger.session import materialize
-from adledger.sources.snapshots import SnapshotStore
+from adledger.sources.snapshots import SnapshotStore, new_build as new_version
 from adledger.sources.sinks import overwrite_table, publish_view, write_partitioned
 
 RAW_TABLES = ["meta_ads_daily", "google_ads_daily_nested", "google_ads_daily", "store_visits", "campaign_metadata"]
@@ -69,11 +68,6 @@ class Layout:
         return f"{self.root}/runs/{version}/quality_report"
 
 
-def new_version() -> str:
-    """A sortable, unique build version."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-
-
 def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
@@ -305,12 +299,46 @@ def gated_refresh(
     version = new_version()
     build_marts(spark, root, version).collect()
     report = check_marts(spark, root, version, checks)
+    _pass_or_raise(root, version, report)
+    publish(spark, root, version)
+    return report
+
+
+def _pass_or_raise(root: str, version: str, report: DataFrame) -> None:
     try:
         quality.enforce(report)
     except quality.QualityGateError as failure:
         raise GatedRefreshFailed(failure.failed, version, Layout(root).quality_report(version)) from None
+
+
+def quarantine_refresh(spark: SparkSession, landing: str, root: str, formats: dict[str, str] | None = None) -> DataFrame:
+    """Load, set aside the rows that the quality checks would reject, check the rest and publish it.
+
+    The rows set aside are stored beside the marts as ``set_aside_campaigns`` and
+    ``set_aside_facts``, each with its reason. A check that still fails raises
+    ``GatedRefreshFailed`` and leaves the published marts as they were. Returns what
+    became of every fact row (``fact_outcomes``).
+    """
+    seed_lookups(spark, None, root)
+    load_raw(spark, landing, root, formats).collect()
+    version, layout, w = new_version(), Layout(root), raw_warehouse(spark, root)
+    planning = materialize(quarantine.judge_planning(w.stg_campaign_metadata))
+    kept = planning.where("reason IS NULL").drop("reason")
+    facts = materialize(quarantine.judge_facts(w.fct_ad_performance_daily, kept))
+    overwrite_table(planning.where("reason IS NOT NULL"), layout.marts(version, "set_aside_campaigns"))
+    overwrite_table(facts.where(F.col("outcome") != quarantine.PUBLISHED), layout.marts(version, "set_aside_facts"))
+    clean = facts.where(F.col("outcome") == quarantine.PUBLISHED).drop("outcome")
+    _write_marts(spark, root, version, dim_campaign(kept, w.latest_names), clean, w.fct_store_visits_daily)
+    _pass_or_raise(root, version, check_marts(spark, root, version))
     publish(spark, root, version)
-    return report
+    return fact_outcomes(spark, root)
+
+
+def fact_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the daily ad fact, published or set aside, with its campaign's brand and budget."""
+    marts = published_marts(spark, root)
+    aside = spark.read.parquet(Layout(root).marts(published_version(spark, root), "set_aside_facts"))
+    return quarantine.outcomes(marts["fct_ad_performance_daily"], aside, marts["dim_campaign"])
 
 
 def run_pipeline(

@@ -79,3 +79,31 @@ def published_spend_changes(raw_meta: DataFrame, raw_google: DataFrame, fx_rates
         round_money(F.col("after") - F.col("change")).alias("spend_before_usd"),
         round_money("after").alias("spend_after_usd"),
     )
+
+
+def fact_version_history(raw_meta: DataFrame, raw_google: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Every version of every daily fact row, with the days on which it was the current one.
+
+    The fact of a past day has all rows extracted by then, so any old report can be
+    computed again from the versions valid on its day. Social rows add up as they
+    land; of repeated search rows the best so far counts. ``valid_to`` is NULL for
+    the latest version. Windows run over one row per fact row and day of landing.
+    """
+    grain = ["date_day", "platform", "campaign_id"]
+    exact = {"impressions": F.col("impressions"), "clicks": F.col("clicks")} | {c: exact_money(c) for c in ("spend_usd", "conversions", "conversion_value_usd")}
+    landings = Window.partitionBy(*grain).orderBy("landed_day")
+    social = stg_meta_ads(raw_meta, fx_rates, [*grain, "landed_day", *exact])
+    social = social.groupBy(*grain, "landed_day").agg(*(F.sum(c).alias(name) for name, c in exact.items()))
+    social = social.select(*grain, "landed_day", *(F.sum(name).over(landings).cast(MONEY if name not in ("impressions", "clicks") else "bigint").alias(name) for name in exact))
+    search = first_so_far(search_copies(raw_google), grain, SEARCH_COPY_ORDER, "landed_day", list(exact))
+    states = social.unionByName(search.select(*grain, "landed_day", *(c.alias(name) for name, c in exact.items())))
+    measures = F.struct(*exact)
+    versions = states.withColumn("_new", ~measures.eqNullSafe(F.lag(measures).over(landings))).where("_new")
+    return versions.select(
+        *grain,
+        F.col("landed_day").alias("valid_from"),
+        F.date_sub(F.lead("landed_day").over(landings), 1).alias("valid_to"),
+        "impressions",
+        "clicks",
+        *(F.col(c).cast("double").alias(c) for c in ("spend_usd", "conversions", "conversion_value_usd")),
+    )

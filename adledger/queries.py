@@ -414,22 +414,42 @@ def full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
         return failed.objects
 
 
-def refresh_lookback(spark: SparkSession, tables_dir: str, as_of=incremental.DEFAULT_AS_OF, lookback: int = 3) -> DataFrame:
-    """The fact after daily lookback runs up to ``as_of``.
+def _run_lookbacks(spark: SparkSession, w: Warehouse, as_of: dt.date, lookback: int) -> str:
+    """Store the fact as daily lookback runs up to ``as_of`` leave it; returns its folder.
 
     A first run rebuilds the history up to three days before ``as_of``; the
     daily runs of the last three days then refresh their lookback windows.
     """
-    w = _w(spark, tables_dir)
     target = new_work_dir(spark, "fct_ad_performance_daily")
-    first_daily = as_of - dt.timedelta(days=2)
-    incremental.refresh_lookback(
-        spark, w.meta_ads_daily, w.google_ads_daily, w.fx_rates, target, first_daily - dt.timedelta(days=1), lookback, True
-    )
-    for offset in range(3):
-        day = first_daily + dt.timedelta(days=offset)
-        incremental.refresh_lookback(spark, w.meta_ads_daily, w.google_ads_daily, w.fx_rates, target, day, lookback)
-    return incremental.read_fact(spark, target)
+    for offset in range(3, -1, -1):
+        day = as_of - dt.timedelta(days=offset)
+        incremental.refresh_lookback(spark, w.meta_ads_daily, w.google_ads_daily, w.fx_rates, target, day, lookback, full_history=offset == 3)
+    return target
+
+
+def refresh_lookback(spark: SparkSession, tables_dir: str, as_of=incremental.DEFAULT_AS_OF, lookback: int = 3) -> DataFrame:
+    """The fact after daily lookback runs up to ``as_of``."""
+    return incremental.read_fact(spark, _run_lookbacks(spark, _w(spark, tables_dir), as_of, lookback))
+
+
+def backfill_stale_days(spark: SparkSession, tables_dir: str, as_of=incremental.DEFAULT_AS_OF, lookback: int = 3) -> DataFrame:
+    """Days that rows landing after the lookback left stale in the fact, repaired together, before and after."""
+    w = _w(spark, tables_dir)
+    target = _run_lookbacks(spark, w, as_of, lookback)
+    return incremental.backfill_stale_days(spark, w.meta_ads_daily, w.google_ads_daily, w.fx_rates, target, as_of)
+
+
+def fact_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every daily fact row as ad rows landed late or were restated."""
+    w = _w(spark, tables_dir)
+    return spend_trail.fact_version_history(w.meta_ads_daily, w.google_ads_daily, w.fx_rates)
+
+
+def quarantine_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every fact row in a refresh that sets bad rows aside and publishes the rest."""
+    root = new_work_dir(spark, "warehouse")
+    pipeline.seed_lookups(spark, tables_dir, root).collect()
+    return pipeline.quarantine_refresh(spark, tables_dir, root)
 
 
 def budget_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ may publish at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -30,6 +32,11 @@ _LOG_SCHEMA = "number bigint, published_at timestamp, tables map<string, struct<
 WHOLE = ""
 
 
+def new_build() -> str:
+    """A sortable name that no other build has."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
 @dataclass(frozen=True)
 class Staged:
     """A written but unpublished change: new ``folders`` by partition, and the partitions to drop first (None: all)."""
@@ -62,23 +69,39 @@ class SnapshotStore:
         entry = self._entry()
         return entry is not None and table in entry["tables"]
 
-    def builds(self, number: int | None = None) -> dict[str, set[str]]:
-        """The builds whose rows readers find in each table."""
-        entry = self._entry(number)
-        return {table: set(part["folders"].values()) for table, part in entry["tables"].items()} if entry else {}
+    def folders(self, table: str, number: int | None = None) -> dict[str, str]:
+        """The build that each partition of a table comes from; a table without partitions has the one ``WHOLE``."""
+        return dict(self._published(table, number)["folders"])
 
     def read(self, table: str, number: int | None = None) -> DataFrame:
         """A table as of publication ``number``, by default the current one."""
+        part = self._published(table, number)
+        return self._frame(table, part["schema"], part["folders"])
+
+    def preview(self, table: str, change: Staged) -> DataFrame:
+        """The table as it will be once ``change`` is published."""
+        return self._frame(table, change.schema, self._after(self._entry(), table, change))
+
+    def _published(self, table: str, number: int | None):
         entry = self._entry(number)
         if entry is None or table not in entry["tables"]:
             raise FileNotFoundError(f"{table} isn't published under {self.root}")
-        schema, folders = T.StructType.fromJson(json.loads(entry["tables"][table]["schema"])), entry["tables"][table]["folders"]
+        return entry["tables"][table]
+
+    def _frame(self, table: str, schema: str, folders: dict[str, str]) -> DataFrame:
+        columns = T.StructType.fromJson(json.loads(schema))
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], columns)
         paths = [f"{self.root}/{table}/build={build}/{partition}".rstrip("/") for partition, build in sorted(folders.items())]
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(columns)
         reader = reader if WHOLE in folders else reader.option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*paths).select(schema.fieldNames())
+        return reader.parquet(*paths).select(columns.fieldNames())
+
+    @staticmethod
+    def _after(entry, table: str, change: Staged) -> dict[str, str]:
+        """Folders of a table after ``change``."""
+        before = entry["tables"][table]["folders"] if entry and table in entry["tables"] and change.replaces is not None else {}
+        return {p: b for p, b in before.items() if p not in (change.replaces or ())} | change.folders
 
     def stage(self, df: DataFrame, table: str, build: str, partition_by: str | None = None, cluster_by: Sequence[str] = (), replaces: Iterable[str] | None = None) -> Staged:
         """Write ``df`` as part of ``build``, for ``publish`` to show.
@@ -101,9 +124,7 @@ class SnapshotStore:
         """Show all ``changes`` at once; tables that aren't among them stay. Returns the publication's number."""
         entry = self._entry()
         tables = {name: (part["schema"], part["folders"]) for name, part in entry["tables"].items()} if entry else {}
-        for name, change in changes.items():
-            kept = {} if change.replaces is None or name not in tables else {p: b for p, b in tables[name][1].items() if p not in change.replaces}
-            tables[name] = (change.schema, kept | change.folders)
+        tables |= {name: (change.schema, self._after(entry, name, change)) for name, change in changes.items()}
         return self._append(entry, tables)
 
     def restore(self, number: int) -> int:

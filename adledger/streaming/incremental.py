@@ -7,28 +7,31 @@
   so a run that stops half-way is resumed by the next run without loss or
   duplication. ``availableNow`` processes what has landed and stops.
 * ``refresh_lookback`` recomputes the daily ad fact for the last few reporting
-  days from the rows landed so far, replacing those day partitions, to absorb
-  late rows and restatements.
-* ``incremental_daily_refresh`` chains both, rebuilds the dimension, and brings
-  the wide table up to date: only the refreshed days, or all of it when the
-  dimension changed.
+  days from the rows landed so far, to absorb late rows and restatements.
+* ``backfill_stale_days`` repairs the days that rows landing even later left stale.
+* ``incremental_daily_refresh`` appends new files, refreshes the lookback days and
+  brings dimension and wide table up to date.
+
+The tables are kept in a ``SnapshotStore``: a run writes its days beside the old ones
+and shows all of them at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.functions.calendar import extract_date
+from adledger.functions.money import exact_money, exact_quantity, round_money
 from adledger.plans import marts, staging
 from adledger.plans.marts import FACT_GRAIN, FCT_AD_PERFORMANCE_DAILY_COLUMNS
 from adledger.schemas import GOOGLE_ADS_DAILY, META_ADS_DAILY
 from adledger.session import materialize
-from adledger.sources.readers import path_exists
-from adledger.sources.sinks import overwrite_table, write_partitioned
+from adledger.sources.snapshots import SnapshotStore, Staged, new_build
+from adledger.streaming import campaign_names
 
 DEFAULT_AS_OF = dt.date(2026, 7, 3)
 DEFAULT_LOOKBACK = 3
@@ -90,22 +93,20 @@ def _landed_window(raw: DataFrame, ts: str, first_day, as_of: dt.date, lookback:
     return rows
 
 
-def _fact_days(spark: SparkSession, target: str, first_day, as_of: dt.date) -> set[dt.date]:
-    """Days of the window that the fact table at ``target`` currently holds (bounded by the window)."""
-    if not path_exists(spark, target):
-        return set()
-    existing = spark.read.parquet(target).select("date_day").distinct()
-    existing = existing.where(F.col("date_day") < F.lit(as_of))
-    if first_day is not None:
-        existing = existing.where(F.col("date_day") >= F.lit(first_day))
-    return {r["date_day"] for r in existing.collect()}
+FACT = "fct_ad_performance_daily"
+
 
+def _window(as_of: dt.date, lookback: int) -> list[dt.date]:
+    return [as_of - dt.timedelta(days=n) for n in range(lookback, 0, -1)]
 
-def _clear_days(spark: SparkSession, target: str, days: set[dt.date], schema: T.StructType) -> None:
-    """Leave the given day partitions of ``target`` without rows; ``schema`` is that of a partition's files."""
-    empty = spark.createDataFrame([], schema)
-    for day in sorted(days):
-        empty.write.mode("overwrite").parquet(f"{target}/date_day={day.isoformat()}")
+
+def _stage_lookback(store: SnapshotStore, build: str, raw_meta: DataFrame, raw_google: DataFrame, fx_rates: DataFrame, as_of: dt.date, lookback: int, full_history: bool) -> Staged:
+    days = None if full_history else _window(as_of, lookback)
+    first_day = days and days[0]
+    meta = _landed_window(raw_meta, "timestamp_pst", first_day, as_of, lookback)
+    google = _landed_window(raw_google, "timestamp_utc", first_day, as_of, lookback)
+    fact = marts.fct_ad_performance_daily(staging.stg_meta_ads(meta, fx_rates), staging.stg_google_ads(google))
+    return store.stage(fact, FACT, build, "date_day", FACT_GRAIN[1:], replaces=days)
 
 
 def refresh_lookback(
@@ -118,7 +119,7 @@ def refresh_lookback(
     lookback: int = DEFAULT_LOOKBACK,
     full_history: bool = False,
 ) -> DataFrame:
-    """Replace the fact's day partitions ``as_of - lookback`` .. ``as_of - 1``.
+    """Replace the fact's days ``as_of - lookback`` .. ``as_of - 1`` in the store at ``target``.
 
     Each replaced day is computed from the feed rows whose extract date is on
     or before ``as_of``. With ``full_history`` every earlier day is rebuilt as
@@ -128,34 +129,51 @@ def refresh_lookback(
     cleared; rerunning for the same day changes nothing. Rows with a NULL
     reporting day never enter the fact.
     """
-    first_day = None if full_history else as_of - dt.timedelta(days=lookback)
-    meta = _landed_window(raw_meta, "timestamp_pst", first_day, as_of, lookback)
-    google = _landed_window(raw_google, "timestamp_utc", first_day, as_of, lookback)
-    fact = marts.fct_ad_performance_daily(staging.stg_meta_ads(meta, fx_rates), staging.stg_google_ads(google))
-    before = _fact_days(spark, target, first_day, as_of)
-    write_partitioned(fact, target, "date_day", FACT_GRAIN[1:], dynamic=True)
-    landed_days = meta.select(F.col("date").alias("date_day")).unionByName(google.select(F.col("date").alias("date_day")))
-    after_rows = {r["date_day"] for r in landed_days.distinct().collect()}
-    _clear_days(spark, target, before - after_rows, fact.drop("date_day").schema)
+    store = SnapshotStore(spark, target)
+    store.publish({FACT: _stage_lookback(store, new_build(), raw_meta, raw_google, fx_rates, as_of, lookback, full_history)})
     return read_fact(spark, target)
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
+def read_fact(spark: SparkSession, target: str) -> DataFrame:
     """The stored daily ad fact with its columns in grain order."""
-    return spark.read.parquet(path).select(FCT_AD_PERFORMANCE_DAILY_COLUMNS)
+    return SnapshotStore(spark, target).read(FACT).select(FCT_AD_PERFORMANCE_DAILY_COLUMNS)
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    return a.columns == b.columns and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def backfill_stale_days(spark: SparkSession, raw_meta: DataFrame, raw_google: DataFrame, fx_rates: DataFrame, target: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Bring the stored fact at ``target`` in line with all rows landed by ``as_of``, and report the days that differed.
 
+    A lookback refresh never sees rows that land after its window. Here every day
+    before ``as_of`` is computed again, and days on which a fact row is missing or
+    has other measures are replaced together. Other days keep their files. Returns
+    a row for each replaced day with its stale rows, and rows and spend before and
+    after. A second run finds none.
+    """
+    store = SnapshotStore(spark, target)
+    landed = [raw.where((F.col("date") < F.lit(as_of)) & (extract_date(ts) <= F.lit(as_of))) for raw, ts in ((raw_meta, "timestamp_pst"), (raw_google, "timestamp_utc"))]
+    complete = materialize(marts.fct_ad_performance_daily(staging.stg_meta_ads(landed[0], fx_rates), staging.stg_google_ads(landed[1])))
+    measures = F.struct(exact_money("spend_usd").alias("spend"), "impressions", "clicks", exact_quantity("conversions").alias("conversions"), exact_money("conversion_value_usd").alias("value"))
+    sides = store.read(FACT).select(*FACT_GRAIN, measures.alias("before"), F.lit(None).cast(_type(complete, measures)).alias("after"))
+    sides = sides.unionByName(complete.select(*FACT_GRAIN, F.lit(None).cast(_type(complete, measures)).alias("before"), measures.alias("after")))
+    rows = sides.groupBy(*FACT_GRAIN).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    days = rows.groupBy("date_day").agg(
+        F.count_if(~F.col("before").eqNullSafe(F.col("after"))).alias("stale_rows"),
+        F.count("before").alias("rows_before"),
+        F.count("after").alias("rows_after"),
+        *(F.coalesce(round_money(F.sum(f"{side}.spend")), F.lit(0.0)).alias(f"spend_{side}_usd") for side in ("before", "after")),
+    )
+    report = materialize(days.where("stale_rows > 0"))
+    stale = [r["date_day"] for r in report.select("date_day").collect()]
+    if stale:
+        store.publish({FACT: store.stage(complete.where(F.col("date_day").isin(stale)), FACT, new_build(), "date_day", FACT_GRAIN[1:], replaces=stale)})
+    return report
 
-def _finished(spark: SparkSession, state: str) -> bool:
-    """Whether the last run recorded at ``state`` reached its end."""
-    return path_exists(spark, state) and bool(spark.read.schema("finished boolean").parquet(state).agg(F.bool_and("finished")).first()[0])
 
+def _type(df: DataFrame, c: Column) -> T.DataType:
+    return df.select(c.alias("c")).schema["c"].dataType
 
-def _record(spark: SparkSession, state: str, finished: bool) -> None:
-    overwrite_table(spark.createDataFrame([(finished,)], "finished boolean"), state)
+
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    return a.columns == b.columns and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
 def incremental_daily_refresh(
@@ -171,42 +189,30 @@ def incremental_daily_refresh(
 ) -> DataFrame:
     """Append landed ad files, refresh the lookback days of the fact, then dimension and wide table.
 
-    The dimension is rebuilt from every landed ad row. If it changed, by a rename
-    for example, the whole wide table is rebuilt, so that older rows change too;
-    otherwise only its lookback days are replaced. After a run that stopped
-    half-way the whole table is rebuilt as well. Returns (table, rows) for the
-    five tables it maintains.
+    The dimension takes its names from the stored table of latest names, into which
+    only new files are merged. If it changed, by a rename for example, the whole wide
+    table is rebuilt, so that older rows change too; otherwise only its lookback
+    days are. Fact, dimension and wide table are published together: a run that
+    stops leaves all three as they were. Returns (table, rows) for the five tables
+    it maintains.
     """
-    state = f"{root}/_checkpoints/last_refresh"
-    complete = _finished(spark, state)
-    _record(spark, state, False)
-    meta = append_new_files(spark, meta_landing, f"{root}/raw/meta_ads_daily", f"{root}/_checkpoints/meta_ads_daily")
-    google = append_new_search_files(
-        spark, google_landing, f"{root}/raw/google_ads_daily_nested", f"{root}/_checkpoints/google_ads_daily"
-    )
-    fact_path = f"{root}/marts/fct_ad_performance_daily"
-    refresh_lookback(spark, meta, google, fx_rates, fact_path, as_of, lookback, full_history)
-    latest = marts.latest_campaign_names(
-        marts.name_pool(staging.meta_typed(meta)), marts.name_pool(staging.stg_google_ads(google))
-    )
-    dim = materialize(marts.dim_campaign(staging.stg_campaign_metadata(campaign_metadata), latest))
-    dim_path, wide_path = f"{root}/marts/dim_campaign", f"{root}/marts/mart_campaign_performance"
-    wide = marts.mart_campaign_performance(read_fact(spark, fact_path), dim)
-    if complete and not full_history and _same_rows(dim, spark.read.parquet(dim_path)):
-        first_day = as_of - dt.timedelta(days=lookback)
-        emptied = _fact_days(spark, wide_path, first_day, as_of) - _fact_days(spark, fact_path, first_day, as_of)
-        recent = wide.where((F.col("date_day") >= F.lit(first_day)) & (F.col("date_day") < F.lit(as_of)))
-        write_partitioned(recent, wide_path, "date_day", FACT_GRAIN[1:], dynamic=True)
-        _clear_days(spark, wide_path, emptied, wide.drop("date_day").schema)
+    state, store, build = f"{root}/_checkpoints", SnapshotStore(spark, f"{root}/marts"), new_build()
+    meta = append_new_files(spark, meta_landing, f"{root}/raw/meta_ads_daily", f"{state}/meta_ads_daily")
+    google = append_new_search_files(spark, google_landing, f"{root}/raw/google_ads_daily_nested", f"{state}/google_ads_daily")
+    campaign_names.merge_new_files(spark, meta_landing, "meta_ads_daily", store, f"{state}/social_names")
+    campaign_names.merge_new_files(spark, google_landing, "google_ads_daily", store, f"{state}/search_names")
+
+    changes = {FACT: _stage_lookback(store, build, meta, google, fx_rates, as_of, lookback, full_history)}
+    names = campaign_names.campaign_names(store).drop("latest_day")
+    dim = materialize(marts.dim_campaign(staging.stg_campaign_metadata(campaign_metadata), names))
+    wide, days = marts.mart_campaign_performance(store.preview(FACT, changes[FACT]), dim), None
+    if not full_history and store.has("dim_campaign") and _same_rows(dim, store.read("dim_campaign")):
+        days = _window(as_of, lookback)
+        wide = wide.where(F.col("date_day").isin(days))
     else:
-        write_partitioned(wide, wide_path, "date_day", FACT_GRAIN[1:])
-        overwrite_table(dim, dim_path)
-    _record(spark, state, True)
-    counts = [
-        ("meta_ads_daily", meta.count()),
-        ("google_ads_daily", google.count()),
-        ("fct_ad_performance_daily", spark.read.parquet(fact_path).count()),
-        ("dim_campaign", spark.read.parquet(dim_path).count()),
-        ("mart_campaign_performance", spark.read.parquet(wide_path).count()),
-    ]
+        changes["dim_campaign"] = store.stage(dim, "dim_campaign", build)
+    changes["mart_campaign_performance"] = store.stage(wide, "mart_campaign_performance", build, "date_day", FACT_GRAIN[1:], replaces=days)
+    store.publish(changes)
+    counts = [("meta_ads_daily", meta.count()), ("google_ads_daily", google.count())]
+    counts += [(name, store.read(name).count()) for name in (FACT, "dim_campaign", "mart_campaign_performance")]
     return spark.createDataFrame(counts, "table string, rows bigint")

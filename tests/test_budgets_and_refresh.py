@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 
 from adledger.plans import answers, diagnostics
+from adledger.sources.snapshots import SnapshotStore
 from adledger.streaming import incremental
 from tests import builders
 
@@ -61,18 +61,18 @@ def test_restated_grains_by_hand(spark):
 
 
 def test_wide_table_is_rebuilt_only_when_the_dimension_changes(spark, scratch):
-    old_day = f"{scratch}/marts/mart_campaign_performance/date_day=2026-03-02"
+    store = SnapshotStore(spark, f"{scratch}/marts")
 
-    def refresh(number: int, *rows: dict, full_history: bool = False) -> tuple[dict, set[str]]:
+    def refresh(number: int, *rows: dict, full_history: bool = False) -> tuple[dict, str]:
         builders.meta(spark, *rows).coalesce(1).write.mode("append").parquet(f"{scratch}/social")
         builders.google(spark, {"id": 9, "date": day(number)}).coalesce(1).write.mode("append").parquet(f"{scratch}/search")
         incremental.incremental_daily_refresh(spark, f"{scratch}/social", f"{scratch}/search", builders.metadata(spark, {}), builders.fx(spark), scratch, day(10), 3, full_history)
-        wide = spark.read.parquet(f"{scratch}/marts/mart_campaign_performance").where("campaign_id = 1")
-        return {r.date_day: (r.campaign_name, r.spend_usd) for r in wide.collect()}, {f for f in os.listdir(old_day) if f.endswith(".parquet")}
+        wide = store.read("mart_campaign_performance").where("campaign_id = 1")
+        return {r.date_day: (r.campaign_name, r.spend_usd) for r in wide.collect()}, store.folders("mart_campaign_performance")["date_day=2026-03-02"]
 
-    rows, files = refresh(7, {"date": day(2)}, {"date": day(8), "spend_usd": 3.0}, full_history=True)
+    rows, build = refresh(7, {"date": day(2)}, {"date": day(8), "spend_usd": 3.0}, full_history=True)
     assert rows == {day(2): ("C1", 1.0), day(8): ("C1", 3.0)}
-    rows, same_files = refresh(8, {"date": day(8), "spend_usd": 2.0})
-    assert rows == {day(2): ("C1", 1.0), day(8): ("C1", 5.0)} and same_files == files
-    rows, new_files = refresh(9, {"date": day(9), "campaign_name": "renamed"})
-    assert rows == {day(2): ("renamed", 1.0), day(8): ("renamed", 5.0), day(9): ("renamed", 1.0)} and new_files != files
+    rows, same_build = refresh(8, {"date": day(8), "spend_usd": 2.0})
+    assert rows == {day(2): ("C1", 1.0), day(8): ("C1", 5.0)} and same_build == build
+    rows, new_build = refresh(9, {"date": day(9), "campaign_name": "renamed"})
+    assert rows == {day(2): ("renamed", 1.0), day(8): ("renamed", 5.0), day(9): ("renamed", 1.0)} and new_build != build

@@ -73,7 +73,7 @@ def test_daily_refresh_twice_gives_the_same_tables(spark, sf0001, scratch):
 
 
 def _fact_days(spark, path):
-    return {r["date_day"]: r["n"] for r in spark.read.parquet(path).groupBy("date_day").agg(F.count("*").alias("n")).collect()}
+    return {r["date_day"]: r["n"] for r in incremental.read_fact(spark, path).groupBy("date_day").agg(F.count("*").alias("n")).collect()}
 
 
 def test_lookback_refresh_replaces_window_clears_empty_days_and_is_idempotent(spark, scratch):
