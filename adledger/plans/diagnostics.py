@@ -9,7 +9,7 @@ collapsed to distinct rows with a count, so NULLs compare as equal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -160,22 +160,36 @@ def visit_day_gaps(raw_visits: DataFrame) -> DataFrame:
     return out.select("dma_code", "first_day", "last_day", "days_present", missing.alias("missing_days"), "longest_gap")
 
 
+def _typed_value(df: DataFrame, path: str) -> Column:
+    """A value of any column as (whole, real, text), of which at most one is filled."""
+    value, kind = F.col(path), df.select(F.col(path).alias("c")).schema["c"].dataType
+    whole, real, text = F.lit(None).cast("bigint"), F.lit(None).cast("double"), F.lit(None).cast("string")
+    if isinstance(kind, T.TimestampType):
+        whole = F.unix_micros(value)
+    elif isinstance(kind, T.DateType):
+        whole = F.unix_date(value).cast("bigint")
+    elif isinstance(kind, T.IntegralType):
+        whole = value.cast("bigint")
+    elif isinstance(kind, T.FractionalType):
+        real = value.cast("double")
+    else:
+        text = F.to_json(value) if isinstance(kind, T.StructType) else value.cast("string")
+    return F.struct(whole.alias("whole"), real.alias("real"), text.alias("text"))
+
+
 def _profile(df: DataFrame, table: str, columns: list[tuple[str, str]]) -> DataFrame:
-    """Row, NULL and distinct counts of each (label, column path).
+    """Row, NULL and distinct counts of each (label, column path), from one read of the table.
 
-    Each column is read on its own and reduced to a count for each value,
-    map-side first; the three figures follow from these counts.
+    Every row gives one (column, value) pair for each column. Equal pairs are
+    counted map-side first, so a frequent value costs no more than a rare one, and
+    the three figures follow from these counts.
     """
-    profiles = None
-    for label, path in columns:
-        values = df.groupBy(F.col(path).alias("value")).agg(F.count("*").alias("n"))
-        figures = values.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-            F.count("value").alias("distinct_values"),
-        ).select(F.lit(table).alias("table"), F.lit(label).alias("column"), "rows", "nulls", "distinct_values")
-        profiles = figures if profiles is None else profiles.unionByName(figures)
-    return profiles
+    pairs = F.array(*(F.struct(F.lit(i).alias("at"), _typed_value(df, path).alias("value")) for i, (_, path) in enumerate(columns)))
+    values = df.select(F.inline(pairs)).groupBy("at", "value.whole", "value.real", "value.text").agg(F.count("*").alias("n"))
+    filled = F.col("whole").isNotNull() | F.col("real").isNotNull() | F.col("text").isNotNull()
+    figures = values.groupBy("at").agg(F.sum("n").alias("rows"), F.sum(F.when(~filled, F.col("n"))).alias("nulls"), F.count_if(filled).alias("distinct_values"))
+    labels = df.sparkSession.createDataFrame([(i, table, label) for i, (label, _) in enumerate(columns)], "at int, table string, column string")
+    return labels.join(figures, "at", "left").fillna(0).select("table", "column", "rows", "nulls", "distinct_values")
 
 
 def feed_null_profile(raw_meta: DataFrame, raw_google: DataFrame, raw_visits: DataFrame, raw_metadata: DataFrame) -> DataFrame:

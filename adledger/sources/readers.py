@@ -37,11 +37,26 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(spark, root, name))
 
 
-def load_parquet(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """``read_table`` for a load: a declared column that the files lack is an error, as it would read as NULL."""
-    missing = set(schema.fieldNames()) - set(spark.read.parquet(table_path(spark, root, name)).columns)
+def missing_fields(declared: T.StructType, found: T.StructType, inside: str = "") -> list[str]:
+    """Paths of the declared fields that ``found`` lacks, nested ones included."""
+    kinds, missing = {f.name: f.dataType for f in found}, []
+    for field in declared:
+        if field.name not in kinds:
+            missing.append(inside + field.name)
+        elif isinstance(field.dataType, T.StructType) and isinstance(kinds[field.name], T.StructType):
+            missing += missing_fields(field.dataType, kinds[field.name], f"{inside}{field.name}.")
+    return missing
+
+
+def _require(name: str, declared: T.StructType, found: T.StructType) -> None:
+    missing = missing_fields(declared, found)
     if missing:
-        raise ValueError(f"{name} lacks the declared columns {sorted(missing)}")
+        raise ValueError(f"{name} lacks the declared columns {missing}")
+
+
+def load_parquet(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """``read_table`` for a load: a declared column or nested field that the files lack is an error, as it would read as NULL."""
+    _require(name, schema, spark.read.parquet(table_path(spark, root, name)).schema)
     return read_table(spark, root, name, schema)
 
 
@@ -62,16 +77,19 @@ def _numbers_as_text(kind: T.DataType) -> T.DataType:
     return T.StringType() if isinstance(kind, T.LongType) else kind
 
 
-def load_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def load_ndjson(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Newline-delimited JSON, strict parsing; whole numbers may stand in quotes.
 
-    A top-level column that no object has is an error.
+    A declared column or nested field that no object names is an error; one that is
+    null everywhere is fine as long as it is written out. Without a ``schema`` the
+    one found in the file is used.
     """
+    found = spark.read.json(path, mode="FAILFAST")
+    if schema is None:
+        return found
+    if found.columns:
+        _require(path, schema, found.schema)
     read = spark.read.schema(_numbers_as_text(schema)).json(path, mode="FAILFAST", timestampFormat=TIMESTAMPS)
-    filled = read.agg(F.count("*").alias("rows"), *(F.count(c).alias(f"n_{c}") for c in schema.fieldNames())).first()
-    missing = [c for c in schema.fieldNames() if filled["rows"] and not filled[f"n_{c}"]]
-    if missing:
-        raise ValueError(f"{path} lacks the declared columns {missing}")
     return read.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
 

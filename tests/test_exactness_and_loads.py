@@ -60,6 +60,29 @@ def test_a_missing_column_fails_the_load(spark, scratch):
         pipeline.read_feed(spark, f"file://{scratch}", "meta_ads_daily")
 
 
+def test_a_missing_nested_field_fails_the_load(spark, scratch):
+    nested = "date date, timestamp_utc timestamp, campaign struct<id: bigint, name: string, advertising_channel_type: string>, metrics struct<clicks: bigint>"
+    spark.createDataFrame([(None, None, (1, "n", "c"), (5,))], nested).write.parquet(f"{scratch}/google_ads_daily")
+    with pytest.raises(ValueError, match="metrics.cost_micros"):
+        pipeline.read_feed(spark, scratch, "google_ads_daily")
+    with open(f"{scratch}/google_ads_daily.json", "w") as f:
+        f.write('{"date": null, "timestamp_utc": null, "campaign": {"id": 1, "name": "n", "advertising_channel_type": null}, "metrics": {"clicks": 5}}\n')
+    with pytest.raises(ValueError, match="metrics.cost_micros"):
+        pipeline.read_feed(spark, scratch, "google_ads_daily", "json")
+    with open(f"{scratch}/visits.json", "w") as f:
+        f.write('{"dma_code": 5, "dma_name": null}\n')
+    schema = spark.createDataFrame([], "dma_code bigint, dma_name string").schema
+    assert load_ndjson(spark, f"{scratch}/visits.json", schema).collect() == load_ndjson(spark, f"{scratch}/visits.json").collect()
+
+
+def test_growth_on_a_tie_rounds_away_from_zero(spark):
+    monday = dt.date(2026, 3, 2)
+    weeks = [(1, "n", monday, 7, 8.0), (1, "n", monday + dt.timedelta(7), 7, 10.26)]  # 28.25 % exactly
+    weekly = spark.createDataFrame(weeks, "campaign_id long, campaign_name string, week_start date, days long, spend double")
+    weekly = weekly.select("*", (F.col("days") >= 7).alias("full"), F.col("spend").cast("decimal(24,6)").alias("_spend"))
+    assert [r.wow_growth_pct for r in answers.top_wow_growth(weekly, weekly.select("week_start")).collect()] == [28.3]
+
+
 def test_json_numbers_may_be_quoted_but_must_be_numbers(spark, scratch):
     schema = spark.createDataFrame([], "a struct<id: bigint>").schema
     with open(f"{scratch}/good.json", "w") as f:
