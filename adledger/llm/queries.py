@@ -70,7 +70,7 @@ def match_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte passages that also start elsewhere."""
     cut = repeated_passages.cut_repeated(documents(spark, tables_dir))
-    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
+    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256", "cut.kept_text")
 
 
 def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

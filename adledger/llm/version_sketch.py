@@ -25,9 +25,9 @@ LONG_PARAGRAPH = 24
 CUT_EVERY = 8
 PARTS = 3
 FINGERPRINT_CELLS = 12
-FIRST_CELLS = 48
+FIRST_CELLS = 12
 GROWTH = 4
-SWEEPS = 4
+SWEEPS = 3
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -50,8 +50,9 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
 
 
-def _cell(digest: Column, part: int, cells: int) -> Column:
-    return (F.pmod(F.xxhash64(digest, F.lit(part)), F.lit(cells // PARTS)) + part * (cells // PARTS)).cast("int")
+def _cell(digest: Column, part: int, width: Column) -> Column:
+    """Cell of a digest in one part of a table whose parts have ``width`` cells each."""
+    return (F.pmod(F.xxhash64(digest, F.lit(part)), width) + part * width).cast("int")
 
 
 def _check(digest: Column) -> Column:
@@ -65,7 +66,7 @@ def fingerprint(text_digest: Column, digests: Column, cells: int = FINGERPRINT_C
         return F.aggregate(own, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
 
     def show(part: int, cell: Column) -> Column:
-        own = F.filter(digests, lambda d: _cell(d, part, cells) == cell)
+        own = F.filter(digests, lambda d: _cell(d, part, F.lit(width)) == cell)
         return F.concat_ws(".", F.size(own).cast("string"), F.hex(xor(own)), F.hex(xor(F.transform(own, _check))))
 
     width = cells // PARTS
@@ -75,13 +76,13 @@ def fingerprint(text_digest: Column, digests: Column, cells: int = FINGERPRINT_C
 
 def _summed(rows: DataFrame) -> DataFrame:
     """Cells added up; those in which everything cancels are left out."""
-    total = rows.groupBy("pair", "cell", "found").agg(F.sum("n").alias("n"), F.bit_xor("digests").alias("digests"), F.bit_xor("checks").alias("checks"))
+    total = rows.groupBy("pair", "width", "cell", "found").agg(F.sum("n").alias("n"), F.bit_xor("digests").alias("digests"), F.bit_xor("checks").alias("checks"))
     return total.where("n <> 0 OR digests <> 0 OR checks <> 0")
 
 
-def _take_out(cells: DataFrame, part: int, size: int) -> DataFrame:
+def _take_out(cells: DataFrame, part: int) -> DataFrame:
     """Recover the digests that are alone in a cell of ``part`` and take them out of the other parts."""
-    width = size // PARTS
+    width = F.col("width")
     alone = (F.col("cell") >= part * width) & (F.col("cell") < (part + 1) * width) & (F.abs("n") == 1) & (F.col("checks") == _check(F.col("digests")))
 
     def row(cell: Column, found: Column, n: Column, digests: Column, checks: Column) -> Column:
@@ -89,19 +90,19 @@ def _take_out(cells: DataFrame, part: int, size: int) -> DataFrame:
 
     own = [F.col(c) for c in ("cell", "found", "n", "digests", "checks")]
     nothing = F.lit(0)
-    others = [row(_cell(F.col("digests"), p, size), nothing, -F.col("n"), F.col("digests"), F.col("checks")) for p in range(PARTS) if p != part]
+    others = [row(_cell(F.col("digests"), p, width), nothing, -F.col("n"), F.col("digests"), F.col("checks")) for p in range(PARTS) if p != part]
     known = row(F.lit(-1), F.col("digests"), F.col("n"), nothing, nothing)
-    return _summed(cells.select("pair", F.inline(F.when(alone, F.array(known, *others)).otherwise(F.array(row(*own))))))
+    return _summed(cells.select("pair", "width", F.inline(F.when(alone, F.array(known, *others)).otherwise(F.array(row(*own))))))
 
 
-def _attempt(pairs: DataFrame, size: int) -> DataFrame:
+def _attempt(pairs: DataFrame) -> DataFrame:
     """``pair``, whether its difference is ``solved``, and the digests ``only_left`` and ``only_right``."""
     signed = F.concat(F.transform("left", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("n"))), F.transform("right", lambda d: F.struct(d.alias("digest"), F.lit(-1).alias("n"))))
-    items = pairs.select("pair", F.inline(signed))
-    placed = items.select("pair", F.explode(F.array(*(_cell(F.col("digest"), p, size) for p in range(PARTS)))).alias("cell"), F.lit(0).cast("long").alias("found"), F.col("n").cast("long").alias("n"), F.col("digest").alias("digests"), _check(F.col("digest")).alias("checks"))
+    items = pairs.select("pair", "width", F.inline(signed))
+    placed = items.select("pair", "width", F.explode(F.array(*(_cell(F.col("digest"), p, F.col("width")) for p in range(PARTS)))).alias("cell"), F.lit(0).cast("long").alias("found"), F.col("n").cast("long").alias("n"), F.col("digest").alias("digests"), _check(F.col("digest")).alias("checks"))
     cells = _summed(placed)
     for step in range(SWEEPS * PARTS):
-        cells = _take_out(cells, step % PARTS, size)
+        cells = _take_out(cells, step % PARTS)
 
     def recovered(sign: int) -> Column:
         return F.sort_array(F.collect_list(F.when((F.col("cell") == -1) & (F.col("n") == sign), F.col("found"))))
@@ -113,19 +114,21 @@ def differing_paragraphs(pairs: DataFrame, cells: int = FIRST_CELLS) -> DataFram
     """``pair``, ``only_left`` and ``only_right``: the digests in which ``left`` and ``right`` differ.
 
     ``pairs`` has a unique ``pair`` and two arrays of distinct digests. Pairs that
-    don't differ are left out. Every failure is tried again with ``GROWTH`` times
-    as many cells, until none is left.
+    don't differ are left out. A pair's table has room for all digests of both
+    sides, ``cells`` at least, as empty cells cost nothing. Every failure is tried
+    again with ``GROWTH`` times as many cells, until none is left.
     """
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    solved, left = None, pairs
+    room = F.greatest(F.size("left") + F.size("right"), F.lit(max(cells // PARTS, 1)))
+    solved, left = None, pairs.withColumn("width", room)
     while True:
-        tried = materialize(_attempt(left.repartition(partitions, "pair"), cells))
+        tried = materialize(_attempt(left.repartition(partitions, "pair")))
         done = tried.where("solved").drop("solved")
         solved = done if solved is None else solved.union(done)
         failed = tried.where("NOT solved").select("pair")
         if failed.isEmpty():
             return solved
-        left, cells = materialize(left.join(failed, "pair", "left_semi")), cells * GROWTH
+        left = materialize(left.join(failed, "pair", "left_semi").withColumn("width", F.col("width") * GROWTH))
 
 
 def with_next(docs: DataFrame, key: str, column: str, name: str) -> DataFrame:
