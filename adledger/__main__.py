@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     q.add_argument("--out", help="write the result as Parquet to this folder instead of printing")
     j = sub.add_parser("job", help="run a warehouse job")
-    j.add_argument("name", choices=["load_raw", "seed_lookups", "daily_refresh", "gated_refresh", "full_build", "incremental_daily_refresh"])
+    j.add_argument("name", choices=["load_raw", "seed_lookups", "daily_refresh", "gated_refresh", "quarantine_refresh", "full_build", "incremental_daily_refresh"])
     j.add_argument("--landing", required=True, help="folder of the landed feeds")
     j.add_argument("--lookups", help="folder of the rate card and crosswalk (default: the landing folder)")
     j.add_argument("--root", required=True, help="warehouse root folder")
@@ -76,6 +76,8 @@ def main(argv: list[str] | None = None) -> int:
             report = pipeline.daily_refresh(spark, args.landing, args.root, formats=formats)
         elif args.name == "gated_refresh":
             report = pipeline.gated_refresh(spark, args.landing, args.root, formats=formats)
+        elif args.name == "quarantine_refresh":
+            report = pipeline.quarantine_refresh(spark, args.landing, args.root, formats).groupBy("outcome").agg({"spend_usd": "sum", "*": "count"})
         elif args.name == "incremental_daily_refresh":
             report = incremental.incremental_daily_refresh(
                 spark, f"{args.landing}/meta_ads_daily", f"{args.landing}/google_ads_daily",

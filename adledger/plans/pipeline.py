@@ -30,7 +30,7 @@ from adledger.plans.model import Warehouse
 from adledger.schemas import FEEDS, LOOKUPS
 from adledger.sources.readers import flatten_search_feed, load_csv, load_ndjson, load_parquet, path_exists, read_table
 from adledger.session import materialize
-from adledger.sources.snapshots import SnapshotStore, new_build as new_version
+from adledger.sources.snapshots import WHOLE, SnapshotStore, new_build as new_version
 from adledger.sources.sinks import overwrite_table, publish_view, write_partitioned
 
 RAW_TABLES = ["meta_ads_daily", "google_ads_daily_nested", "google_ads_daily", "store_visits", "campaign_metadata"]
@@ -210,6 +210,48 @@ def stored_marts(spark: SparkSession, root: str, version: str) -> dict[str, Data
     return {t: spark.read.parquet(layout.marts(version, t)) for t in MART_TABLES}
 
 
+#: Marts that campaign questions read together.
+BY_CAMPAIGN = ["fct_ad_performance_daily", "dim_campaign"]
+
+
+def store_by_campaign(spark: SparkSession, root: str, database: str, buckets: int = 256) -> None:
+    """Store the published fact and dimension as catalog tables bucketed by campaign.
+
+    Both are dealt to the same ``buckets``, so sums per campaign and their join with
+    the dimension read the tables as they lie, without a shuffle. The fact has one
+    row per campaign, platform and day, so that no campaign fills a bucket. Every
+    session on the same catalog finds the tables by name.
+    """
+    version, marts = published_version(spark, root), published_marts(spark, root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in BY_CAMPAIGN:
+        dealt = marts[name].repartition(buckets, "campaign_id").write.bucketBy(buckets, "campaign_id").sortBy("campaign_id")
+        dealt.option("path", f"{root}/by_campaign/{version}/{name}").mode("overwrite").saveAsTable(f"`{database}`.{name}")
+
+
+def store_layers(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Show the published warehouse in the catalog: databases ``raw``, ``staging`` and ``marts``, each with ``prefix``.
+
+    Unlike the temporary views of ``register_views`` these are found by every session
+    on the same catalog, also after this one has ended. All are views of stored files;
+    those of staging models and answers are computed again by each call. Call it
+    after a publication; returns the names.
+    """
+    version, layout, store, w = published_version(spark, root), Layout(root), raw_store(spark, root), raw_warehouse(spark, root)
+    files = {("raw", t): f"{store.root}/{t}/build={store.folders(t)[WHOLE]}" for t in RAW_TABLES}
+    files |= {("raw", t): layout.lookup(t) for t in SEEDS} | {("marts", t): layout.marts(version, t) for t in MART_TABLES}
+    computed = {("staging", t): getattr(w, t) for t in STAGING_VIEWS}
+    computed |= {("marts", t): df for t, df in business_answers(spark, root, published_marts(spark, root)).items()}
+    for (layer, name), df in computed.items():
+        files[layer, name] = f"{root}/layers/{new_version()}/{name}"
+        overwrite_table(df, files[layer, name])
+    for layer in ("raw", "staging", "marts"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}`")
+    for (layer, name), path in files.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{prefix}{layer}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+    return [f"{prefix}{layer}.{name}" for layer, name in files]
+
+
 STAGING_VIEWS = ("stg_meta_ads", "stg_google_ads", "stg_store_visits", "stg_campaign_metadata")
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.plans import answers, diagnostics, marts, pipeline, quality, spend_trail, staging
+from adledger.plans import answers, diagnostics, effects, marts, pipeline, quality, spend_trail, staging
 from adledger.plans.model import Warehouse
 from adledger.session import materialize, new_work_dir
 from adledger.sources.readers import read_table
@@ -457,3 +457,21 @@ def budget_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = _w(spark, tables_dir)
     days = w.meta_ads_daily.select("date").unionByName(w.google_ads_daily.select("date"))
     return answers.budget_pacing(w.fct_ad_performance_daily, w.dim_campaign, days.agg(F.max("date")).first()[0])
+
+
+# effects of advertising
+def media_mix_by_region(spark: SparkSession, tables_dir: str, decay: float = 0.5) -> DataFrame:
+    """Store visits that each platform's spend brings per region, with carry-over from earlier weeks."""
+    w = _w(spark, tables_dir)
+    return effects.media_mix_by_region(w.mart_campaign_performance, w.fct_store_visits_daily, w.dma_region_map, decay)
+
+
+def regional_visit_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits during each regional campaign's flight against the time before, relative to the other region."""
+    w = _w(spark, tables_dir)
+    return effects.regional_visit_lift(w.campaign_metadata, w.fct_ad_performance_daily, w.fct_store_visits_daily)
+
+
+def ad_wear_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ad's click-through rate in its latest week of delivery against its first."""
+    return effects.ad_wear_out(_w(spark, tables_dir).stg_meta_ads)
