@@ -128,3 +128,54 @@ def test_licenses_are_found_with_any_word_changed(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate([*changed, ("mit", "Released under an MIT License")])], "doc_id long, text string")
     found = {r.doc_id: r.coverage for r in license_scan.scan_licenses(docs).collect()}
     assert len(found) == len(changed) + 1 and min(found.values()) >= 0.8
+
+
+def test_whole_license_texts_are_found_with_words_missing(spark):
+    rows, size = [], len(license_scan.license_templates())
+    for i, (name, text) in enumerate(license_scan.license_templates()):
+        parts = text.split()
+        fewer = [w for k, w in enumerate(parts) if k % 19 != 18] if len(parts) > license_scan.NOTICE_WORDS else parts
+        rows += [(i, name, f"Some words before. {text} And after."), (size + i, name, " ".join(["Before:", *fewer, "after"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, name string, text string")
+    found = license_scan.scan_licenses(docs).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((i, name) for i, name, _ in rows)
+    assert all(r.coverage == 1.0 for r in found if r.doc_id < size)
+
+
+def test_a_notice_never_counts_as_that_of_another_license(spark):
+    texts = {
+        "Released under the Apache License.": [],
+        "Licensed under the GNU General Public License, version 1": [],
+        "Licensed under CC BY-SA 3.0.": [],
+        "SPDX-License-Identifier: EPL-2.0": [],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["gpl-2.0"],
+        "Released under the MIT License. Released under the MIT License.": ["mit", "mit"],
+        "Released under the terms of the MIT License": ["mit"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan_licenses(docs).collect()
+    assert [[r.license for r in found if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+
+
+def _full_alignment(template, words):
+    """Score, matches, first and last word of the best local alignment, all cells filled."""
+    nothing = (0, 0, -1, -1)
+    above, best = [nothing] * (len(words) + 1), nothing
+    for word in template:
+        row = [nothing]
+        for j, other in enumerate(words):
+            score, matches, first, _ = above[j]
+            cell = (score + 2, matches + 1, first if matches else j, j) if word == other else nothing
+            cell = max(cell, *((c[0] - 1, *c[1:]) for c in (above[j + 1], row[j])))
+            row.append(cell)
+            best = max(best, cell)
+        above = row
+    return best[1:]
+
+
+def test_banded_alignment_equals_a_full_one():
+    random = np.random.default_rng(5)
+    for _ in range(400):
+        template, words = (random.integers(1, 5, random.integers(1, 14)).astype(np.uint64) for _ in range(2))
+        width = len(template) + len(words)
+        assert license_scan.align(template, words, 1 - len(template), width) == _full_alignment(template.tolist(), words.tolist())
