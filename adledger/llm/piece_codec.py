@@ -3,13 +3,15 @@
 Texts are cut at single spaces, which no piece spans, and each distinct part is
 encoded once a while. Parts of equal length form a matrix of characters and advance
 together: hashes of all their substrings are probed in the sorted piece keys,
-and then one of two searches picks the pieces.
+and then a search from left to right picks the pieces.
 
-* Models with log-probabilities (unigram): a Viterbi search, whose vectorised
-  maxima leave a back pointer at every character.
-* Models whose scores are merge ranks (BPE): adding up ranks means nothing, so
-  the best-ranked adjacent pair of every word is merged until none is left,
-  which gives the model's own pieces.
+* Models with log-probabilities (unigram): the likeliest way to reach every
+  character, by a Viterbi search.
+* Models whose scores are merge ranks (BPE): of the pieces that end at a
+  character, exactly one may follow the last piece before it, namely the one
+  across whose front no merge would have come first.
+
+Both leave a back pointer at every character.
 """
 
 from __future__ import annotations
@@ -30,8 +32,9 @@ from adledger.llm.token_counts import KEPT_PARTS, WORD_MARK, split_safely
 CHUNK_BYTES = 2 << 20
 #: Cells of a block's lattice, few enough for a processor's cache.
 BLOCK_CELLS = 1 << 19
-#: Longer parts without a space are rare; their many steps are left to the library.
-LONGEST_BATCHED = 400
+#: Characters of a long word that one row of a block holds, and how many of them the row before holds too.
+WINDOW = 512
+WINDOW_OVERLAP = 64
 #: Log-probability under the rarest piece at which a character without a piece counts.
 UNKNOWN_PENALTY = 10.0
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -41,6 +44,10 @@ def _points(words: list[str]) -> np.ndarray:
     return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
 
 
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first << np.uint64(32) | second
+
+
 def _joined(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Indices of the ranges ``[start, start + size)``, one after the other."""
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -50,7 +57,7 @@ class PieceCodec:
     """Encoder and decoder of one model, from the bytes of its file."""
 
     def __init__(self, proto: bytes):
-        self.library = model = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        model = sentencepiece.SentencePieceProcessor(model_proto=proto)
         ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in range(model.get_piece_size()) if model.is_byte(i)}
         self.unknown_id = model.unk_id()
@@ -67,6 +74,8 @@ class PieceCodec:
     def use(self, pieces: list[str], scores: np.ndarray, ids: np.ndarray) -> None:
         """Sort the keys of ``pieces``; scores that are all whole numbers are merge ranks."""
         self.longest = max(map(len, pieces))
+        if 2 * self.longest > WINDOW_OVERLAP:
+            raise ValueError(f"pieces of more than {WINDOW_OVERLAP // 2} characters")
         keys = np.zeros(len(pieces), np.uint64)
         by_length = pd.Series(range(len(pieces))).groupby([len(p) for p in pieces])
         for _, own in by_length:
@@ -76,7 +85,34 @@ class PieceCodec:
         self.keys, self.scores, self.ids = keys[order], scores[order].astype(float), ids[order]
         self.likely = np.zeros(1 << 22, bool)
         self.likely[self.keys >> np.uint64(42)] = True
+        inner = [np.zeros(1, np.uint64)]
+        for size, own in by_length:
+            points = _points([pieces[i] for i in own]).astype(np.uint64)
+            inner += [_pairs(points[:, k], points[:, k + 1]) for k in range(size - 1)]
+        self.inner = np.unique(np.concatenate(inner))
         self.ranked = bool(np.all(scores == np.round(scores)))
+        if self.ranked:
+            self.learn_merges([pieces[i] for i in order])
+
+    def learn_merges(self, pieces: list[str]) -> None:
+        """For each piece, in the order of the keys, the two pieces that merge into it, and when.
+
+        A last entry stands for a character without a piece. Characters are there
+        from the start; pieces that no merge gives are never used.
+        """
+        n = len(pieces)
+        self.sizes = np.array([*map(len, pieces), 1])
+        self.left, self.right, self.made = np.full(n + 1, -1), np.full(n + 1, -1), np.full(n + 1, np.inf)
+        self.reached = self.sizes == 1
+        for size in np.unique(self.sizes[self.sizes > 1]):
+            own = np.flatnonzero(self.sizes == size)
+            found = self.lattice(_points([pieces[i] for i in own]))
+            found[:, -1, size - 1] = -1
+            parts = self.merged(found)
+            two = (parts > 0).sum(axis=1) == 2
+            own, row, first = own[two], np.flatnonzero(two), parts[two, 0]
+            self.left[own], self.right[own] = found[row, first - 1, first - 1], found[row, size - 1, size - first - 1]
+            self.made[own], self.reached[own] = self.scores[own], True
 
     def lattice(self, points: np.ndarray) -> np.ndarray:
         """Row in the sorted keys of each substring, by word, last character and length; -1 where no piece fits."""
@@ -108,16 +144,90 @@ class PieceCodec:
             ways = best[:, end : end + depth][:, ::-1] + scores[:, end - 1]
             back[:, end - 1] = ways.argmax(axis=1)
             best[:, depth + end] = np.take_along_axis(ways, back[:, end - 1 : end], 1)[:, 0]
+        return self.traced(back + 1)
+
+    def traced(self, back: np.ndarray) -> np.ndarray:
+        """Follow the sizes of the pieces that end at each character from the end of every word to its front."""
+        n, length = back.shape
         sizes, row, at = np.zeros((n, length), np.int64), np.arange(n), np.full(n, length)
         while len(row):
-            size = back[row, at - 1] + 1
+            size = back[row, at - 1]
             at = at - size
             sizes[row, at] = size
             row, at = row[at > 0], at[at > 0]
         return sizes
 
+    def last_pieces(self, found: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """Row in the sorted keys of the last byte-pair piece of every front part of each word; -1 for a character without one.
+
+        ``known`` gives those of the first characters, if these continue a longer word.
+        """
+        n, length, depth = found.shape
+        last, done = np.full((n, length + 1), -1), 0
+        if known is not None:
+            done = known.shape[1]
+            last[:, 1 : done + 1] = known
+        for end in range(done + 1, length + 1):
+            pieces = found[:, end - 1, : min(depth, end)]
+            possible = (pieces >= 0) & self.reached[pieces]
+            possible[:, 0] = True
+            word, size = np.nonzero(possible)
+            piece = pieces[word, size]
+            start = end - size - 1
+            fits = self.may_follow(found, word, start, last[word, start], piece)
+            last[word[fits], end] = piece[fits]
+        return last[:, 1:]
+
+    def last_pieces_of_long(self, points: np.ndarray) -> np.ndarray:
+        """``last_pieces`` of a single long word, whose windows advance together.
+
+        A window starts some characters early. What follows depends only on the last
+        pieces at as many characters as the longest piece has, so a window is right
+        if it agrees there with the one before; else it is run again from that one.
+        """
+        starts = np.arange(0, points.shape[1] - WINDOW_OVERLAP, WINDOW - WINDOW_OVERLAP)
+        padded = np.append(points[0], np.zeros(WINDOW, points.dtype))
+        out: list[np.ndarray] = []
+        step = max(1, BLOCK_CELLS // (WINDOW * self.longest))
+        for own in (starts[i : i + step] for i in range(0, len(starts), step)):
+            found = self.lattice(padded[own[:, None] + np.arange(WINDOW)])
+            for i, last in enumerate(self.last_pieces(found)):
+                if out:
+                    known = out[-1][-WINDOW_OVERLAP:]
+                    if not np.array_equal(known[-self.longest :], last[WINDOW_OVERLAP - self.longest : WINDOW_OVERLAP]):
+                        last = self.last_pieces(found[i : i + 1], known[None])[0]
+                    last = last[WINDOW_OVERLAP:]
+                out.append(last)
+        return np.concatenate(out)[None, : points.shape[1]]
+
+    def may_follow(self, found: np.ndarray, word: np.ndarray, start: np.ndarray, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether ``piece`` at ``start`` stays apart from the piece ``before`` it.
+
+        Merges of both are undone, the latest first. The pieces then side by side
+        must not form a piece that ranks before the merges that took them away; of
+        equal ranks the leftmost merges first.
+        """
+        depth = found.shape[2]
+        fits = np.ones(len(word), bool)
+        at = np.flatnonzero(start > 0)
+        a, b, word, start = before[at], piece[at], word[at], start[at]
+        a_until, b_until = np.full(len(at), -np.inf), np.full(len(at), -np.inf)
+        while len(at):
+            size = self.sizes[a] + self.sizes[b]
+            across = found[word, start + self.sizes[b] - 1, np.minimum(size, depth) - 1]
+            rank = np.where((size <= depth) & (across >= 0), self.scores[across], -np.inf)
+            merges = (rank > a_until) & (rank >= b_until) & (rank > -np.inf)
+            fits[at[merges]] = False
+            a_made, b_made = self.made[a], self.made[b]
+            undo_b = b_made <= a_made
+            more = ~merges & (np.minimum(a_made, b_made) < np.inf)
+            a, a_until = np.where(undo_b, a, self.right[a])[more], np.where(undo_b, a_until, a_made)[more]
+            b, b_until = np.where(undo_b, self.left[b], b)[more], np.where(undo_b, b_made, b_until)[more]
+            at, word, start = at[more], word[more], start[more]
+        return fits
+
     def merged(self, found: np.ndarray) -> np.ndarray:
-        """Byte-pair merges: the length of the piece that starts at each character once no pair can merge, else 0."""
+        """Byte-pair merges one by one: the length of the piece that starts at each character once no pair can merge, else 0."""
         n, length, depth = found.shape
         done, sizes, row = np.zeros((n, length), np.int32), np.ones((n, length), np.int32), np.arange(n)
         columns = np.arange(length, dtype=np.int32)
@@ -137,7 +247,30 @@ class PieceCodec:
         return done
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all ``words`` one after the other, and how many each has. Words begin with the word mark."""
+        """Piece ids of all ``words`` one after the other, and how many each has.
+
+        Words are cut where no piece holds the two characters beside each other, and
+        each distinct part is encoded once.
+        """
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        text, word_ends = "".join(words), np.cumsum(list(map(len, words)))
+        points = _points([text])[0].astype(np.uint64)
+        pairs = _pairs(points[:-1], points[1:])
+        ends = self.inner[np.minimum(np.searchsorted(self.inner, pairs), len(self.inner) - 1)] != pairs
+        ends = np.append(ends, True)
+        ends[word_ends - 1] = True
+        ends = np.flatnonzero(ends) + 1
+        parts = [text[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        distinct = dict.fromkeys(parts)
+        distinct.update(zip(distinct, range(len(distinct))))
+        ids, counts = self.encode_parts(list(distinct))
+        part = np.array(list(map(distinct.__getitem__, parts)))
+        first = np.searchsorted(ends, np.append(0, word_ends[:-1]), side="right")
+        return ids[_joined((np.cumsum(counts) - counts)[part], counts[part])], np.add.reduceat(counts[part], first)
+
+    def encode_parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids and counts of ``words``; those of equal length advance together."""
         counts, ids, order = np.zeros(len(words), np.int64), [np.zeros(0, np.int64)], []
         lengths = np.array(list(map(len, words)))
         for length in np.unique(lengths):
@@ -145,17 +278,16 @@ class PieceCodec:
             step = max(1, BLOCK_CELLS // (int(length) * self.longest))
             for part in (own[i : i + step] for i in range(0, len(own), step)):
                 order.append(part)
-                if length > LONGEST_BATCHED:
-                    encoded = [self.library.encode(words[i][1:]) for i in part]
-                    counts[part] = list(map(len, encoded))
-                    ids += map(np.array, encoded)
-                    continue
                 points = _points([words[i] for i in part])
-                found = self.lattice(points)
-                sizes = self.merged(found) if self.ranked else self.best_path(found)
-                word, start = np.nonzero(sizes)
-                size = sizes[word, start]
-                piece = found[word, start + size - 1, size - 1]
+                if self.ranked:
+                    last = self.last_pieces(self.lattice(points)) if length <= WINDOW else self.last_pieces_of_long(points)
+                    word, start = np.nonzero(sizes := self.traced(self.sizes[last]))
+                    piece = last[word, start + sizes[word, start] - 1]
+                else:
+                    found = self.lattice(points)
+                    word, start = np.nonzero(sizes := self.best_path(found))
+                    size = sizes[word, start]
+                    piece = found[word, start + size - 1, size - 1]
                 piece_ids, width = self.ids[piece], np.ones(len(piece), np.int64)
                 unknown = np.flatnonzero(piece < 0)
                 if len(unknown):

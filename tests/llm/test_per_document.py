@@ -43,6 +43,17 @@ def test_pieces_equal_the_library_and_decode_again(spark, odd_documents, no_docu
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == library.encode(TEXTS)
 
 
+def test_pieces_of_random_and_endless_words_equal_the_library(library):
+    with open(MODEL, "rb") as file:
+        codec = piece_codec.PieceCodec(file.read())
+    choices = random.Random(3).choices
+    texts = ["".join(choices("abcdeinorst", k=k % 40)) for k in range(3000)]
+    texts += ["".join(choices("abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789+/", k=k)) for k in (511, 512, 513, 960, 961, 30_000)]
+    texts += ["x" * 5000, "ab" * 3000, "1234567890" * 300, "日本の大きな中国人" * 400]
+    ids, counts = codec.encode(texts)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == library.encode(texts)
+
+
 def test_viterbi_finds_the_best_segmentation():
     with open(MODEL, "rb") as file:
         codec = piece_codec.PieceCodec(file.read())
