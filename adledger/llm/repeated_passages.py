@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.llm.free_names import free_names
 from adledger.llm.text_arrays import Texts, cuts, flatten, give_back_memory, mix, powers, substring_hashes, words
 from adledger.session import materialize
 
@@ -177,16 +178,18 @@ def find_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: s
     return by_id.join(by_text, "id", "left")
 
 
-def cut_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: str = "doc_id", text: str = "text", fragments: int | None = None, unit: str = "bytes") -> DataFrame:
-    """``docs`` with a column ``cut``: ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept_text``.
+def cut_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: str = "doc_id", text: str = "text", fragments: int | None = None, unit: str = "bytes", result: str = "cut") -> DataFrame:
+    """``docs`` with a column ``result``: ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept_text``.
 
     Works on the UTF-8 bytes of whole texts; a null text counts as empty. Passages
     have ``length`` bytes, or so many words if ``unit`` is "words"; shorter texts
     stay as they are. ``kept_text`` leaves out characters
     of which only a part remains; digest and counts are those of the bytes.
-    ``key`` holds whole numbers; rows that repeat one share its outcome.
+    ``key`` holds whole numbers; rows that repeat one share its outcome. Other
+    columns stay, except one named like ``result``, which is replaced.
     """
-    found = find_repeated(docs, length, keep, key, text, fragments, unit).toDF("_id", "_whole", "_spans")
+    own_id, whole_text, own_spans = free_names(docs, "id", "whole", "spans")
+    found = find_repeated(docs, length, keep, key, text, fragments, unit).toDF(own_id, whole_text, own_spans)
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
     def remove(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -208,5 +211,5 @@ def cut_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: st
             yield pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(list(zip(*out)) or [[]] * 5, kinds)], names=names)
         give_back_memory()
 
-    joined = docs.join(found, docs[key] == found["_id"], "left")
-    return joined.withColumn("cut", remove.asNondeterministic()(F.col(text), F.col("_whole"), F.col("_spans"))).drop("_id", "_whole", "_spans")
+    joined = docs.join(found, docs[key] == found[own_id], "left")
+    return joined.withColumn(result, remove.asNondeterministic()(F.col(text), F.col(whole_text), F.col(own_spans))).drop(own_id, whole_text, own_spans)

@@ -35,3 +35,12 @@ def test_short_words_count_as_much_as_long_ones(spark):
     docs = spark.createDataFrame([(i, f"start{i} {short} middle{i} {long} end{i}", "en", "s", 0) for i in range(2)], "doc_id long, text string, lang string, source string, n_chars long")
     left = {r.doc_id: r.text for r in corpus_pipeline.drop_later_passages(spark, docs, "").collect()}
     assert short in left[0] and left[1] == f"start1  middle1 {long} end1"
+
+
+def test_columns_named_like_helpers_stay(spark, unclear_ids):
+    names = ["_id", "_key", "_rows", "_found", "cut", "_cut", "_whole", "_spans"]
+    docs = unclear_ids.selectExpr("*", *(f"concat('own ', doc_id) AS {name}" for name in names)).where("doc_id IS NOT NULL")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, "").collect()
+        assert rows and all(r[name] == f"own {r.doc_id}" for r in rows for name in names)
+    assert all(r.n_pieces == len(r.pieces) > 0 for r in corpus_pipeline.encode(spark, docs, "").collect())
