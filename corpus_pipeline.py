@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.llm import language_id, piece_codec, queries, repeated_passages, similar_documents, source_mix
+from adledger.llm.free_names import free_names
 from adledger.session import materialize, new_work_dir
 
 #: A passage of more than fifty words that repeats is boilerplate or a copy.
@@ -19,45 +20,51 @@ MIN_LEAD = 0.2
 ROWS_PER_BATCH = 1000
 
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """Every different document once, with a unique whole number ``_key``.
+def with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Every different document once, with a unique whole number, and the name of that column.
 
     The key is ``doc_id``. Rows that share an id or have none get a hash of id and
     text instead, and of those equal in both one stays.
     """
-    ids = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows"))
-    unclear = materialize(ids.where("_rows > 1 OR _id IS NULL"))
+    key, own_id, rows = free_names(docs, "key", "id", "rows")
+    ids = docs.groupBy(F.col("doc_id").alias(own_id)).agg(F.count("*").alias(rows))
+    unclear = materialize(ids.where((F.col(rows) > 1) | F.col(own_id).isNull()))
     if unclear.isEmpty():
-        return docs.withColumn("_key", F.col("doc_id"))
-    marked = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    clear = marked.where("_rows IS NULL").select(*docs.columns, F.col("doc_id").alias("_key"))
-    hashed = marked.where("_rows IS NOT NULL").select(*docs.columns, F.xxhash64("doc_id", "text").alias("_key"))
-    return clear.union(hashed.dropDuplicates(["_key"]))
+        return docs.withColumn(key, F.col("doc_id")), key
+    marked = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col(own_id)), "left")
+    clear = marked.where(F.col(rows).isNull()).select(*docs.columns, F.col("doc_id").alias(key))
+    hashed = marked.where(F.col(rows).isNotNull()).select(*docs.columns, F.xxhash64("doc_id", "text").alias(key))
+    return clear.union(hashed.dropDuplicates([key])), key
 
 
 def drop_unclear_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents with one clear language; it also fills a missing ``lang``.
 
+    Null texts and those without a letter have no language, so they go.
     As the first stage it sets the session's Arrow batch size for all of them.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
-    found = docs.withColumn("_found", language_id.identify(language_id.learn_languages(docs), F.col("text")))
-    clear = found.where((F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.lead") >= MIN_LEAD))
-    return clear.withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
+    (own,) = free_names(docs, "found")
+    found = docs.withColumn(own, language_id.identify(language_id.learn_languages(docs), F.col("text")))
+    clear = found.where((F.col(f"{own}.lang") != language_id.UNDETERMINED) & (F.col(f"{own}.lead") >= MIN_LEAD))
+    return clear.withColumn("lang", F.coalesce("lang", f"{own}.lang")).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every component of near copies, and one row of each document."""
-    keyed = with_keys(docs)
-    others = similar_documents.match_similar(keyed, key="_key").where("component_id <> _key").select("_key")
-    return keyed.join(others, "_key", "left_anti").select(docs.columns)
+    keyed, key = with_keys(docs)
+    others = similar_documents.match_similar(keyed, key=key).where(F.col("component_id") != F.col(key)).select(key)
+    return keyed.join(others, key, "left_anti").select(docs.columns)
 
 
 def drop_later_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut long passages that occurred before; documents of which nothing is left go."""
-    cut = repeated_passages.cut_repeated(with_keys(docs), PASSAGE_WORDS, keep="first", key="_key", unit="words")
-    left = cut.where((F.col("cut.n_removed") == 0) | (F.trim("cut.kept_text") != ""))
-    text = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(F.col("cut.kept_text"))
+    keyed, key = with_keys(docs)
+    (own,) = free_names(keyed, "cut")
+    cut = repeated_passages.cut_repeated(keyed, PASSAGE_WORDS, keep="first", key=key, unit="words", result=own)
+    whole = F.col(f"{own}.n_removed") == 0
+    left = cut.where(whole | (F.trim(f"{own}.kept_text") != ""))
+    text = F.when(whole, F.col("text")).otherwise(F.col(f"{own}.kept_text"))
     return left.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
@@ -73,7 +80,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of every document."""
+    """Piece ids of every document; a null or empty text has none."""
     pieces = piece_codec.encode_pieces(F.col("text"), queries.piece_model())
     return docs.select("doc_id", pieces.alias("pieces")).withColumn("n_pieces", F.size("pieces"))
 
