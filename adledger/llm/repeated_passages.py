@@ -11,6 +11,8 @@ compared by hashes of windows, without a suffix array or match lengths:
    the task that has the key.
 3. There the 64-bit hashes of whole passages are sorted, equal ones by place in
    the texts. Neighbours with the same hash match.
+4. A key that very many texts share would fill its task. The passages around it
+   are hashed wherever their text is and grouped by that hash instead.
 
 Texts equal from end to end are matched by their digest beforehand, so that
 thousands of copies are searched once.
@@ -23,15 +25,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm.free_names import free_names
-from adledger.llm.text_arrays import Texts, cuts, flatten, give_back_memory, mix, powers, substring_hashes, words
+from adledger.llm.large_groups import fragments_for, join_group_values
+from adledger.llm.text_arrays import Texts, cuts, flatten, give_back_memory, mix, powers, send_to_fragments, substring_hashes, words
 from adledger.session import materialize
 
 KEEP = ("none", "first")
 UNITS = ("bytes", "words")
+#: Runs with the same key that one task compares; more are searched by many, with the same result.
+CROWD = 500
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Columns of a run of passages as they travel.
 KINDS = {"id": np.int64, "start": np.int32, "size": np.int32, "times": np.int8, "key": np.int64}
@@ -83,7 +89,7 @@ def passage_keys(texts: Texts, length: int, unit: str = "bytes") -> dict[str, np
 def repeated_keys(texts: DataFrame, length: int, fragments: int, unit: str) -> DataFrame:
     """``id`` and the columns of ``passage_keys`` for the runs of passages whose key occurs again."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[bytes, ...]]]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for at, rows in cuts(batch.column(1)):
@@ -93,10 +99,14 @@ def repeated_keys(texts: DataFrame, length: int, fragments: int, unit: str) -> D
                 text = np.searchsorted(part.starts, start, side="right") - 1
                 fragment = (key % np.uint64(fragments)).astype(np.int64)
                 order = np.argsort(fragment, kind="stable")
-                ends = np.searchsorted(fragment[order], np.arange(fragments + 1))
+                filled, begin = np.unique(fragment[order], return_index=True)
                 columns = [c[order].astype(np.int64) for c in (ids[at + text], start - part.starts[text], runs["size"], runs["times"])] + [key[order].view(np.int64)]
-                packed = [[c[ends[f] : ends[f + 1]].astype(kind).tobytes() for f in range(fragments)] for c, kind in zip(columns, KINDS.values())]
-                yield pa.record_batch([pa.array(np.arange(fragments, dtype=np.int32)), *(pa.array(p, pa.binary()) for p in packed)], names=["fragment", *KINDS])
+                columns = [c.astype(kind) for c, kind in zip(columns, KINDS.values())]
+                for f, first, last in zip(filled.tolist(), begin, np.append(begin[1:], len(order))):
+                    yield f, tuple(c[first:last].tobytes() for c in columns)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from send_to_fragments(packed(batches), list(KINDS))
         give_back_memory()
 
     def again(table: pa.Table) -> pa.Table:
@@ -105,8 +115,24 @@ def repeated_keys(texts: DataFrame, length: int, fragments: int, unit: str) -> D
         wanted = (np.bincount(inverse, weights=columns["times"]) > 1)[inverse]
         return pa.table({name: column[wanted] for name, column in columns.items()})
 
-    packed = texts.mapInArrow(deal, "fragment int, id binary, start binary, size binary, times binary, key binary")
-    return packed.groupBy("fragment").applyInArrow(again, "id long, start int, size int, times byte, key long")
+    dealt = texts.mapInArrow(deal, "fragment int, id binary, start binary, size binary, times binary, key binary")
+    return dealt.groupBy("fragment").applyInArrow(again, "id long, start int, size int, times byte, key long")
+
+
+def passages(slices: pa.Table, length: int, unit: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every passage in ``slices``: the row it lies in, begin and end in its text, and its hash."""
+    pieces = flatten(slices.column("piece"))
+    if unit == "words":
+        found = words(pieces)
+        n = np.diff(found.first) - length + 1  # passages in each slice
+        first = found.first[:-1]
+    else:
+        n, first = np.diff(pieces.starts) - length, pieces.starts[:-1]
+    owner = np.repeat(np.arange(len(n)), n)
+    start = np.arange(len(owner)) + (first - np.cumsum(n) + n)[owner]
+    start, end = (found.start[start], found.end[start + length - 1]) if unit == "words" else (start, start + length)
+    shift = (slices.column("start").to_numpy() - pieces.starts[:-1])[owner]
+    return owner, start + shift, end + shift, substring_hashes(pieces.sums(), start, end)
 
 
 def matched_passages(slices: pa.Table, length: int, later_too: bool, unit: str = "bytes") -> pa.Table:
@@ -115,25 +141,19 @@ def matched_passages(slices: pa.Table, length: int, later_too: bool, unit: str =
     ``slices`` has ``id``, ``start`` and ``piece``: the bytes of one or more
     passages that follow each other. A slice that comes twice is that of a repeated
     row and counts once, so that no text matches itself.
+
+    Slices marked ``crowded`` aren't compared here, as too many others have their
+    key; each of their passages is returned with its ``hash``.
     """
 
     def in_order(table: pa.Table) -> pa.Table:
         return table.take(pa.array(np.lexsort((table.column("start").to_numpy(), table.column("id").to_numpy()))))
 
-    slices = in_order(slices.select(["id", "start", "piece"]))
+    crowded = slices.filter(slices.column("crowded"))
+    slices = in_order(slices.filter(pc.invert(slices.column("crowded"))).select(["id", "start", "piece"]))
     if np.any((np.diff(slices.column("id").to_numpy()) == 0) & (np.diff(slices.column("start").to_numpy()) == 0)):
         slices = in_order(slices.group_by(["id", "start", "piece"], use_threads=False).aggregate([]))
-    pieces = flatten(slices.column("piece"))
-    if unit == "words":
-        found = words(pieces)
-        n = np.diff(found.first) - length + 1  # passages in each slice
-        first = found.first[:-1]
-    else:
-        n, first = np.diff(pieces.starts) - length, pieces.starts[:-1]
-    owner = np.repeat(np.arange(len(n)), n)
-    start = np.arange(len(owner)) + (first - np.cumsum(n) + n)[owner]
-    start, end = (found.start[start], found.end[start + length - 1]) if unit == "words" else (start, start + length)
-    hashes = substring_hashes(pieces.sums(), start, end)
+    owner, begin, end, hashes = passages(slices, length, unit)
     # equal passages follow each other by text position
     ranked = np.argsort(hashes, kind="stable")
     same = hashes[ranked[1:]] == hashes[ranked[:-1]]
@@ -144,8 +164,11 @@ def matched_passages(slices: pa.Table, length: int, later_too: bool, unit: str =
     hit = np.flatnonzero(matched)
     new = np.append(True, (np.diff(hit) > 1) | (owner[hit[1:]] != owner[hit[:-1]]))[: len(hit)]
     first, last = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1] if len(hit) else hit
-    shift = slices.column("start").to_numpy()[owner[first]] - pieces.starts[owner[first]]
-    return pa.table({"id": slices.column("id").take(pa.array(owner[first])), "begin": (start[first] + shift).astype(np.int64), "end": (end[last] + shift).astype(np.int64)})
+    spans = [slices.column("id").to_numpy()[owner[first]], begin[first], end[last]]
+    owner, begin, end, hashes = passages(crowded, length, unit)
+    places = [crowded.column("id").to_numpy()[owner], begin, end]
+    both = [np.append(a, b).astype(np.int64) for a, b in zip(spans, places)]
+    return pa.table([*both, pa.concat_arrays([pa.nulls(len(first), pa.int64()), pa.array(hashes.view(np.int64))])], names=["id", "begin", "end", "hash"])
 
 
 def find_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: str = "doc_id", text: str = "text", fragments: int | None = None, unit: str = "bytes") -> DataFrame:
@@ -158,20 +181,24 @@ def find_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: s
     """
     if keep not in KEEP or unit not in UNITS:
         raise ValueError(f"keep is one of {KEEP}, unit one of {UNITS}")
-    fragments = fragments or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where(F.octet_length("text") >= (length if unit == "bytes" else 2 * length - 1))
     if unit == "words":
         texts = texts.where(F.regexp_count("text", F.lit(WORDS)) >= length)
-    digests = materialize(texts.select("id", F.md5("text").alias("digest")))
-    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    firsts = materialize(firsts)
+    digests = materialize(texts.select("id", F.md5("text").alias("digest"), F.octet_length("text").alias("n_bytes")))
+    fragments = fragments or fragments_for(digests.agg(F.sum("n_bytes")).first()[0], int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    firsts = materialize(digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     runs = materialize(repeated_keys(texts, length, fragments, unit).join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
-    again = runs.groupBy("key").agg(F.sum("times").alias("times")).where("times > 1").select("key")
-    wanted = runs.join(again, "key").groupBy("id").agg(F.collect_set(F.struct("start", "size", "key")).alias("runs"))
+    again = join_group_values(runs.withColumnRenamed("times", "n"), ["key"], "id", [F.sum("n").alias("times")], F.col("times") > 1)
+    wanted = again.groupBy("id").agg(F.collect_set(F.struct("start", "size", "key", (F.col("times") > CROWD).alias("crowded"))).alias("runs"))
     body = F.encode("text", "utf-8")
     cut = texts.join(wanted, "id").select("id", body.alias("body"), F.inline("runs"))
-    slices = cut.select("id", "start", F.pmod("key", F.lit(fragments)).alias("fragment"), F.substring("body", F.col("start") + 1, F.col("size")).alias("piece"))
-    spans = slices.groupBy("fragment").applyInArrow(lambda table: matched_passages(table, length, keep == "none", unit), "id long, begin long, end long")
+    # the slices of a crowded key go to all tasks, those of any other key to one
+    fragment = F.pmod(F.when(F.col("crowded"), F.xxhash64("id", "start")).otherwise(F.col("key")), F.lit(fragments))
+    slices = cut.select("id", "start", "crowded", fragment.alias("fragment"), F.substring("body", F.col("start") + 1, F.col("size")).alias("piece"))
+    found = materialize(slices.groupBy("fragment").applyInArrow(lambda table: matched_passages(table, length, keep == "none", unit), "id long, begin long, end long, hash long"))
+    place = F.struct("id", "begin")
+    places = join_group_values(found.where("hash IS NOT NULL"), ["hash"], "id", [F.min(place).alias("low"), F.max(place).alias("high")], F.col("low") < F.col("high"))
+    spans = found.where("hash IS NULL").select("id", "begin", "end").union(places.where(F.lit(keep == "none") | (place > F.col("low"))).select("id", "begin", "end"))
     by_text = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
     whole = (F.col("copies") > 1) & (F.lit(keep == "none") | (F.col("id") != F.col("first")))
     by_id = digests.join(firsts, "digest").groupBy("id").agg(F.bool_or(whole).alias("whole"))

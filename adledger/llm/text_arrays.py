@@ -10,6 +10,7 @@ modulo 2**64 over randomised byte values: with running sums ``C`` of
 from __future__ import annotations
 
 import ctypes
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+SEND_BYTES = 16 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -97,6 +99,32 @@ def cuts(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]
         at = to
 
 
+def send_to_fragments(parts: Iterator[tuple[int, tuple[bytes, ...]]], names: list[str], limit: int = SEND_BYTES) -> Iterator[pa.RecordBatch]:
+    """Packed columns by fragment, joined over many chunks of text.
+
+    ``parts`` yields a fragment and its bytes of every column. A row goes out for
+    each fragment with any content whenever ``limit`` bytes have come together, so
+    there are never more rows than packed values.
+    """
+    waiting: dict[int, list[tuple[bytes, ...]]] = defaultdict(list)
+    size = 0
+
+    def rows() -> pa.RecordBatch:
+        columns = [pa.array([b"".join(c) for c in column], pa.binary()) for column in zip(*(zip(*held) for held in waiting.values()))]
+        return pa.record_batch([pa.array(list(waiting), pa.int32()), *columns], names=["fragment", *names])
+
+    for fragment, packed in parts:
+        if any(packed):
+            waiting[fragment].append(packed)
+            size += sum(map(len, packed))
+        if size >= limit:
+            yield rows()
+            waiting.clear()
+            size = 0
+    if waiting:
+        yield rows()
+
+
 def give_back_memory() -> None:
     """Return freed memory to the system; Python workers live on after a task and would keep it."""
     pa.default_memory_pool().release_unused()
