@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm.components import connected_components
-from adledger.llm.text_arrays import Texts, cuts, flatten, give_back_memory, mix, word_grams, words
+from adledger.llm.large_groups import fragments_for, join_group_values
+from adledger.llm.text_arrays import Texts, cuts, flatten, give_back_memory, mix, send_to_fragments, word_grams, words
 from adledger.session import materialize
 
 MINIMA = 6
@@ -77,7 +78,7 @@ def set_sizes(docs: DataFrame, size: int, fragments: int) -> DataFrame:
     entry a block. A chance collision can only raise ``shared``.
     """
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[bytes, ...]]]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for at, rows in cuts(batch.column(1)):
@@ -92,21 +93,22 @@ def set_sizes(docs: DataFrame, size: int, fragments: int) -> DataFrame:
                 shared = np.unique(grams[common])
                 shared_in = (((shared >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)).astype(np.int64)
                 sole_ends, shared_ends = np.searchsorted(fragment[sole], np.arange(fragments + 1)), np.searchsorted(shared_in, np.arange(fragments + 1))
-                out = []
-                for f in range(fragments):
+                for f in np.union1d(fragment[sole], shared_in).tolist():
                     own = sole[sole_ends[f] : sole_ends[f + 1]]
                     holders, held = np.unique(owner[own], return_counts=True)
                     keys = [(x & np.uint64(0xFFFFFFFF)).astype(np.uint32) for x in (grams[own], shared[shared_ends[f] : shared_ends[f + 1]])]
-                    out.append([f, ids[at + holders].astype(np.int64).tobytes(), held.astype(np.int32).tobytes(), keys[0].tobytes(), keys[1].tobytes(), None])
-                out[int(ids[at]) % fragments][-1] = np.array(facts, np.int64).tobytes()
-                yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int32(), *[pa.binary()] * 5))], names=["fragment", "holders", "held", "keys", "common", "facts"])
+                    yield f, (ids[at + holders].astype(np.int64).tobytes(), held.astype(np.int32).tobytes(), keys[0].tobytes(), keys[1].tobytes(), b"")
+                yield int(ids[at]) % fragments, (b"", b"", b"", b"", np.array(facts, np.int64).T.tobytes())
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from send_to_fragments(packed(batches), ["holders", "held", "keys", "common", "facts"])
         give_back_memory()
 
     def read(table: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
         return np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x), kind)
 
     def facts_of(table: pa.Table) -> np.ndarray:
-        return np.concatenate([np.zeros((5, 0), np.int64), *(np.frombuffer(x, np.int64).reshape(5, -1) for x in table.column("facts").to_pylist() if x)], axis=1)
+        return read(table, "facts").reshape(-1, 5).T
 
     def count(table: pa.Table) -> pa.Table:
         keys, holders = read(table, "keys", np.uint32), np.repeat(read(table, "holders"), read(table, "held", np.int32))
@@ -114,7 +116,7 @@ def set_sizes(docs: DataFrame, size: int, fragments: int) -> DataFrame:
         again = np.unique(entries[1:][entries[1:] == entries[:-1]])
         ids, shared = np.unique(holders[np.isin(keys, again, kind="sort")], return_counts=True)
         facts = facts_of(table)
-        out = [(g, ids[ids % fragments == g].tobytes(), shared[ids % fragments == g].tobytes(), facts[:, facts[0] % fragments == g].tobytes()) for g in range(fragments)]
+        out = [(g, ids[ids % fragments == g].tobytes(), shared[ids % fragments == g].tobytes(), facts[:, facts[0] % fragments == g].T.tobytes()) for g in range(fragments)]
         return pa.table([pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int32(), *[pa.binary()] * 3))], names=["part", "ids", "shared", "facts"])
 
     def total(table: pa.Table) -> pa.Table:
@@ -208,19 +210,19 @@ def match_similar(docs: DataFrame, percent: int = 75, size: int = 5, key: str =
     alone. ``key`` holds whole numbers; rows without one are left out, rows that
     repeat one count as one document. Other columns are ignored.
     """
-    fragments = fragments or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    fragments = fragments or fragments_for(texts.agg(F.sum(F.octet_length("text"))).first()[0], int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sizes = materialize(set_sizes(texts, size, fragments))
     shared = sizes.where((F.col("n") > 0) & (100 * F.col("shared") >= percent * F.col("n")))
     firsts = materialize(shared.groupBy("d1", "d2", "n").agg(F.min("id").alias("id")))
     sets = materialize(shingle_rows(texts.join(firsts.select("id"), "id", "left_semi"), size))
-    # a fragment holds the shingles with the same leading bits
+    # a fragment holds the shingles with the same remainder
     fragment_of = F.transform(F.sequence(F.lit(0), F.lit(OVERLAP_FRAGMENTS - 1)), lambda f: F.struct(f.alias("fragment"), F.filter("grams", lambda g: F.pmod(g, F.lit(OVERLAP_FRAGMENTS)) == f).alias("part")))
     parts = materialize(sets.select("id", "n", F.inline(fragment_of)))
 
     minima = sets.select("id", F.posexplode("minima"))
-    leaders = minima.groupBy("pos", "col").agg(F.min("id").alias("a"), F.count("*").alias("rows")).where("rows > 1")
-    near = minima.join(leaders, ["pos", "col"]).where("a < id").select("a", F.col("id").alias("b")).distinct()
+    led = join_group_values(minima, ["pos", "col"], "id", [F.min("id").alias("a"), F.count("*").alias("rows")], F.col("rows") > 1)
+    near = led.where("a < id").select("a", F.col("id").alias("b")).distinct()
     joined = connected_components(confirm(near, parts, percent))
     groups = materialize(sets.join(joined.withColumnRenamed("node", "id"), "id", "left").select("id", "n", "parity", F.coalesce("component", "id").alias("group")))
 

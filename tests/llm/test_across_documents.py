@@ -7,9 +7,12 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from adledger.llm import repeated_passages, sharding, similar_documents, source_mix, version_sketch
 from adledger.llm.components import connected_components
+from adledger.llm.large_groups import join_group_values
+from adledger.llm.text_arrays import send_to_fragments
 
 
 def _corpus(spark, n=60, seed=3):
@@ -46,6 +49,22 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert {r.node: r.component for r in found.collect()} == _components(edges)
 
 
+def test_group_values_reach_every_row_of_a_large_group(spark):
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 > 0 THEN -1 ELSE id END AS key")
+    found = join_group_values(rows, ["key"], "id", [F.min("id").alias("low"), F.count("*").alias("n")], F.col("n") > 1).collect()
+    assert {(r.id, r.low, r.n) for r in found} == {(i, 1, 2000) for i in range(3000) if i % 3} and len(found) == 2000
+
+
+def test_fragments_get_all_packed_values():
+    sent = [(i % 7, (bytes([i]), b"" if i % 2 else bytes([i, i]))) for i in range(200)] + [(9, (b"", b""))]
+    batches = list(send_to_fragments(iter(sent), ["x", "y"], limit=50))
+    for column, name in enumerate("xy"):
+        for f in range(10):
+            got = b"".join(r[name] for b in batches for r in b.to_pylist() if r["fragment"] == f)
+            assert got == b"".join(packed[column] for g, packed in sent if g == f)
+    assert len(batches) > 3 and all(r["fragment"] != 9 for b in batches for r in b.to_pylist())
+
+
 @pytest.mark.parametrize("percent", [75, 60])
 def test_similar_documents_equal_a_comparison_of_all_pairs(spark, percent):
     docs, sets = _corpus(spark), {}
@@ -65,8 +84,10 @@ def test_similar_documents_with_odd_rows(odd_documents, no_documents):
     assert similar_documents.match_similar(no_documents).collect() == []
 
 
+@pytest.mark.parametrize("crowd", [0, 3, repeated_passages.CROWD])
 @pytest.mark.parametrize("keep", repeated_passages.KEEP)
-def test_repeated_passages_equal_a_search_of_all_windows(spark, keep):
+def test_repeated_passages_equal_a_search_of_all_windows(spark, monkeypatch, keep, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     docs, length = _corpus(spark).unionAll(spark.createDataFrame([(600, "tick tock " * 40), (601, "ab" * 60)], "doc_id long, text string")), 50
     texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     places = defaultdict(list)
@@ -92,8 +113,10 @@ def test_repeated_passages_with_odd_rows(odd_documents, no_documents):
     assert repeated_passages.cut_repeated(no_documents).collect() == []
 
 
+@pytest.mark.parametrize("crowd", [0, repeated_passages.CROWD])
 @pytest.mark.parametrize("keep", repeated_passages.KEEP)
-def test_repeated_words_equal_a_search_of_all_windows(spark, keep):
+def test_repeated_words_equal_a_search_of_all_windows(spark, monkeypatch, keep, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     docs, length = _corpus(spark).unionAll(spark.createDataFrame([(600, " a b" * 40), (601, "ab " * 9), (602, "ab " * 9)], "doc_id long, text string")), 12
     texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     places, whole = defaultdict(list), set()
@@ -113,7 +136,9 @@ def test_repeated_words_equal_a_search_of_all_windows(spark, keep):
     assert covered[600] and not covered[602]
 
 
-def test_a_repeated_row_does_not_match_itself(spark):
+@pytest.mark.parametrize("crowd", [0, repeated_passages.CROWD])
+def test_a_repeated_row_does_not_match_itself(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     text = " ".join(f"word{i}" for i in range(90))
     docs = spark.createDataFrame([(1, text), (1, text), (2, "other " + text[:300])], "doc_id long, text string")
     removed = Counter((r.doc_id, r.cut.n_removed) for r in repeated_passages.cut_repeated(docs, 100, keep="first").collect())
