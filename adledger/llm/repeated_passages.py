@@ -11,8 +11,9 @@ compared by hashes of windows, without a suffix array or match lengths:
    the task that has the key.
 3. There the 64-bit hashes of whole passages are sorted, equal ones by place in
    the texts. Neighbours with the same hash match.
-4. A key that very many texts share would fill its task. The passages around it
-   are hashed wherever their text is and grouped by that hash instead.
+4. A key that very many texts share would fill its task, so its texts are split
+   over several. Each keeps one place for every passage, and those are compared
+   in a second step, dealt by the hash of the passage.
 
 Texts equal from end to end are matched by their digest beforehand, so that
 thousands of copies are searched once.
@@ -25,7 +26,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ from adledger.session import materialize
 
 KEEP = ("none", "first")
 UNITS = ("bytes", "words")
-#: Runs with the same key that one task compares; more are searched by many, with the same result.
+#: Runs with the same key that are compared at once; more are split, with the same result.
 CROWD = 500
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Columns of a run of passages as they travel.
@@ -135,24 +135,23 @@ def passages(slices: pa.Table, length: int, unit: str) -> tuple[np.ndarray, np.n
     return owner, start + shift, end + shift, substring_hashes(pieces.sums(), start, end)
 
 
-def matched_passages(slices: pa.Table, length: int, later_too: bool, unit: str = "bytes") -> pa.Table:
+def matched_passages(slices: pa.Table, length: int, later_too: bool, unit: str, fragments: int) -> pa.Table:
     """``id``, ``begin`` and ``end`` of the bytes covered by passages with an earlier match, or also a later one.
 
     ``slices`` has ``id``, ``start`` and ``piece``: the bytes of one or more
     passages that follow each other. A slice that comes twice is that of a repeated
     row and counts once, so that no text matches itself.
 
-    Slices marked ``crowded`` aren't compared here, as too many others have their
-    key; each of their passages is returned with its ``hash``.
+    Slices marked ``crowded`` may match others elsewhere. For ``matched_across``, the
+    first place of each of their passages follows, packed as ``places`` by fragment.
     """
 
     def in_order(table: pa.Table) -> pa.Table:
         return table.take(pa.array(np.lexsort((table.column("start").to_numpy(), table.column("id").to_numpy()))))
 
-    crowded = slices.filter(slices.column("crowded"))
-    slices = in_order(slices.filter(pc.invert(slices.column("crowded"))).select(["id", "start", "piece"]))
+    slices = in_order(slices.select(["id", "start", "crowded", "piece"]))
     if np.any((np.diff(slices.column("id").to_numpy()) == 0) & (np.diff(slices.column("start").to_numpy()) == 0)):
-        slices = in_order(slices.group_by(["id", "start", "piece"], use_threads=False).aggregate([]))
+        slices = in_order(slices.group_by(["id", "start", "crowded", "piece"], use_threads=False).aggregate([]))
     owner, begin, end, hashes = passages(slices, length, unit)
     # equal passages follow each other by text position
     ranked = np.argsort(hashes, kind="stable")
@@ -164,11 +163,28 @@ def matched_passages(slices: pa.Table, length: int, later_too: bool, unit: str =
     hit = np.flatnonzero(matched)
     new = np.append(True, (np.diff(hit) > 1) | (owner[hit[1:]] != owner[hit[:-1]]))[: len(hit)]
     first, last = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1] if len(hit) else hit
-    spans = [slices.column("id").to_numpy()[owner[first]], begin[first], end[last]]
-    owner, begin, end, hashes = passages(crowded, length, unit)
-    places = [crowded.column("id").to_numpy()[owner], begin, end]
-    both = [np.append(a, b).astype(np.int64) for a, b in zip(spans, places)]
-    return pa.table([*both, pa.concat_arrays([pa.nulls(len(first), pa.int64()), pa.array(hashes.view(np.int64))])], names=["id", "begin", "end", "hash"])
+    ids, crowded = slices.column("id").to_numpy(), slices.column("crowded").to_numpy()
+    spans = pa.table({"id": ids[owner[first]], "begin": begin[first], "end": end[last]})
+    foremost = ranked[np.append(True, ~same)[: len(ranked)]]
+    foremost = foremost[crowded[owner[foremost]]]
+    home = (hashes[foremost] % np.uint64(fragments)).astype(np.int32)
+    order = np.argsort(home, kind="stable")
+    foremost, (filled, at) = foremost[order], np.unique(home[order], return_index=True)
+    places = np.stack([hashes[foremost].view(np.int64), ids[owner[foremost]], begin[foremost], end[foremost], matched[foremost]], axis=1)
+    packed = pa.table({"fragment": filled, "places": pa.array([p.tobytes() for p in np.split(places, at[1:])][: len(filled)], pa.binary())})
+    return pa.concat_tables([spans, packed], promote_options="default").select(["id", "begin", "end", "fragment", "places"])
+
+
+def matched_across(packed: pa.Table, later_too: bool) -> pa.Table:
+    """As ``matched_passages``, for the places that it packed and didn't match itself."""
+    places = np.frombuffer(b"".join(packed.column("places").to_pylist()), np.int64).reshape(-1, 5)
+    hashes, ids, begin, end, settled = places[np.lexsort((places[:, 2], places[:, 1], places[:, 0]))].T
+    same = hashes[1:] == hashes[:-1]
+    matched = np.append(False, same)[: len(hashes)]
+    if later_too:
+        matched |= np.append(same, False)[: len(hashes)]
+    new = matched & (settled == 0)
+    return pa.table({"id": ids[new], "begin": begin[new], "end": end[new]})
 
 
 def find_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: str = "doc_id", text: str = "text", fragments: int | None = None, unit: str = "bytes") -> DataFrame:
@@ -189,16 +205,16 @@ def find_repeated(docs: DataFrame, length: int = 400, keep: str = "none", key: s
     firsts = materialize(digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     runs = materialize(repeated_keys(texts, length, fragments, unit).join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
     again = join_group_values(runs.withColumnRenamed("times", "n"), ["key"], "id", [F.sum("n").alias("times")], F.col("times") > 1)
-    wanted = again.groupBy("id").agg(F.collect_set(F.struct("start", "size", "key", (F.col("times") > CROWD).alias("crowded"))).alias("runs"))
+    wanted = again.groupBy("id").agg(F.collect_set(F.struct("start", "size", "key", F.ceil(F.col("times") / CROWD).alias("parts"))).alias("runs"))
     body = F.encode("text", "utf-8")
     cut = texts.join(wanted, "id").select("id", body.alias("body"), F.inline("runs"))
-    # the slices of a crowded key go to all tasks, those of any other key to one
-    fragment = F.pmod(F.when(F.col("crowded"), F.xxhash64("id", "start")).otherwise(F.col("key")), F.lit(fragments))
-    slices = cut.select("id", "start", "crowded", fragment.alias("fragment"), F.substring("body", F.col("start") + 1, F.col("size")).alias("piece"))
-    found = materialize(slices.groupBy("fragment").applyInArrow(lambda table: matched_passages(table, length, keep == "none", unit), "id long, begin long, end long, hash long"))
-    place = F.struct("id", "begin")
-    places = join_group_values(found.where("hash IS NOT NULL"), ["hash"], "id", [F.min(place).alias("low"), F.max(place).alias("high")], F.col("low") < F.col("high"))
-    spans = found.where("hash IS NULL").select("id", "begin", "end").union(places.where(F.lit(keep == "none") | (place > F.col("low"))).select("id", "begin", "end"))
+    crowded = F.col("parts") > 1
+    part = F.when(crowded, F.xxhash64("key", F.pmod(F.xxhash64("id"), "parts"))).otherwise(F.col("key"))
+    slices = cut.select("id", "start", crowded.alias("crowded"), F.pmod(part, F.lit(fragments)).alias("fragment"), F.substring("body", F.col("start") + 1, F.col("size")).alias("piece"))
+    later_too = keep == "none"
+    near = materialize(slices.groupBy("fragment").applyInArrow(lambda table: matched_passages(table, length, later_too, unit, fragments), "id long, begin long, end long, fragment int, places binary"))
+    far = near.where("fragment IS NOT NULL").groupBy("fragment").applyInArrow(lambda table: matched_across(table, later_too), "id long, begin long, end long")
+    spans = near.where("fragment IS NULL").select("id", "begin", "end").union(far)
     by_text = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
     whole = (F.col("copies") > 1) & (F.lit(keep == "none") | (F.col("id") != F.col("first")))
     by_id = digests.join(firsts, "digest").groupBy("id").agg(F.bool_or(whole).alias("whole"))

@@ -84,7 +84,7 @@ def test_similar_documents_with_odd_rows(odd_documents, no_documents):
     assert similar_documents.match_similar(no_documents).collect() == []
 
 
-@pytest.mark.parametrize("crowd", [0, 3, repeated_passages.CROWD])
+@pytest.mark.parametrize("crowd", [1, 3, repeated_passages.CROWD])
 @pytest.mark.parametrize("keep", repeated_passages.KEEP)
 def test_repeated_passages_equal_a_search_of_all_windows(spark, monkeypatch, keep, crowd):
     monkeypatch.setattr(repeated_passages, "CROWD", crowd)
@@ -113,7 +113,7 @@ def test_repeated_passages_with_odd_rows(odd_documents, no_documents):
     assert repeated_passages.cut_repeated(no_documents).collect() == []
 
 
-@pytest.mark.parametrize("crowd", [0, repeated_passages.CROWD])
+@pytest.mark.parametrize("crowd", [1, repeated_passages.CROWD])
 @pytest.mark.parametrize("keep", repeated_passages.KEEP)
 def test_repeated_words_equal_a_search_of_all_windows(spark, monkeypatch, keep, crowd):
     monkeypatch.setattr(repeated_passages, "CROWD", crowd)
@@ -136,7 +136,7 @@ def test_repeated_words_equal_a_search_of_all_windows(spark, monkeypatch, keep,
     assert covered[600] and not covered[602]
 
 
-@pytest.mark.parametrize("crowd", [0, repeated_passages.CROWD])
+@pytest.mark.parametrize("crowd", [1, repeated_passages.CROWD])
 def test_a_repeated_row_does_not_match_itself(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     text = " ".join(f"word{i}" for i in range(90))
