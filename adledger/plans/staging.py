@@ -163,7 +163,9 @@ def stg_google_ads(raw: DataFrame, columns: Sequence[str] = STG_GOOGLE_ADS_COLUM
     file order. Amounts are rounded to cents after the choice; NULL
     conversions stay NULL.
     """
-    return first_per_group(search_copies(raw), ["campaign_id", "date_day"], SEARCH_COPY_ORDER, columns)
+    # The platform is the same everywhere. As a key it is known without choosing a
+    # copy, so that readers of nothing but the grain don't sort and shuffle whole rows.
+    return first_per_group(search_copies(raw), ["platform", "campaign_id", "date_day"], SEARCH_COPY_ORDER, columns)
 
 
 def stg_store_visits(raw: DataFrame) -> DataFrame:

@@ -284,6 +284,13 @@ def test_first_per_group_spreads_a_hot_group_before_the_shuffle(spark):
     assert staging.stg_google_ads(df).count() == 1
 
 
+def test_the_key_check_does_not_choose_search_copies(spark):
+    w = warehouse(spark, google=b.google(spark, {"id": 1, "impressions": 5}, {"id": 1, "impressions": 9}, {"id": 2}, {"id": None}))
+    check = quality.check_key_unique_not_null(w.fct_ad_performance_daily)
+    assert "SortAggregate" not in check._jdf.queryExecution().executedPlan().toString()
+    assert check.first()["violations"] == 2
+
+
 def test_fan_out_uses_no_cartesian_product(spark):
     mart = marts.mart_campaign_performance(
         warehouse(spark, meta=b.meta(spark, {}), metadata=b.metadata(spark, {})).fct_ad_performance_daily,
