@@ -291,6 +291,13 @@ def test_the_key_check_does_not_choose_search_copies(spark):
     assert check.first()["violations"] == 2
 
 
+def test_the_grain_of_search_rows_is_known_without_choosing_copies(spark):
+    w = warehouse(spark, google=b.google(spark, {"id": 1, "impressions": 5}, {"id": 1, "impressions": 9}, {"id": 2}))
+    check = quality.check_grain_unique(w.fct_ad_performance_daily)
+    assert "SortAggregate" not in check._jdf.queryExecution().executedPlan().toString()
+    assert check.first()["violations"] == 0
+
+
 def test_fan_out_uses_no_cartesian_product(spark):
     mart = marts.mart_campaign_performance(
         warehouse(spark, meta=b.meta(spark, {}), metadata=b.metadata(spark, {})).fct_ad_performance_daily,
