@@ -82,6 +82,22 @@ def first_per_group(
     return df.groupBy(*keys).agg(best).selectExpr(*picked)
 
 
+#: Whole rows that one task groups at a time, a few hundred MB in memory.
+ROWS_PER_TASK = 250_000
+
+
+def deal_rows(df: DataFrame, *keys: Column | str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` with rows of equal ``keys`` in one task, and tasks as many as its rows need.
+
+    For grouping by whole rows that hardly ever repeat. Grouped where they are read,
+    nearly all of them would stay in memory at once, and adaptive execution merges
+    partitions by their compressed size, which says little about what the rows take
+    when unpacked. ``df`` is counted first, so it should be a stored table.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
+    return df.repartition(tasks, *keys)
+
+
 def first_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[Order], along: str, columns: Sequence[str]) -> DataFrame:
     """For each group and each value of ``along`` in it, the first row under ``order`` up to that value.
 

@@ -16,13 +16,14 @@ from pyspark.sql.window import Window
 
 from adledger.functions.calendar import extract_date
 from adledger.functions.money import MONEY, exact_money, round_money
+from adledger.operators.grouping import deal_rows
 from adledger.operators.joins import lookup_rate
 from adledger.plans.staging import meta_typed
 
 
 def google_duplicate_groups(raw_google: DataFrame) -> DataFrame:
     """Campaign-days the search export delivered more than once, and how the copies differ."""
-    distinct_rows = raw_google.groupBy("date", "timestamp_utc", "campaign", "metrics").agg(F.count("*").alias("_n"))
+    distinct_rows = deal_rows(raw_google, "date", "campaign.id").groupBy("date", "timestamp_utc", "campaign", "metrics").agg(F.count("*").alias("_n"))
     groups = distinct_rows.groupBy(F.col("campaign.id").alias("campaign_id"), F.col("date").alias("date_day")).agg(
         F.sum("_n").alias("copies"),
         F.count("*").alias("_distinct_rows"),
@@ -45,7 +46,7 @@ def google_duplicate_groups(raw_google: DataFrame) -> DataFrame:
 
 def meta_exact_duplicates(raw_meta: DataFrame) -> DataFrame:
     """Social rows delivered more than once with identical values in every column."""
-    return raw_meta.groupBy(*raw_meta.columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    return deal_rows(raw_meta, *raw_meta.columns).groupBy(*raw_meta.columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
 META_GRAIN = ["date", "campaign_id", "adset_id", "ad_id", "objective", "placement"]
@@ -58,7 +59,7 @@ def meta_restatements(raw_meta: DataFrame) -> DataFrame:
     spend of the newest extract, ties to the larger spend.
     """
     # one shuffle by grain serves both aggregates
-    by_grain = raw_meta.repartition(*META_GRAIN)
+    by_grain = deal_rows(raw_meta, *META_GRAIN)
     distinct_rows = by_grain.groupBy(*raw_meta.columns).agg(F.count("*").alias("_n"))
     latest = F.max(F.struct("timestamp_pst", "spend_usd"))
     grains = distinct_rows.groupBy(*META_GRAIN).agg(

@@ -17,7 +17,10 @@ from adledger.operators import (
     restrict_to_periods,
     union_sources,
 )
+from adledger.operators.grouping import deal_rows
 from adledger.operators.joins import asof_daily_rate
+from adledger.plans.diagnostics import meta_exact_duplicates
+from tests import builders
 
 
 def test_union_sources_keeps_duplicates_and_widens_types(spark):
@@ -98,3 +101,18 @@ def test_scalar_functions(spark):
     assert out[0]["q"] is None and out[1]["q"] == -0.625
     assert out[1]["r"] == -2.5 and out[0]["w"] == dt.date(2026, 6, 8)
     assert out[1]["k"] is None and len(out[0]["k"]) == 32
+
+
+def test_whole_rows_are_dealt_to_as_many_tasks_as_they_need(spark):
+    rows = spark.range(400).select((F.col("id") % 200).alias("k"))
+    dealt = deal_rows(rows, "k", rows_per_task=10)
+    assert dealt.rdd.getNumPartitions() == 40
+    assert dealt.groupBy("k").count().where("count = 2").count() == 200
+
+
+def test_exact_duplicates_are_grouped_after_the_shuffle(spark):
+    raw = builders.meta(spark, {"currency": None}, {"currency": None}, {"clicks": 7})
+    found = meta_exact_duplicates(raw)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
+    assert [(r["currency"], r["copies"]) for r in found.collect()] == [(None, 2)]
