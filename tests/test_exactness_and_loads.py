@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from adledger import queries
@@ -12,7 +13,7 @@ from adledger.functions.money import round_ratio
 from adledger.plans import answers, diagnostics, pipeline, quality, staging
 from adledger.schemas import META_ADS_DAILY
 from adledger.session import checkpoint_dir
-from adledger.sources.readers import load_ndjson, read_table
+from adledger.sources.readers import load_csv, load_ndjson, read_table
 
 
 def test_ratio_ties_round_away_from_zero(spark):
@@ -122,3 +123,24 @@ def test_failing_full_build_leaves_published_marts(spark, sf0001, scratch):
         pipeline.full_build(spark, sf0001, sf0001, scratch)
     assert pipeline.published_version(spark, scratch) == before
     assert spark.table("staging_stg_meta_ads").count() == read_table(spark, sf0001, "meta_ads_daily").count()
+
+
+def test_a_large_csv_file_is_shared_by_many_tasks(spark, scratch):
+    schema = T.StructType.fromDDL("a string, b bigint")
+    kept_whole = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    rows = [(f'made up, "{i}"' if i % 2 else None, i) for i in range(20_000)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.csv(f"{scratch}/t.csv", **kept_whole)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        read = load_csv(spark, f"{scratch}/t.csv", schema)
+        assert read.rdd.getNumPartitions() > 4
+        assert sorted(map(tuple, read.collect()), key=lambda r: r[1]) == rows
+        # A file with a line break in a field stays whole, the other is still shared.
+        odd = [("two\nlines, \"both\"\n", -1), (" \r ", -2), ("", -3)]
+        spark.createDataFrame(odd, schema).coalesce(1).write.mode("append").csv(f"{scratch}/t.csv", **kept_whole)
+        read = load_csv(spark, f"{scratch}/t.csv", schema)
+        assert read.rdd.getNumPartitions() > 4
+        kept = {r["b"]: r["a"] for r in read.collect()}
+        assert len(kept) == 20_003 and kept[-1] == odd[0][0] and kept[-3] == "" and kept[0] is None
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
