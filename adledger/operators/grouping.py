@@ -55,7 +55,8 @@ def _order_struct_sql(df: DataFrame, order: Sequence[Order], carried: Sequence[s
         value = _descending_sql(df, o.column) if o.descending else c
         fields += [f"'n{i}'", null_flag, f"'v{i}'", value]
     payload = ", ".join(f"'{c}', {_quoted(c)}" for c in carried)
-    fields += ["'row'", f"named_struct({payload})"]
+    if payload:
+        fields += ["'row'", f"named_struct({payload})"]
     return f"named_struct({', '.join(fields)})"
 
 
@@ -74,11 +75,14 @@ def first_per_group(
     which keeps plan construction cheap for wide rows.
     """
     columns = list(columns or df.columns)
-    carried = [c for c in columns if c not in keys]
+    # An ascending order key holds its column as it is, so it isn't carried again.
+    ordered = {o.column: f"v{i}" for i, o in enumerate(order) if not o.descending}
+    carried = [c for c in columns if c not in keys and c not in ordered]
     best = F.expr(f"min({_order_struct_sql(df, order, carried)})").alias("best")
     # Keys come from the grouping columns themselves, so filters on them can
     # be pushed below the aggregate.
-    picked = [_quoted(c) if c in keys else f"best.row.{_quoted(c)} AS {_quoted(c)}" for c in columns]
+    stored = {c: f"row.{_quoted(c)}" for c in carried} | ordered
+    picked = [_quoted(c) if c in keys else f"best.{stored[c]} AS {_quoted(c)}" for c in columns]
     return df.groupBy(*keys).agg(best).selectExpr(*picked)
 
 

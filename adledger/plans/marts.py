@@ -87,8 +87,9 @@ def dim_campaign(stg_metadata: DataFrame, latest_names: DataFrame) -> DataFrame:
     return dim.withColumn("has_budget", F.col("budget_usd").isNotNull()).select(DIM_CAMPAIGN_COLUMNS)
 
 
-def _with_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("ad_performance_sk", surrogate_key("date_day", "platform", "campaign_id"))
+def with_key(df: DataFrame) -> DataFrame:
+    """Fact rows with their surrogate key, in the fact's column order."""
+    return df.withColumn("ad_performance_sk", surrogate_key("date_day", "platform", "campaign_id")).select(FCT_AD_PERFORMANCE_DAILY_COLUMNS)
 
 
 def social_daily(stg_meta: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def fct_ad_performance_daily(social_staged: DataFrame, stg_google: DataFrame) ->
     """
     social = social_daily(social_staged)
     search = stg_google.select(*FACT_GRAIN, *MEASURES)
-    return _with_key(union_sources(social, search)).select(FCT_AD_PERFORMANCE_DAILY_COLUMNS)
+    return with_key(union_sources(social, search))
 
 
 def fct_store_visits_daily(stg_visits: DataFrame, dma_region_map: DataFrame) -> DataFrame:

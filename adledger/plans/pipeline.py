@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from adledger.plans import answers, quality, quarantine
 from adledger.plans.lookups import SEEDS, seed_table
-from adledger.plans.marts import FACT_GRAIN, dim_campaign, mart_campaign_performance
+from adledger.plans.marts import FACT_GRAIN, dim_campaign, mart_campaign_performance, with_key
 from adledger.plans.model import Warehouse
 from adledger.schemas import FEEDS, LOOKUPS
 from adledger.sources.readers import flatten_search_feed, load_csv, load_ndjson, load_parquet, path_exists, read_table
@@ -167,7 +167,8 @@ def build_marts(spark: SparkSession, root: str, version: str, lookups: str | Non
 def _write_marts(spark: SparkSession, root: str, version: str, dim: DataFrame, fact: DataFrame, visits: DataFrame) -> DataFrame:
     layout = Layout(root)
     overwrite_table(dim, layout.marts(version, "dim_campaign"))
-    write_partitioned(fact, layout.marts(version, "fct_ad_performance_daily"), "date_day", FACT_GRAIN[1:])
+    keyless = fact.drop("ad_performance_sk")
+    write_partitioned(keyless, layout.marts(version, "fct_ad_performance_daily"), "date_day", FACT_GRAIN[1:], finish=with_key)
     write_partitioned(visits, layout.marts(version, "fct_store_visits_daily"), "date_day", ["dma_code"])
     stored = spark.read.parquet(layout.marts(version, "fct_ad_performance_daily"))
     wide = mart_campaign_performance(stored, spark.read.parquet(layout.marts(version, "dim_campaign")))

@@ -8,7 +8,7 @@ directories and key lookups read few row groups.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ def write_partitioned(
     partition_by: str,
     cluster_by: Sequence[str],
     dynamic: bool = False,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``, sorted within each day by ``cluster_by``.
 
@@ -32,11 +33,13 @@ def write_partitioned(
     contiguous, balanced slice of the key space, so a large day is spread over
     several tasks and a small one shares a task, and every day ends up in a few
     sorted files. With ``dynamic`` only the days present in ``df`` are
-    replaced; otherwise the whole table is.
+    replaced; otherwise the whole table is. ``finish`` may add columns that follow
+    from a row itself, such as hashed keys, which then needn't be shuffled.
     """
     laid_out = df.repartitionByRange(F.col(partition_by), *[F.col(c) for c in cluster_by]).sortWithinPartitions(
         partition_by, *cluster_by
     )
+    laid_out = finish(laid_out) if finish else laid_out
     writer = laid_out.write.mode("overwrite").partitionBy(partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

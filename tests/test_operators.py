@@ -17,7 +17,7 @@ from adledger.operators import (
     restrict_to_periods,
     union_sources,
 )
-from adledger.operators.grouping import deal_rows
+from adledger.operators.grouping import Order, deal_rows, first_per_group
 from adledger.operators.joins import asof_daily_rate
 from adledger.plans.diagnostics import meta_exact_duplicates
 from tests import builders
@@ -116,3 +116,10 @@ def test_exact_duplicates_are_grouped_after_the_shuffle(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
     assert [(r["currency"], r["copies"]) for r in found.collect()] == [(None, 2)]
+
+
+def test_an_ascending_order_key_is_not_carried_twice(spark):
+    rows = spark.createDataFrame([(1, "b", 5), (1, "a", 6), (2, None, 7)], "k int, name string, n int")
+    first = first_per_group(rows, ["k"], [Order("name")], ["k", "name"])
+    assert "named_struct(row" not in first._jdf.queryExecution().toString() and ", row, " not in first._jdf.queryExecution().toString()
+    assert sorted(map(tuple, first.collect())) == [(1, "a"), (2, None)]
