@@ -90,6 +90,11 @@ def first_per_group(
 ROWS_PER_TASK = 250_000
 
 
+def tasks_for(*tables: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """How many tasks the rows of all ``tables`` need. They are counted, so they should be stored tables."""
+    return max(tables[0].sparkSession.sparkContext.defaultParallelism, -(-sum(df.count() for df in tables) // rows_per_task))
+
+
 def deal_rows(df: DataFrame, *keys: Column | str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``df`` with rows of equal ``keys`` in one task, and tasks as many as its rows need.
 
@@ -98,8 +103,7 @@ def deal_rows(df: DataFrame, *keys: Column | str, rows_per_task: int = ROWS_PER_
     partitions by their compressed size, which says little about what the rows take
     when unpacked. ``df`` is counted first, so it should be a stored table.
     """
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
-    return df.repartition(tasks, *keys)
+    return df.repartition(tasks_for(df, rows_per_task=rows_per_task), *keys)
 
 
 def first_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[Order], along: str, columns: Sequence[str]) -> DataFrame:

@@ -11,7 +11,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adledger.operators.grouping import ROWS_PER_TASK, tasks_for
 from adledger.plans import marts, staging
 from adledger.sources.readers import read_table
 
@@ -29,6 +31,19 @@ class Warehouse:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
+    def dealt_by_grain(self, rows_per_task: int = ROWS_PER_TASK) -> Warehouse:
+        """The same warehouse with both ad feeds dealt by day and campaign, to as many tasks as their rows need.
+
+        For checks that read little more than the fact's grain. Staging, fact and check
+        then group the rows where they are, and no task holds more groups as the feeds grow.
+        """
+        tasks = tasks_for(self.meta_ads_daily, self.google_ads_daily, rows_per_task=rows_per_task)
+        dealt = {
+            "meta_ads_daily": self.meta_ads_daily.repartition(tasks, "date", "campaign_id"),
+            "google_ads_daily": self.google_ads_daily.repartition(tasks, "date", F.col("campaign.id")),
+        }
+        return Warehouse(self.spark, self.root, self._tables | dealt)
+
     # raw feeds and lookups
     @property
     def meta_ads_daily(self) -> DataFrame:

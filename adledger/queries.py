@@ -239,12 +239,12 @@ def channel_type_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 # data-quality checks
 def check_grain_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily ad fact has one row per day, platform and campaign."""
-    return quality.check_grain_unique(_w(spark, tables_dir).fct_ad_performance_daily)
+    return quality.check_grain_unique(_w(spark, tables_dir).dealt_by_grain().fct_ad_performance_daily)
 
 
 def check_key_unique_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The surrogate key is present and unique: a NULL key counts twice."""
-    return quality.check_key_unique_not_null(_w(spark, tables_dir).fct_ad_performance_daily)
+    return quality.check_key_unique_not_null(_w(spark, tables_dir).dealt_by_grain().fct_ad_performance_daily)
 
 
 def check_dimension_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +260,7 @@ def check_referential(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search staging holds one row per campaign and day."""
-    return quality.check_deduplicated(_w(spark, tables_dir).stg_google_ads)
+    return quality.check_deduplicated(_w(spark, tables_dir).dealt_by_grain().stg_google_ads)
 
 
 def check_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -298,6 +298,18 @@ def test_the_grain_of_search_rows_is_known_without_choosing_copies(spark):
     assert check.first()["violations"] == 0
 
 
+def test_grain_checks_get_more_tasks_as_the_feeds_grow(spark, sf0001):
+    from adledger import queries
+
+    for check in (queries.check_grain_unique, queries.check_deduplicated):
+        plan = check(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        # Rows are dealt once, to a number of tasks that adaptive execution doesn't reduce.
+        assert plan.count("hashpartitioning") == plan.count("REPARTITION_BY_NUM") > 0
+    w = warehouse(spark, meta=b.meta(spark, *[{"campaign_id": i % 60} for i in range(120)]), google=b.google(spark, *[{"id": i % 60} for i in range(80)]))
+    grain = w.dealt_by_grain(rows_per_task=5).fct_ad_performance_daily.select("date_day", "platform", "campaign_id")
+    assert grain.rdd.getNumPartitions() == 40 and grain.distinct().count() == grain.count() == 120
+
+
 def test_fan_out_uses_no_cartesian_product(spark):
     mart = marts.mart_campaign_performance(
         warehouse(spark, meta=b.meta(spark, {}), metadata=b.metadata(spark, {})).fct_ad_performance_daily,
