@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -29,16 +28,14 @@ def write_partitioned(
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``, sorted within each day by ``cluster_by``.
 
-    Rows are range-partitioned on (day, keys): each task receives a
-    contiguous, balanced slice of the key space, so a large day is spread over
-    several tasks and a small one shares a task, and every day ends up in a few
-    sorted files. With ``dynamic`` only the days present in ``df`` are
+    Rows are dealt by day. Adaptive execution then spreads a large day over several
+    tasks and lets small ones share a task, so every day ends up in a few sorted
+    files. Nothing is sampled for that, which would compute ``df`` twice.
+    With ``dynamic`` only the days present in ``df`` are
     replaced; otherwise the whole table is. ``finish`` may add columns that follow
     from a row itself, such as hashed keys, which then needn't be shuffled.
     """
-    laid_out = df.repartitionByRange(F.col(partition_by), *[F.col(c) for c in cluster_by]).sortWithinPartitions(
-        partition_by, *cluster_by
-    )
+    laid_out = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *cluster_by)
     laid_out = finish(laid_out) if finish else laid_out
     writer = laid_out.write.mode("overwrite").partitionBy(partition_by)
     if dynamic:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,22 +103,23 @@ class SnapshotStore:
         before = entry["tables"][table]["folders"] if entry and table in entry["tables"] and change.replaces is not None else {}
         return {p: b for p, b in before.items() if p not in (change.replaces or ())} | change.folders
 
-    def stage(self, df: DataFrame, table: str, build: str, partition_by: str | None = None, cluster_by: Sequence[str] = (), replaces: Iterable[str] | None = None) -> Staged:
+    def stage(self, df: DataFrame, table: str, build: str, partition_by: str | None = None, cluster_by: Sequence[str] = (), replaces: Iterable[str] | None = None, finish: Callable[[DataFrame], DataFrame] | None = None) -> Staged:
         """Write ``df`` as part of ``build``, for ``publish`` to show.
 
         With ``partition_by`` it is laid out by that column, and ``replaces`` may name
         the only values that the change is about; such values without rows end up
-        empty. By default the whole table is replaced.
+        empty. By default the whole table is replaced. ``finish`` may add columns that
+        follow from a row itself, after the rows are laid out.
         """
         path = f"{self.root}/{table}/build={build}"
         if partition_by is None:
             overwrite_table(df, path)
             return Staged(df.schema.json(), {WHOLE: build})
-        write_partitioned(df, path, partition_by, cluster_by)
+        write_partitioned(df, path, partition_by, cluster_by, finish=finish)
         location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         found = location.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(location)
         folders = {f.getPath().getName(): build for f in found if f.isDirectory() and f.getPath().getName().startswith(f"{partition_by}=")}
-        return Staged(df.schema.json(), folders, None if replaces is None else tuple(f"{partition_by}={value}" for value in replaces))
+        return Staged((finish(df) if finish else df).schema.json(), folders, None if replaces is None else tuple(f"{partition_by}={value}" for value in replaces))
 
     def publish(self, changes: dict[str, Staged]) -> int:
         """Show all ``changes`` at once; tables that aren't among them stay. Returns the publication's number."""

@@ -106,7 +106,7 @@ def _stage_lookback(store: SnapshotStore, build: str, raw_meta: DataFrame, raw_g
     meta = _landed_window(raw_meta, "timestamp_pst", first_day, as_of, lookback)
     google = _landed_window(raw_google, "timestamp_utc", first_day, as_of, lookback)
     fact = marts.fct_ad_performance_daily(staging.stg_meta_ads(meta, fx_rates), staging.stg_google_ads(google))
-    return store.stage(fact, FACT, build, "date_day", FACT_GRAIN[1:], replaces=days)
+    return store.stage(fact.drop("ad_performance_sk"), FACT, build, "date_day", FACT_GRAIN[1:], replaces=days, finish=marts.with_key)
 
 
 def refresh_lookback(

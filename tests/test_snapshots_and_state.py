@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions.calendar import extract_date
 from adledger.plans import marts, pipeline, quality, spend_trail, staging
-from adledger.sources.sinks import overwrite_table
+from adledger.sources.sinks import overwrite_table, write_partitioned
 from adledger.sources.snapshots import SnapshotStore
 from adledger.streaming import campaign_names, incremental
 from tests import builders
@@ -148,3 +148,16 @@ def test_versions_give_back_the_fact_of_any_day(spark, feeds):
         valid = versions.where((F.col("valid_from") <= F.lit(day(known))) & (F.coalesce("valid_to", F.lit(day(31))) >= F.lit(day(known))))
         assert rows_of(valid.select(columns)) == rows_of(fact.select(columns))
     assert versions.where("valid_to < valid_from").count() == 0
+
+
+def test_rows_are_computed_once_when_laid_out_by_day(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(n):
+        seen.add(1)
+        return n
+
+    rows = spark.range(60).select((F.col("id") % 3).alias("d"), F.udf(noted, "long").asNondeterministic()("id").alias("n"))
+    write_partitioned(rows, f"{scratch}/once", "d", ["n"], finish=lambda df: df.withColumn("twice", F.col("n") * 2))
+    assert seen.value == 60
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/once").select("d", "n", "twice").collect())) == sorted((n % 3, n, n * 2) for n in range(60))
